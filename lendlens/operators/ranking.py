@@ -108,7 +108,8 @@ def quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
 
     Returns one row per group and probability: ``q``, ``value`` (linear
     interpolation between the order statistics at floor and ceil of
-    ``q * (n - 1)``, 0-based, as numpy and DuckDB define it) and ``count``.
+    ``q * (n - 1)``, 0-based, as numpy and DuckDB define it), ``count``, and
+    the two order statistics themselves as ``lower`` and ``upper``.
 
     Two passes over the rows, both partially aggregated.  The first builds a
     mergeable sketch per group and takes a value bracket around each target
@@ -174,7 +175,8 @@ def quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
     checked = F.when(F.col("_a").isNull() | F.col("_b").isNull(),
                      F.raise_error(F.lit("exact quantile: sketch bracket missed its target")).cast("double")
                      ).otherwise(value)
-    return picked.select(*g, "q", checked.alias("value"), "count")
+    return picked.select(*g, "q", checked.alias("value"), "count",
+                         F.col("_a").alias("lower"), F.col("_b").alias("upper"))
 
 
 def mode_from_counts(counts: DataFrame, value_col: str, group_cols: Sequence[str] = (),
