@@ -43,16 +43,20 @@ def construct_duration(tiered: DataFrame, horizon: int = HORIZON_MONTHS) -> Data
 
 
 def kaplan_meier(durations: DataFrame, group_cols: Sequence[str] = (), horizon: int = HORIZON_MONTHS,
-                 duration_col: str = "duration_months", event_col: str = "event") -> DataFrame:
+                 duration_col: str = "duration_months", event_col: str = "event",
+                 weight_col: str | None = None) -> DataFrame:
     """Survival S(t) for t = 0..horizon per group.
 
     S(t) is the product over event months d <= t of (1 - e_d / r_d), where
     r_d counts rows with duration >= d.  Groups come from the rows present.
+    ``weight_col`` lets each row stand for that many subjects (rows that
+    were pre-aggregated upstream).
     """
     g = list(group_cols)
+    w = F.col(weight_col) if weight_col else F.lit(1)
     counts = (durations.where(F.col(duration_col).isNotNull())
               .groupBy(*g, F.col(duration_col).alias("d"))
-              .agg(F.count(F.lit(1)).alias("n_d"), F.sum(F.coalesce(F.col(event_col), F.lit(0))).alias("e_d")))
+              .agg(F.sum(w).alias("n_d"), F.sum(w * F.coalesce(F.col(event_col), F.lit(0))).alias("e_d")))
     later = Window.partitionBy(*g).orderBy(F.col("d").desc()).rowsBetween(Window.unboundedPreceding, 0)
     factors = (counts.withColumn("r_d", F.sum("n_d").over(later))
                .select(*g, F.col("d").alias("time_months"),
