@@ -40,14 +40,20 @@ def filter_source(borrowers: DataFrame, source_flag: str) -> DataFrame:
     return borrowers.where(F.col("source_flag") == source_flag)
 
 
-def model_features(borrowers: DataFrame) -> DataFrame:
-    """Key, the fourteen model features as doubles in model order, and the label."""
-    cols = []
+def feature_columns() -> dict[str, F.Column]:
+    """The fourteen model features as double expressions over borrowers, in model order."""
+    cols = {}
     for f in MODEL_FEATURES:
         if f == "revolving_utilization_bucket_ord":
-            cols.append(utilization_band_ordinal(F.col("revolving_utilization_bucket")).alias(f))
+            cols[f] = utilization_band_ordinal(F.col("revolving_utilization_bucket"))
         else:
-            cols.append(F.col(f).cast("double").alias(f))
+            cols[f] = F.col(f).cast("double")
+    return cols
+
+
+def model_features(borrowers: DataFrame) -> DataFrame:
+    """Key, the fourteen model features as doubles in model order, and the label."""
+    cols = [c.alias(f) for f, c in feature_columns().items()]
     return borrowers.select("source_flag", "id", *cols, F.col("serious_dlq_2yrs").cast("int"))
 
 
