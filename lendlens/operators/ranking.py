@@ -14,8 +14,8 @@ in one task.  The operators here stay exact while spreading the work:
   ranking only the values inside a narrow bracket taken from a sketch, and
   interpolates linearly between them.
 * ``global_row_number`` numbers rows in a total order: a range exchange with
-  a fixed partition count, a sort within each partition, per-partition
-  sizes, and a broadcast of the per-partition offsets.
+  a fixed partition count, a sort within each partition, a checkpoint,
+  per-partition sizes, and a broadcast of the per-partition offsets.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
+
 DEFAULT_BUCKETS = 64
 SKETCH_ACCURACY = 10000
 EDGE_ACCURACY = 2000
@@ -207,15 +209,22 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
                       partitions: int | None = None) -> DataFrame:
     """Number rows 1..n in the total order ``order`` (which must be unique).
 
-    Uses a range exchange with an explicit partition count (adaptive
-    execution never merges those partitions, so a partition index is a
-    range index), sorts within partitions, and adds per-partition offsets
-    from a table of ``partitions`` rows.  No step sees more than one range.
+    A range exchange with an explicit partition count (adaptive execution
+    never merges those partitions, so a partition index is a range index),
+    a sort within each partition, and a per-row id whose high bits hold the
+    partition index.  That frame is checkpointed to the shared checkpoint
+    folder before its partition sizes are counted: range bounds come from
+    sampling, and two evaluations of differently pruned plans can sample
+    differently, so the sizes must be taken from the very rows that are
+    numbered.  Offsets of at most ``partitions`` rows are then broadcast.
+    No step sees more than one range.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(p, *order).sortWithinPartitions(*order)
-              .withColumn("_mid", F.monotonically_increasing_id()))
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
     ranged = (ranged.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
               .withColumn("_local", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))

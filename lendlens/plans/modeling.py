@@ -20,6 +20,10 @@ from ..session import workspace
 from ..sources import stages
 from .tables import borrowers
 
+# Identifies how the stored model was produced (split, imputation, features);
+# a change here makes stored fits from an older layout invisible.
+MODEL_LAYOUT = "split-xxhash64-seed42/median-imputer/14-features/v2"
+
 
 def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 14 features, key and label for every borrower of both sources."""
@@ -74,7 +78,7 @@ class BoostedModel:
 def boosted_model(spark: SparkSession, data_dir: str,
                   params: models.BoostingParams = models.BoostingParams()) -> BoostedModel:
     """Train on the training side of the split, or load the stored fit for these inputs."""
-    table = workspace(spark, "boosted-model", data_dir, repr(params))
+    table = workspace(spark, "boosted-model", data_dir, repr(params), MODEL_LAYOUT)
     path = stages.latest_version(spark, table)
     if path is not None:
         model = GBTClassificationModel.load(f"{path}/model")
