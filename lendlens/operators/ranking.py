@@ -115,11 +115,12 @@ def quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
 
     Two passes over the rows, both partially aggregated.  The first builds a
     mergeable sketch per group and takes a value bracket around each target
-    rank, ``3 / accuracy`` of the rows wide on either side.  The second
-    counts the rows below each bracket and the rows per distinct value
-    inside it; only those few values are ranked exactly.  A group whose
-    bracket misses its target (which the sketch's error bound rules out)
-    fails the query rather than returning an inexact value.
+    rank, ``3 / accuracy`` of the rows wide on either side; a group of fewer
+    than ``accuracy`` rows is bracketed whole.  The second counts the rows
+    below each bracket and the rows per distinct value inside it; only those
+    few values are ranked exactly.  A group whose bracket misses its target
+    (which the sketch's error bound rules out) fails the query rather than
+    returning an inexact value.
     """
     g = list(group_cols)
     probs = [float(p) for p in probs]
@@ -143,10 +144,13 @@ def quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
         aggs.append(F.percentile_approx("_v", sketch_qs, accuracy).alias("_sk"))
     sketch = base.groupBy(*g).agg(*aggs)
     null = F.lit(None).cast("double")
+    # Below ``accuracy`` rows a group is ranked whole (at most that many rows);
+    # above it the margin exceeds the sketch's rank error by at least two ranks.
+    large = F.col("_n") >= F.lit(accuracy)
     brackets = F.array(*[
         F.struct(F.lit(p).alias("q"),
-                 (F.element_at("_sk", lo_i) if lo_i else null).alias("_lo"),
-                 (F.element_at("_sk", hi_i) if hi_i else null).alias("_hi"))
+                 (F.when(large, F.element_at("_sk", lo_i)) if lo_i else null).alias("_lo"),
+                 (F.when(large, F.element_at("_sk", hi_i)) if hi_i else null).alias("_hi"))
         for p, lo_i, hi_i in bounds])
     sketch = sketch.select(*g, "_n", brackets.alias("_br"))
     if g:
