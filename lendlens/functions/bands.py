@@ -18,6 +18,16 @@ def age_band(age: Column) -> Column:
             .when(age.isNotNull(), F.lit(AGE_BANDS[3])))
 
 
+def age_band_of(age: float | None) -> str | None:
+    """The age band of one value (the same rule as ``age_band``)."""
+    if age is None:
+        return None
+    for limit, label in zip((30, 45, 60), AGE_BANDS):
+        if age < limit:
+            return label
+    return AGE_BANDS[3]
+
+
 def utilization_band(util: Column) -> Column:
     """Low below 0.30, Medium below 0.70, High otherwise; 0.70 exactly is High."""
     return (F.when(util < 0.30, F.lit(UTILIZATION_BANDS[0]))

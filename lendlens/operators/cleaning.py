@@ -1,11 +1,9 @@
 """Borrower cleaning: statistics passes and their application.
 
-All statistics are computed over both extracts together.  Cleaning needs
-two passes: the first finds every statistic that depends only on raw
-values (age median, income median, dependents mode, the two caps and the
-three late-count medians) in one long-format grouped quantile job; the
-second finds income medians per age band, which depend on the repaired
-age.  Like an MLlib estimator, fitting returns a small model of numbers
+All statistics are computed over both extracts together, in one
+long-format grouped quantile job (age median, income median, the two caps,
+the three late-count medians and the income medians per age band of the
+repaired age) plus one count for the dependents mode.  Like an MLlib estimator, fitting returns a small model of numbers
 that is applied to rows as literals, can be stored as a one-row table, and
 re-applied to new rows (a stream, a later extract) without refitting.
 """
@@ -19,8 +17,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.bands import age_band
-from ..schemas import LATE_COUNT_COLUMNS, SENTINEL_CODES
+from ..functions.bands import age_band, age_band_of
+from ..schemas import AGE_BANDS, LATE_COUNT_COLUMNS, SENTINEL_CODES
 from .ranking import mode_from_counts, quantiles, value_counts
 
 CAP_QUANTILE = 0.99
@@ -50,18 +48,39 @@ def _statistic_inputs() -> list[tuple[str, Column]]:
     return pairs
 
 
+def _band_inputs() -> list[tuple[Column, Column]]:
+    """(group name, income) pairs for the age-band income medians.
+
+    Zero ages are repaired to the age median, whose band is not known until
+    the statistics are in.  So each band is measured twice in the same
+    pass: ``band:<b>`` over rows of valid age in band b, and ``bandz:<b>``
+    over those rows plus every zero-age row.  The band the age median falls
+    in takes its ``bandz`` median, the others their ``band`` median; NULL
+    ages form their own band.
+    """
+    age, income = F.col("age"), F.col("monthly_income")
+    band = age_band(age)
+    valid = F.coalesce(age != 0, F.lit(True))
+    pairs = [(F.concat(F.lit("band:"), band_key(band)), F.when(valid, income))]
+    for b in AGE_BANDS:
+        pairs.append((F.lit(f"bandz:{b}"), F.when((age == 0) | (band == F.lit(b)), income)))
+    return pairs
+
+
 def statistic_values(raw: DataFrame) -> DataFrame:
     """Long table (stat, v) of the values each quantile statistic is taken over."""
     structs = [F.struct(F.lit(name).alias("stat"), col.cast("double").alias("v"))
                for name, col in _statistic_inputs()]
+    structs += [F.struct(name.alias("stat"), col.cast("double").alias("v")) for name, col in _band_inputs()]
     return raw.select(F.inline(F.array(*structs))).where(F.col("v").isNotNull())
 
 
 def first_pass_statistics(raw: DataFrame, cap_quantile: float = CAP_QUANTILE) -> DataFrame:
-    """Long table (stat, value) of the raw-value statistics (all but band medians).
+    """Long table (stat, value) of every cleaning statistic.
 
-    One exact grouped quantile job serves every median and both caps; the
-    mode is a two-level count.  A statistic with no values is absent.
+    One exact grouped quantile job serves every median, both caps and the
+    band-income medians (see ``_band_inputs``); the mode is a two-level
+    count.  A statistic with no values is absent.
     """
     quant = quantiles(statistic_values(raw), "v", sorted({0.5, float(cap_quantile)}), ["stat"])
     wanted = F.when(F.col("stat").endswith("_cap"), F.lit(float(cap_quantile))).otherwise(F.lit(0.5))
@@ -121,16 +140,17 @@ class CleaningModel:
 def fit_cleaning(raw: DataFrame, cap_quantile: float = CAP_QUANTILE) -> CleaningModel:
     """Fit the cleaning statistics over ``raw`` (both sources together).
 
-    Two distributed passes; only the resulting statistics (at most a dozen
-    numbers) come back to the driver.
+    One distributed quantile job and one mode count; only the resulting
+    statistics (a few dozen numbers) come back to the driver.
     """
-    values: dict[str, Any] = {f: None for f in STAT_FIELDS}
-    for row in first_pass_statistics(raw, cap_quantile).collect():
-        values[row["stat"]] = row["value"]
+    found = {row["stat"]: row["value"] for row in first_pass_statistics(raw, cap_quantile).collect()}
+    values: dict[str, Any] = {f: found.get(f) for f in STAT_FIELDS}
+    zero_band = age_band_of(values["age_median"] if values["age_median"] is not None else 0.0)
     medians = {}
-    for row in income_band_medians(raw, values["age_median"]).collect():
-        key = NULL_BAND_KEY if row["age_band"] is None else row["age_band"]
-        medians[key] = row["income_median"]
+    for b in (*AGE_BANDS, NULL_BAND_KEY):
+        m = found.get(f"bandz:{b}") if b == zero_band else found.get(f"band:{b}")
+        if m is not None:
+            medians[b] = m
     values["income_band_medians"] = medians
     return CleaningModel(values)
 
