@@ -145,12 +145,12 @@ def test_null_safe_join_matches_null_keys(spark):
 
 
 def test_zero_age_rows_join_the_band_of_the_age_median(spark):
-    # valid ages 20, 40, 40: median 40, so the zero age is repaired to 40 and its income counts in 30_44
+    # valid ages 20, 35, 40, 40: median 37.5, so the zero age is repaired into 30_44 and its income counts there
     rows = [{"id": 1, "age": 0, "monthly_income": 1000.0}, {"id": 2, "age": 20, "monthly_income": 10.0},
             {"id": 3, "age": 40, "monthly_income": 20.0}, {"id": 4, "age": 40, "monthly_income": 30.0},
             {"id": 5, "age": 35}]
     model = cleaning.fit_cleaning(raw_rows(spark, rows))
-    assert model.values["age_median"] == 40.0
+    assert model.values["age_median"] == 37.5
     assert model.values["income_band_medians"]["30_44"] == 30.0
     assert model.values["income_band_medians"]["under_30"] == 10.0
     out = {r.id: r.income_clean for r in cleaning.impute_group_median(raw_rows(spark, rows)).collect()}
