@@ -222,17 +222,17 @@ def clean_borrowers(raw: DataFrame, cap_quantile: float = CAP_QUANTILE) -> DataF
 
 # Single-rule views, each over the raw population with both sources.
 
-def impute_invalid_age(raw: DataFrame) -> DataFrame:
+def impute_invalid_age(raw: DataFrame, model: CleaningModel | None = None) -> DataFrame:
     """Zero ages replaced by the median of the other known ages."""
-    st = fit_cleaning(raw).struct()
+    st = (model or fit_cleaning(raw)).struct()
     return raw.select("source_flag", "id",
                       repair_age(F.col("age"), st.getField("age_median")).alias("age_clean"),
                       F.coalesce(F.col("age") == 0, F.lit(False)).alias("age_was_zero"))
 
 
-def impute_group_median(raw: DataFrame) -> DataFrame:
+def impute_group_median(raw: DataFrame, model: CleaningModel | None = None) -> DataFrame:
     """Missing income filled by its age band's median, else the global median."""
-    st = fit_cleaning(raw).struct()
+    st = (model or fit_cleaning(raw)).struct()
     age = repair_age(F.col("age"), st.getField("age_median"))
     band = age_band(age)
     band_med = F.try_element_at(st.getField("income_band_medians"), band_key(band))
@@ -242,17 +242,18 @@ def impute_group_median(raw: DataFrame) -> DataFrame:
                       F.col("monthly_income").isNull().alias("was_filled"))
 
 
-def impute_mode(raw: DataFrame) -> DataFrame:
+def impute_mode(raw: DataFrame, model: CleaningModel | None = None) -> DataFrame:
     """Missing dependents filled with the most frequent value (smallest on a tie)."""
-    st = fit_cleaning(raw).struct()
+    st = (model or fit_cleaning(raw)).struct()
     return raw.select("source_flag", "id",
                       F.coalesce(F.col("num_dependents"), st.getField("dependents_mode")).alias("dependents_clean"),
                       F.col("num_dependents").isNull().alias("was_filled"))
 
 
-def cap_at_quantile(raw: DataFrame, cap_quantile: float = CAP_QUANTILE) -> DataFrame:
+def cap_at_quantile(raw: DataFrame, cap_quantile: float = CAP_QUANTILE,
+                    model: CleaningModel | None = None) -> DataFrame:
     """Debt ratio and utilization capped at their own upper quantile."""
-    st = fit_cleaning(raw, cap_quantile).struct()
+    st = (model or fit_cleaning(raw, cap_quantile)).struct()
     out = []
     for name in ("debt_ratio", "revolving_utilization"):
         cap = st.getField(f"{name}_cap")
@@ -260,16 +261,17 @@ def cap_at_quantile(raw: DataFrame, cap_quantile: float = CAP_QUANTILE) -> DataF
     return raw.select("source_flag", "id", *out)
 
 
-def replace_sentinels(raw: DataFrame) -> DataFrame:
+def replace_sentinels(raw: DataFrame, model: CleaningModel | None = None) -> DataFrame:
     """Codes 96 and 98 replaced by the column's median of real values, rows flagged."""
-    cleaned = apply_cleaning(raw, fit_cleaning(raw).struct())
+    cleaned = apply_cleaning(raw, (model or fit_cleaning(raw)).struct())
     return cleaned.select("source_flag", "id", "times_30_59_days_late", "times_60_89_days_late",
                           "times_90_days_late", "late_payment_code_artifact")
 
 
-def cleaning_audit(raw: DataFrame, cap_quantile: float = CAP_QUANTILE) -> DataFrame:
+def cleaning_audit(raw: DataFrame, cap_quantile: float = CAP_QUANTILE,
+                   model: CleaningModel | None = None) -> DataFrame:
     """Per rule: rows changed, the statistic used, maxima before and after capping."""
-    st = fit_cleaning(raw, cap_quantile).struct()
+    st = (model or fit_cleaning(raw, cap_quantile)).struct()
     df = raw.withColumn("_st", st)
     s = F.col("_st")
 

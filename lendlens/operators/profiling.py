@@ -163,8 +163,8 @@ def class_density(borrowers: DataFrame, points: int = DENSITY_POINTS) -> DataFra
 
     Bandwidth h = sample deviation * n^(-1/5); the grid spans min - 3h to
     max + 3h in ``points`` steps.  Values are first counted per distinct
-    value; every grid point is then one weighted-sum aggregate column of a
-    single pass, so the data is never multiplied by the grid size.
+    value, so only distinct values (not rows) meet the grid, and the kernel
+    sums are partially aggregated per (class, point) before the exchange.
     """
     rows = clip_and_label(borrowers).where(F.col("class").isNotNull())
     counts = rows.groupBy("class", F.col("ratio_clipped").alias("x")).agg(F.count(F.lit(1)).alias("w"))
@@ -176,55 +176,64 @@ def class_density(borrowers: DataFrame, points: int = DENSITY_POINTS) -> DataFra
               .withColumn("lo", F.col("lo_x") - 3 * F.col("h"))
               .withColumn("step", (F.col("hi_x") + 3 * F.col("h") - F.col("lo")) / F.lit(points - 1)))
     joined = counts.join(F.broadcast(params.select("class", "n", "h", "lo", "step")), "class")
-    h, lo, step, x, w = (F.col(c) for c in ("h", "lo", "step", "x", "w"))
-
-    def point(j: int) -> Column:
-        g = lo + F.lit(j) * step
-        return F.sum(w * F.exp(-0.5 * F.pow((g - x) / h, 2))).alias(f"d{j}")
-
-    sums = joined.groupBy("class").agg(F.first("n").alias("n"), F.first("h").alias("h"),
-                                       F.first("lo").alias("lo"), F.first("step").alias("step"),
-                                       *[point(j) for j in range(points)])
+    grid = joined.select("class", "n", "h", "lo", "step", "x", "w",
+                         F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point_index"))
+    g = F.col("lo") + F.col("point_index") * F.col("step")
+    kernel = F.col("w") * F.exp(-0.5 * F.pow((g - F.col("x")) / F.col("h"), 2))
+    sums = grid.groupBy("class", "point_index").agg(
+        F.sum(kernel).alias("_s"), F.first("n").alias("n"), F.first("h").alias("h"),
+        F.first("lo").alias("lo"), F.first("step").alias("step"))
     norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))
-    grid = F.array(*[F.struct(F.lit(j).alias("point_index"),
-                              (F.col("lo") + F.lit(j) * F.col("step")).alias("x"),
-                              (F.col(f"d{j}") / norm).alias("density")) for j in range(points)])
-    return sums.select("class", F.inline(grid)).orderBy("class", "point_index")
+    return sums.select("class", F.col("point_index").cast("int"),
+                       (F.col("lo") + F.col("point_index") * F.col("step")).alias("x"),
+                       (F.col("_s") / norm).alias("density")).orderBy("class", "point_index")
 
 
-def _pair_stats(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict]:
-    """One pass of pairwise-complete co-moments for every unordered pair."""
-    aggs, names = [], {}
-    for i, a in enumerate(columns):
-        for b in columns[i:]:
-            ya, xb = F.col(a).cast("double"), F.col(b).cast("double")
-            key = f"{i}_{columns.index(b)}"
-            names[(a, b)] = names[(b, a)] = key
-            aggs += [F.regr_count(ya, xb).alias(f"n_{key}"), F.regr_sxy(ya, xb).alias(f"sxy_{key}"),
-                     F.regr_syy(ya, xb).alias(f"saa_{key}"), F.regr_sxx(ya, xb).alias(f"sbb_{key}")]
-    return df.agg(*aggs), names
+def _pair_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pairwise-complete co-moments of every unordered pair (a <= b), one row per pair.
+
+    Each row becomes one (pair, x, y) entry per pair where both values are
+    present; a four-aggregate partial aggregation per pair keeps the
+    exchange at one row per pair and task.
+    """
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    entries = F.array(*[F.struct(F.lit(k).alias("p"), F.col(a).cast("double").alias("x"),
+                                 F.col(b).cast("double").alias("y"))
+                        for k, (a, b) in enumerate(pairs)])
+    long = df.select(F.inline(entries)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    stats = long.groupBy("p").agg(F.count(F.lit(1)).alias("n"), F.covar_pop("x", "y").alias("cxy"),
+                                  F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"))
+    names_a = F.create_map(*[x for k, (a, _) in enumerate(pairs) for x in (F.lit(k), F.lit(a))])
+    names_b = F.create_map(*[x for k, (_, b) in enumerate(pairs) for x in (F.lit(k), F.lit(b))])
+    return stats.select(names_a[F.col("p")].alias("a"), names_b[F.col("p")].alias("b"), "n", "cxy", "vx", "vy")
 
 
-def _pearson(key: str) -> Column:
-    n, sxy, saa, sbb = (F.col(f"{p}_{key}") for p in ("n", "sxy", "saa", "sbb"))
-    ok = (n >= 2) & (saa > 0) & (sbb > 0)
-    return F.when(ok, sxy / F.sqrt(saa * sbb))
+def _pearson() -> Column:
+    ok = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
+    return F.when(ok, F.col("cxy") / F.sqrt(F.col("vx") * F.col("vy")))
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str] = CORRELATION_COLUMNS) -> DataFrame:
     """Pearson r for every ordered pair, dropping NULLs per pair; long format."""
-    stats, names = _pair_stats(rows, list(columns))
-    cells = F.array(*[F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                               _pearson(names[(a, b)]).alias("r"))
-                      for a in columns for b in columns])
-    return stats.select(F.inline(cells))
+    cols = list(columns)
+    stats = _pair_stats(rows, cols).select("a", "b", _pearson().alias("r"))
+    ab = F.struct(F.col("a").alias("column_a"), F.col("b").alias("column_b"), F.col("r"))
+    ba = F.struct(F.col("b").alias("column_a"), F.col("a").alias("column_b"), F.col("r"))
+    both = F.when(F.col("a") == F.col("b"), F.array(ab)).otherwise(F.array(ab, ba))
+    order = F.create_map(*[x for i, c in enumerate(cols) for x in (F.lit(c), F.lit(i))])
+    return (stats.select(F.inline(both))
+            .orderBy(order[F.col("column_a")], order[F.col("column_b")]))
 
 
 def target_correlation(rows: DataFrame, label: str = "serious_dlq_2yrs",
                        columns: Sequence[str] = CORRELATION_COLUMNS) -> DataFrame:
     """Correlation of each column with the label (3 places), strongest first."""
     others = [c for c in columns if c != label]
-    stats, names = _pair_stats(rows.select(label, *others), [label] + others)
-    cells = F.array(*[F.struct(F.lit(c).alias("feature"), F.bround(_pearson(names[(label, c)]), 3).alias("r"))
-                      for c in others])
-    return stats.select(F.inline(cells)).orderBy(F.abs("r").desc_nulls_last(), "feature")
+    entries = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x"),
+                                 F.col(label).cast("double").alias("y")) for c in others])
+    long = rows.select(F.inline(entries)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    stats = long.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.covar_pop("x", "y").alias("cxy"),
+                                        F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"))
+    domain = rows.sparkSession.createDataFrame([(c,) for c in others], "feature string")
+    out = join_on_keys(F.broadcast(domain), stats, ["feature"])
+    return out.select("feature", F.bround(_pearson(), 3).alias("r")).orderBy(F.abs("r").desc_nulls_last(), "feature")

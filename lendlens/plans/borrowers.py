@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cleaning, features, profiling, reports
-from .tables import borrowers, raw_population
+from .tables import borrowers, cleaning_model, raw_population
 
 
 def combine_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,28 +28,28 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_invalid_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.impute_invalid_age(raw_population(spark, data_dir))
+    return cleaning.impute_invalid_age(raw_population(spark, data_dir), model=cleaning_model(spark, data_dir))
 
 
 def impute_group_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.impute_group_median(raw_population(spark, data_dir))
+    return cleaning.impute_group_median(raw_population(spark, data_dir), model=cleaning_model(spark, data_dir))
 
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.impute_mode(raw_population(spark, data_dir))
+    return cleaning.impute_mode(raw_population(spark, data_dir), model=cleaning_model(spark, data_dir))
 
 
 def cap_at_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.cap_at_quantile(raw_population(spark, data_dir))
+    return cleaning.cap_at_quantile(raw_population(spark, data_dir), model=cleaning_model(spark, data_dir))
 
 
 def replace_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.replace_sentinels(raw_population(spark, data_dir))
+    return cleaning.replace_sentinels(raw_population(spark, data_dir), model=cleaning_model(spark, data_dir))
 
 
 def clean_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaning rule, in order, over both sources; every row kept."""
-    return cleaning.clean_borrowers(raw_population(spark, data_dir))
+    return cleaning_model(spark, data_dir).transform(raw_population(spark, data_dir))
 
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +58,11 @@ def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.cleaning_audit(raw_population(spark, data_dir))
+    return cleaning.cleaning_audit(raw_population(spark, data_dir), model=cleaning_model(spark, data_dir))
 
 
 def missingness_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = raw_population(spark, data_dir)
-    return profiling.missingness_before_after(raw, features.engineer_features(cleaning.clean_borrowers(raw)))
+    return profiling.missingness_before_after(raw_population(spark, data_dir), borrowers(spark, data_dir))
 
 
 def default_rate_overall(spark: SparkSession, data_dir: str) -> DataFrame:

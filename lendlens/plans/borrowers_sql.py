@@ -270,3 +270,132 @@ SELECT 'replace_sentinels', 'times_90_days_late',
        (SELECT count(*) FROM raw WHERE times_90_days_late IN (96, 98)),
        s.times_90_days_late_median, NULL, NULL FROM stats s
 """
+
+FEATURE_SUMMARY_SQL = BORROWERS_CTE + """
+SELECT source_flag, count(*) AS rows,
+       avg(payment_to_income_ratio) AS pti_mean, quantile_cont(payment_to_income_ratio, 0.5) AS pti_median,
+       quantile_cont(payment_to_income_ratio, 0.25) AS pti_p25,
+       quantile_cont(payment_to_income_ratio, 0.75) AS pti_p75,
+       count(*) FILTER (WHERE payment_to_income_ratio IS NULL) AS pti_nulls,
+       avg(prior_delinquency_count) AS pdc_mean, quantile_cont(prior_delinquency_count, 0.5) AS pdc_median,
+       min(prior_delinquency_count) AS pdc_min, max(prior_delinquency_count) AS pdc_max
+FROM borrowers GROUP BY source_flag ORDER BY source_flag
+"""
+
+DELINQUENCY_DISTRIBUTION_SQL = BORROWERS_CTE + """
+SELECT source_flag, prior_delinquency_count, count FROM (
+  SELECT source_flag, prior_delinquency_count, count(*) AS count,
+         row_number() OVER (PARTITION BY source_flag ORDER BY prior_delinquency_count) AS rn
+  FROM borrowers WHERE prior_delinquency_count IS NOT NULL GROUP BY 1, 2)
+WHERE rn <= 10 ORDER BY 1, 2
+"""
+
+BUCKET_DISTRIBUTION_SQL = BORROWERS_CTE + """,
+counts AS (SELECT source_flag, revolving_utilization_bucket AS b, count(*) AS n FROM borrowers GROUP BY 1, 2),
+named(b) AS (VALUES ('Low (<30%)'), ('Medium (30-70%)'), ('High (>70%)')),
+cells AS (
+  SELECT s.source_flag, nm.b, coalesce(c.n, 0) AS n
+  FROM (SELECT DISTINCT source_flag FROM counts) s CROSS JOIN named nm
+  LEFT JOIN counts c ON c.source_flag = s.source_flag AND c.b = nm.b
+  UNION ALL
+  SELECT source_flag, b, n FROM counts
+  WHERE b IS NULL OR b NOT IN ('Low (<30%)', 'Medium (30-70%)', 'High (>70%)')
+)
+SELECT source_flag, b AS revolving_utilization_bucket, n AS count,
+       100.0 * n / sum(n) OVER (PARTITION BY source_flag) AS pct
+FROM cells
+"""
+
+UTILIZATION_CROSSTAB_SQL = BORROWERS_CTE + """
+SELECT revolving_utilization_bucket, n_0, n_1,
+       round_even(100.0 * n_0 / (n_0 + n_1), 2) AS pct_0, round_even(100.0 * n_1 / (n_0 + n_1), 2) AS pct_1
+FROM (SELECT revolving_utilization_bucket,
+             count(*) FILTER (WHERE serious_dlq_2yrs = 0) AS n_0, count(*) FILTER (WHERE serious_dlq_2yrs = 1) AS n_1
+      FROM labeled
+      WHERE revolving_utilization_bucket IN ('Low (<30%)', 'Medium (30-70%)', 'High (>70%)')
+        AND serious_dlq_2yrs IS NOT NULL
+      GROUP BY 1)
+"""
+
+CLASS_HISTOGRAM_SQL = BORROWERS_CTE + """
+SELECT class, value, count(*) AS count, count(*) / sum(count(*)) OVER (PARTITION BY class) AS share
+FROM (SELECT CASE serious_dlq_2yrs WHEN 0 THEN 'Non-default' ELSE 'Default' END AS class,
+             least(prior_delinquency_count, 10.0) AS value
+      FROM labeled WHERE prior_delinquency_count IS NOT NULL AND serious_dlq_2yrs IN (0, 1))
+GROUP BY class, value
+"""
+
+CLIP_AND_LABEL_SQL = BORROWERS_CTE + """
+SELECT source_flag, id, greatest(least(payment_to_income_ratio, 5.0), 0.0) AS ratio_clipped,
+       CASE WHEN prior_delinquency_count > 10 THEN 10.0 ELSE prior_delinquency_count END AS delinquency_clipped,
+       CASE serious_dlq_2yrs WHEN 0 THEN 'Non-default' WHEN 1 THEN 'Default' END AS class
+FROM labeled WHERE payment_to_income_ratio IS NOT NULL AND serious_dlq_2yrs IS NOT NULL
+"""
+
+CLASS_DENSITY_SQL = BORROWERS_CTE + """,
+pts AS (
+  SELECT CASE serious_dlq_2yrs WHEN 0 THEN 'Non-default' ELSE 'Default' END AS class,
+         greatest(least(payment_to_income_ratio, 5.0), 0.0) AS x
+  FROM labeled WHERE payment_to_income_ratio IS NOT NULL AND serious_dlq_2yrs IN (0, 1)
+),
+params AS (
+  SELECT class, count(*) AS n, stddev_samp(x) * pow(count(*), -0.2) AS h, min(x) AS lo_x, max(x) AS hi_x
+  FROM pts GROUP BY class HAVING count(*) >= 2 AND stddev_samp(x) > 0
+),
+grid AS (
+  SELECT p.class, g.j, p.n, p.h, p.lo_x - 3 * p.h + g.j * ((p.hi_x + 3 * p.h) - (p.lo_x - 3 * p.h)) / 199 AS gx
+  FROM params p, range(0, 200) g(j)
+)
+SELECT g.class, CAST(g.j AS INTEGER) AS point_index, g.gx AS x,
+       sum(exp(-0.5 * pow((g.gx - t.x) / g.h, 2))) / (g.n * g.h * sqrt(2 * pi())) AS density
+FROM grid g JOIN pts t ON t.class = g.class
+GROUP BY g.class, g.j, g.gx, g.n, g.h
+"""
+
+CORRELATION_COLUMNS_SQL = (
+    "serious_dlq_2yrs", "payment_to_income_ratio", "prior_delinquency_count", "revolving_utilization", "age",
+    "times_30_59_days_late", "debt_ratio", "monthly_income", "num_open_credit_lines", "times_90_days_late",
+    "times_60_89_days_late", "num_dependents",
+)
+
+
+def _pair_select(a: str, b: str) -> str:
+    both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+    return (f"SELECT '{a}' AS column_a, '{b}' AS column_b, "
+            f"CASE WHEN count(*) FILTER (WHERE {both}) >= 2 "
+            f"AND var_pop({a}) FILTER (WHERE {both}) > 0 AND var_pop({b}) FILTER (WHERE {both}) > 0 "
+            f"THEN covar_pop({a}, {b}) FILTER (WHERE {both}) / sqrt(var_pop({a}) FILTER (WHERE {both}) "
+            f"* var_pop({b}) FILTER (WHERE {both})) END AS r FROM labeled")
+
+
+CORRELATION_MATRIX_SQL = BORROWERS_CTE + "\nUNION ALL\n".join(
+    _pair_select(a, b) for a in CORRELATION_COLUMNS_SQL for b in CORRELATION_COLUMNS_SQL)
+
+TARGET_CORRELATION_SQL = BORROWERS_CTE + "SELECT column_b AS feature, round_even(r, 3) AS r FROM (\n" + \
+    "\nUNION ALL\n".join(_pair_select("serious_dlq_2yrs", b) for b in CORRELATION_COLUMNS_SQL[1:]) + ")"
+
+DESCRIBE_COLUMNS_SQL = BORROWERS_CTE + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS std, "
+    f"CAST(min({c}) AS DOUBLE) AS min, quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.5) AS p50, "
+    f"quantile_cont({c}, 0.75) AS p75, CAST(max({c}) AS DOUBLE) AS max FROM borrowers"
+    for c in ("serious_dlq_2yrs", "revolving_utilization", "age", "times_30_59_days_late", "debt_ratio",
+              "monthly_income", "num_open_credit_lines", "times_90_days_late", "num_real_estate_loans",
+              "times_60_89_days_late", "num_dependents", "late_payment_code_artifact", "payment_to_income_ratio",
+              "prior_delinquency_count"))
+
+MODEL_FEATURES_SELECT = """
+  CAST(revolving_utilization AS DOUBLE) AS revolving_utilization, CAST(age AS DOUBLE) AS age,
+  CAST(times_30_59_days_late AS DOUBLE) AS times_30_59_days_late, CAST(debt_ratio AS DOUBLE) AS debt_ratio,
+  CAST(monthly_income AS DOUBLE) AS monthly_income, CAST(num_open_credit_lines AS DOUBLE) AS num_open_credit_lines,
+  CAST(times_90_days_late AS DOUBLE) AS times_90_days_late,
+  CAST(num_real_estate_loans AS DOUBLE) AS num_real_estate_loans,
+  CAST(times_60_89_days_late AS DOUBLE) AS times_60_89_days_late, CAST(num_dependents AS DOUBLE) AS num_dependents,
+  CAST(late_payment_code_artifact AS DOUBLE) AS late_payment_code_artifact,
+  payment_to_income_ratio, prior_delinquency_count,
+  CASE revolving_utilization_bucket WHEN 'Low (<30%)' THEN 0.0 WHEN 'Medium (30-70%)' THEN 1.0
+       WHEN 'High (>70%)' THEN 2.0 END AS revolving_utilization_bucket_ord
+"""
+
+FEATURE_MATRIX_SQL = BORROWERS_CTE + f"""
+SELECT source_flag, id, {MODEL_FEATURES_SELECT}, serious_dlq_2yrs FROM labeled
+"""

@@ -22,7 +22,8 @@ from ..schemas import BORROWERS_COLUMNS, BORROWERS_SCHEMA
 from ..session import workspace
 from ..sources import stages
 from .modeling import boosted_model, split_rows
-from .tables import raw_population, scenarios
+from .scoring import tiered as scorecard_tiers
+from .tables import borrowers, raw_population, scenarios
 
 
 class KeyViolationError(ValueError):
@@ -34,11 +35,12 @@ def _ordered(df: DataFrame) -> DataFrame:
 
 
 def build_borrowers(raw: DataFrame) -> DataFrame:
+    """Fit cleaning on ``raw`` and derive the 17-column borrowers table."""
     return features.engineer_features(cleaning.clean_borrowers(raw))
 
 
-def load_borrowers_table(raw: DataFrame, table: str) -> str:
-    """Check the key, then write the borrowers table partitioned by source.
+def load_borrowers_table(raw: DataFrame, table: str, borrowers_df: DataFrame | None = None) -> str:
+    """Check the key of ``raw``, then write the borrowers table partitioned by source.
 
     Fails with ``KeyViolationError`` and writes nothing when any key is NULL
     or repeated.  Returns the committed version path.
@@ -46,7 +48,8 @@ def load_borrowers_table(raw: DataFrame, table: str) -> str:
     bad = reports.key_violations(raw).limit(1).count()
     if bad:
         raise KeyViolationError("borrower key (source_flag, id) is NULL or repeated; nothing written")
-    typed = build_borrowers(raw).select(*[F.col(f.name).cast(f.dataType) for f in BORROWERS_SCHEMA.fields])
+    b = borrowers_df if borrowers_df is not None else build_borrowers(raw)
+    typed = b.select(*[F.col(f.name).cast(f.dataType) for f in BORROWERS_SCHEMA.fields])
     return stages.write_table(typed, table, partition_by=("source_flag",))
 
 
@@ -58,7 +61,7 @@ def etl_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> Da
     """Raw extracts to the borrowers table, its audit and the five reports; returns the table."""
     folder = folder or workspace(spark, "etl", data_dir)
     raw = raw_population(spark, data_dir)
-    path = load_borrowers_table(raw, f"{folder}/borrowers")
+    path = load_borrowers_table(raw, f"{folder}/borrowers", borrowers(spark, data_dir))
     b = read_borrowers_version(spark, path)
     outputs = {
         "load_audit": reports.load_audit(raw),
@@ -77,7 +80,7 @@ def materialize_clean_stage(spark: SparkSession, data_dir: str, refresh: bool =
                             folder: str | None = None) -> DataFrame:
     """The cleaned borrowers stage: built once, reused unless ``refresh``."""
     table = f"{folder or workspace(spark, 'clean-stage', data_dir)}/borrowers"
-    stage = stages.materialize_once(spark, table, lambda: build_borrowers(raw_population(spark, data_dir)),
+    stage = stages.materialize_once(spark, table, lambda: borrowers(spark, data_dir),
                                     refresh=refresh, schema=BORROWERS_SCHEMA, partition_by=("source_flag",))
     return _ordered(stage)
 
@@ -110,8 +113,8 @@ def training_job(spark: SparkSession, data_dir: str, folder: str | None = None)
                                              "feature string, rank int, in_top_10 boolean").coalesce(1),
                        f"{folder}/feature_watchlist")
     stages.write_table(models.split_summary(split).coalesce(1), f"{folder}/split_summary")
-    borrowers_table = build_borrowers(raw_population(spark, data_dir))
-    scored = tiers.assign_risk_tiers(models.score_borrowers(boosted.model, boosted.imputer, borrowers_table))
+    scored = tiers.assign_risk_tiers(models.score_borrowers(boosted.model, boosted.imputer,
+                                                            borrowers(spark, data_dir)))
     scored_path = stages.write_table(scored, f"{folder}/scored_borrowers", partition_by=("source_flag",))
     stored = spark.read.parquet(scored_path)
     stages.write_table(tiers.tier_distribution(stored).coalesce(1), f"{folder}/tier_distribution")
@@ -129,8 +132,7 @@ def _write_csv(df: DataFrame, table: str) -> tuple[str, int]:
 def export_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the three dashboard tables as ordered CSV; return (output_name, row_count)."""
     folder = folder or workspace(spark, "export", data_dir)
-    b = build_borrowers(raw_population(spark, data_dir))
-    tiered = tiers.assign_risk_tiers(tiers.score_with_scorecard(b))
+    tiered = scorecard_tiers(spark, data_dir)
     policy = economics.policy_from_scenarios(scenarios(spark, data_dir))
     outputs = {
         "delinquency_by_tier_utilization": tiers.delinquency_by_tier_utilization(tiered),

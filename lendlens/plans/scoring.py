@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators import cleaning, economics, metrics, ranking, survival, tiers
 from ..operators.features import labeled
-from .tables import borrowers, raw_population, scenarios
+from .tables import borrowers, extract_paths, fitted, raw_population, scenarios
 
 
 def scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,9 +19,21 @@ def scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiers.score_with_scorecard(borrowers(spark, data_dir))
 
 
+def scorecard_cutoffs(spark: SparkSession, data_dir: str) -> tiers.TierCutoffs:
+    """Tier cut points of the scorecard over all borrowers (fitted once per input files)."""
+    return fitted(spark, "scorecard-tiers", extract_paths(data_dir),
+                  lambda: tiers.fit_tier_cutoffs(scored(spark, data_dir)))
+
+
+def balance(spark: SparkSession, data_dir: str) -> float | None:
+    """The balance proxy (fitted once per input files)."""
+    return fitted(spark, "balance-proxy", extract_paths(data_dir),
+                  lambda: economics.fit_balance(borrowers(spark, data_dir)))
+
+
 def tiered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored borrowers with risk tiers cut over all scored rows."""
-    return tiers.assign_risk_tiers(scored(spark, data_dir))
+    return tiers.assign_risk_tiers(scored(spark, data_dir), scorecard_cutoffs(spark, data_dir))
 
 
 def assign_risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,9 +126,8 @@ def balance_proxy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _economics_inputs(spark: SparkSession, data_dir: str):
-    b = borrowers(spark, data_dir)
-    t = tiers.assign_risk_tiers(tiers.score_with_scorecard(b))
-    return t, economics.fit_balance(b), economics.policy_from_scenarios(scenarios(spark, data_dir))
+    return (tiered(spark, data_dir), balance(spark, data_dir),
+            economics.policy_from_scenarios(scenarios(spark, data_dir)))
 
 
 def collections_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +155,5 @@ def policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recovery_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = borrowers(spark, data_dir)
-    t = tiers.assign_risk_tiers(tiers.score_with_scorecard(b))
-    return economics.recovery_sensitivity(t, economics.fit_balance(b), scenarios(spark, data_dir))
+    return economics.recovery_sensitivity(tiered(spark, data_dir), balance(spark, data_dir),
+                                          scenarios(spark, data_dir))

@@ -11,7 +11,8 @@ from helpers import assert_same_rows, duck
 PAIRS = [("lendlens.plans.borrowers", "lendlens.plans.borrowers_sql"),
          ("lendlens.plans.scoring", "lendlens.plans.scoring_sql"),
          ("lendlens.plans.servicing", "lendlens.plans.servicing_sql"),
-         ("lendlens.plans.streams", "lendlens.plans.streams_sql")]
+         ("lendlens.plans.streams", "lendlens.plans.streams_sql"),
+         ("lendlens.plans.modeling", "lendlens.plans.modeling_sql")]
 
 
 def _cases():
