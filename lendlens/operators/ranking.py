@@ -154,7 +154,9 @@ def quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
         for p, lo_i, hi_i in bounds])
     sketch = sketch.select(*g, "_n", brackets.alias("_br"))
     if g:
-        joined = join_on_keys(base, sketch, g, how="inner")
+        # one row per group: grouped quantiles here are over bounded domains
+        # (statistics, columns, classes, bands, sources), so the table is small
+        joined = join_on_keys(base, F.broadcast(sketch), g, how="inner")
     else:
         sk = sketch.select(F.struct("_n", "_br").alias("s")).scalar()
         joined = base.withColumn("_s", sk).select("_v", F.col("_s._n").alias("_n"), F.col("_s._br").alias("_br"))
