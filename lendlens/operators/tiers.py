@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.bands import business_order
@@ -136,3 +136,43 @@ def top_risk_decile(scored: DataFrame, score_col: str = "default_proba") -> Data
     top = top_k_rows(scored.select("source_flag", "id", score_col), order, score_col)
     return top.select(F.col("rank").cast("long"), "source_flag", "id",
                       F.col(score_col).alias("default_proba")).orderBy("rank")
+
+
+def top_per_tier(tiered: DataFrame, n: int = 3, score_col: str = "default_proba") -> DataFrame:
+    """The ``n`` highest-scored borrowers of each tier (ties by source, then id).
+
+    The rank filter becomes a per-task group limit before the exchange, so a
+    tier holding most rows still ships only ``n`` rows per task.
+    """
+    w = Window.partitionBy("risk_tier").orderBy(F.col(score_col).desc(), "source_flag", "id")
+    ranked = (tiered.where(F.col("risk_tier").isNotNull())
+              .select("risk_tier", "source_flag", "id", score_col)
+              .withColumn("rank", F.row_number().over(w)))
+    return ranked.where(F.col("rank") <= n).select(
+        "risk_tier", F.col("rank").cast("int"), "source_flag", "id",
+        F.col(score_col).alias("default_proba")).orderBy(tier_order(), "rank")
+
+
+def tier_migration(tiered: DataFrame, observed_counts: DataFrame, cutoffs: TierCutoffs) -> DataFrame:
+    """Borrowers per (tier from the extract, tier with delinquencies recounted from repayments).
+
+    ``observed_counts`` holds per (source_flag, borrower_id) the 30-59, 60-89
+    and 90+ days-late counts recomputed from repayment history; the
+    scorecard is re-run with their sum in place of the extract's count and
+    cut at the same (frozen) cut points.  Borrowers without loans keep their
+    extract count.
+    """
+    recount = (observed_counts.select(
+        "source_flag", F.col("borrower_id").alias("id"),
+        (F.col("times_30_59") + F.col("times_60_89") + F.col("times_90_plus")).cast("double")
+        .alias("_observed")))
+    joined = tiered.join(recount, ["source_flag", "id"], "left")
+    count = F.coalesce(F.col("_observed"), F.col("prior_delinquency_count"))
+    rescored = scorecard_probability(count, F.col("revolving_utilization"), F.col("age"))
+    moved = joined.select(F.col("risk_tier").alias("tier_extract"),
+                          tier_expr(rescored, cutoffs).alias("tier_repayments"),
+                          F.col("_observed").isNotNull().alias("has_repayments"))
+    out = moved.groupBy("tier_extract", "tier_repayments").agg(
+        F.count(F.lit(1)).alias("borrowers"), F.count_if("has_repayments").alias("with_repayments"))
+    return out.orderBy(business_order(F.col("tier_extract"), RISK_TIERS),
+                       business_order(F.col("tier_repayments"), RISK_TIERS))

@@ -157,3 +157,8 @@ def policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def recovery_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return economics.recovery_sensitivity(tiered(spark, data_dir), balance(spark, data_dir),
                                           scenarios(spark, data_dir))
+
+
+def top_borrowers_per_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three highest-scored borrowers in each risk tier, as a review list."""
+    return tiers.top_per_tier(tiered(spark, data_dir), 3)

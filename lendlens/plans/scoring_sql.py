@@ -237,3 +237,11 @@ SELECT t.risk_tier, s.stage,
 FROM tier_stats t, base p, stages s
 ORDER BY CASE t.risk_tier WHEN 'Low' THEN 1 WHEN 'Medium' THEN 2 ELSE 3 END, s.spos
 """
+
+TOP_BORROWERS_PER_TIER_SQL = SCORED_CTE + """
+SELECT risk_tier, CAST(rank AS INTEGER) AS rank, source_flag, id, default_proba FROM (
+  SELECT risk_tier, source_flag, id, default_proba,
+         row_number() OVER (PARTITION BY risk_tier ORDER BY default_proba DESC, source_flag, id) AS rank
+  FROM scored WHERE risk_tier IS NOT NULL)
+WHERE rank <= 3
+"""

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import servicing, survival
+from ..operators import servicing, survival, tiers
 from ..operators.tiers import tier_order
-from .scoring import tiered
+from .scoring import scorecard_cutoffs, tiered
 from .tables import loans, repayments
 
 OBSERVED_SOURCE = "observed_repayments"
@@ -60,3 +60,16 @@ def survival_observed_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 def collections_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return servicing.collections_queue(state(spark, data_dir), loans(spark, data_dir),
                                        tiered(spark, data_dir))
+
+
+def survival_observed_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kaplan-Meier of all loans on observed months to first 90-days-late default."""
+    durations = servicing.default_durations(state(spark, data_dir), loans(spark, data_dir))
+    counts = durations.groupBy("duration_months", "event").agg(F.count(F.lit(1)).alias("loans"))
+    return survival.kaplan_meier(counts, [], OBSERVED_HORIZON_MONTHS, weight_col="loans").orderBy("time_months")
+
+
+def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How recounting delinquencies from repayment history moves borrowers between tiers."""
+    counts = servicing.delinquency_counts(state(spark, data_dir), loans(spark, data_dir))
+    return tiers.tier_migration(tiered(spark, data_dir), counts, scorecard_cutoffs(spark, data_dir))

@@ -109,3 +109,38 @@ SELECT row_number() OVER (ORDER BY CASE s.risk_tier WHEN 'High' THEN 1 WHEN 'Med
 FROM overdue o LEFT JOIN scored s ON s.source_flag = o.source_flag AND s.id = o.borrower_id
 ORDER BY queue_rank
 """
+
+SURVIVAL_OBSERVED_OVERALL_SQL = SERVICING_CTE + """,
+ac AS (SELECT duration_months AS d, count(*) AS n_d, sum(event) AS e_d FROM durations GROUP BY 1),
+af AS (SELECT d, 1 - e_d / sum(n_d) OVER (ORDER BY d DESC) AS factor FROM ac)
+SELECT CAST(g.m AS INTEGER) AS time_months,
+       product(coalesce(f.factor, 1.0)) OVER (ORDER BY g.m) AS survival_probability
+FROM range(0, 31) g(m) LEFT JOIN af f ON f.d = g.m
+"""
+
+TIER_MIGRATION_SQL = SERVICING_CTE + f""",
+recount AS (
+  SELECT l.source_flag, l.borrower_id AS id,
+         CAST(count(*) FILTER (WHERE days_late >= 30) AS DOUBLE) AS observed
+  FROM dl JOIN loans l ON l.loan_id = dl.loan_id
+  WHERE epoch_us(dl.due_at) > {CUTOFF_US} - 730 * {DAY_US} AND epoch_us(dl.due_at) <= {CUTOFF_US}
+  GROUP BY 1, 2
+),
+rescored AS (
+  SELECT s.risk_tier AS tier_extract, r.observed IS NOT NULL AS has_repayments,
+         (5 + 60 * coalesce(r.observed, s.prior_delinquency_count) + floor(120 * s.revolving_utilization)
+            + floor((100 - s.age) / 4)) AS z
+  FROM scored s LEFT JOIN recount r ON r.source_flag = s.source_flag AND r.id = s.id
+),
+upper_cuts AS (
+  SELECT min(default_proba) FILTER (WHERE default_proba >= p70) AS t70,
+         min(default_proba) FILTER (WHERE default_proba >= p90) AS t90
+  FROM probs, cuts
+)
+SELECT tier_extract,
+       CASE WHEN z / (z + 200) IS NULL THEN NULL WHEN z / (z + 200) >= t90 THEN 'High'
+            WHEN z / (z + 200) >= t70 THEN 'Medium' ELSE 'Low' END AS tier_repayments,
+       count(*) AS borrowers, count(*) FILTER (WHERE has_repayments) AS with_repayments
+FROM rescored, upper_cuts
+GROUP BY 1, 2
+"""
