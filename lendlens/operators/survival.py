@@ -88,13 +88,14 @@ def survival_at_horizons(curves: DataFrame, months: Sequence[int] = (6, 12, 24))
 
 
 def cox_hazards(rows: DataFrame, covariates: Sequence[str], duration_col: str = "duration_months",
-                event_col: str = "event", max_iter: int = 50, tol: float = 1e-10) -> DataFrame:
+                event_col: str = "event", max_iter: int = 50, tol: float = 1e-9) -> DataFrame:
     """Cox proportional-hazards coefficients with Efron's tie handling.
 
-    Newton-Raphson on the partial likelihood.  Each iteration is one
-    aggregation grouped by event time of exp(x.b)-weighted sums (risk-set
-    and tied-event terms); the driver combines those per-time sums, whose
-    size is bounded by the number of distinct event times times p^2.
+    Newton-Raphson with step halving on the partial likelihood.  Each
+    iteration is one aggregation grouped by event time of exp(x.b)-weighted
+    sums (risk-set and tied-event terms); the driver combines those
+    per-time sums, whose size is bounded by the number of distinct times
+    times p^2.
     """
     p = len(covariates)
     data = rows.select(F.col(duration_col).cast("double").alias("t"), F.col(event_col).cast("int").alias("e"),
@@ -102,27 +103,20 @@ def cox_hazards(rows: DataFrame, covariates: Sequence[str], duration_col: str =
     data = data.dropna().cache()
     beta = np.zeros(p)
     try:
+        loglik, grad, hess = _efron_terms(_per_time_sums(data, beta, p), beta, p)
         for _ in range(max_iter):
-            eta = sum((F.col(f"x{i}") * F.lit(float(beta[i])) for i in range(p)), F.lit(0.0))
-            w = F.exp(eta)
-            aggs = [F.sum(w).alias("s0"), F.sum(F.when(F.col("e") == 1, w).otherwise(0.0)).alias("d0"),
-                    F.count_if(F.col("e") == 1).alias("dn")]
-            for i in range(p):
-                xi = F.col(f"x{i}")
-                aggs += [F.sum(w * xi).alias(f"s1_{i}"),
-                         F.sum(F.when(F.col("e") == 1, w * xi).otherwise(0.0)).alias(f"d1_{i}"),
-                         F.sum(F.when(F.col("e") == 1, xi).otherwise(0.0)).alias(f"ex_{i}")]
-                for j in range(i, p):
-                    xj = F.col(f"x{j}")
-                    aggs += [F.sum(w * xi * xj).alias(f"s2_{i}_{j}"),
-                             F.sum(F.when(F.col("e") == 1, w * xi * xj).otherwise(0.0)).alias(f"d2_{i}_{j}")]
-            per_time = data.groupBy("t").agg(*aggs).orderBy(F.col("t").desc()).collect()
-            grad, hess, step = _efron_newton(per_time, p)
-            beta_new = beta + step
-            if np.max(np.abs(step)) < tol:
-                beta = beta_new
+            step = np.linalg.solve(-hess, grad)
+            trial = beta + step
+            for _ in range(30):
+                t_loglik, t_grad, t_hess = _efron_terms(_per_time_sums(data, trial, p), trial, p)
+                if np.isfinite(t_loglik) and t_loglik >= loglik - 1e-12 * abs(loglik):
+                    break
+                step = step / 2
+                trial = beta + step
+            beta, improvement = trial, t_loglik - loglik
+            loglik, grad, hess = t_loglik, t_grad, t_hess
+            if np.max(np.abs(step)) < tol or abs(improvement) < tol * max(1.0, abs(loglik)):
                 break
-            beta = beta_new
     finally:
         data.unpersist()
     spark = rows.sparkSession
@@ -130,37 +124,55 @@ def cox_hazards(rows: DataFrame, covariates: Sequence[str], duration_col: str =
                                  "covariate string, coefficient double, hazard_ratio double")
 
 
-def _efron_newton(per_time, p):
-    """Gradient, Hessian and Newton step from per-time sums (times descending)."""
+def _per_time_sums(data: DataFrame, beta, p: int):
+    """One aggregation: per distinct time, risk-set and event sums at ``beta`` (times descending)."""
+    eta = sum((F.col(f"x{i}") * F.lit(float(beta[i])) for i in range(p)), F.lit(0.0))
+    w = F.exp(eta)
+    died = F.col("e") == 1
+    aggs = [F.sum(w).alias("s0"), F.sum(F.when(died, w).otherwise(0.0)).alias("d0"),
+            F.count_if(died).alias("dn")]
+    for i in range(p):
+        xi = F.col(f"x{i}")
+        aggs += [F.sum(w * xi).alias(f"s1_{i}"), F.sum(F.when(died, w * xi).otherwise(0.0)).alias(f"d1_{i}"),
+                 F.sum(F.when(died, xi).otherwise(0.0)).alias(f"ex_{i}")]
+        for j in range(i, p):
+            xj = F.col(f"x{j}")
+            aggs += [F.sum(w * xi * xj).alias(f"s2_{i}_{j}"),
+                     F.sum(F.when(died, w * xi * xj).otherwise(0.0)).alias(f"d2_{i}_{j}")]
+    return data.groupBy("t").agg(*aggs).orderBy(F.col("t").desc()).collect()
+
+
+def _efron_terms(per_time, beta, p):
+    """Log partial likelihood, gradient and Hessian from per-time sums (times descending)."""
+    loglik = 0.0
     grad = np.zeros(p)
     hess = np.zeros((p, p))
     r0, r1, r2 = 0.0, np.zeros(p), np.zeros((p, p))
-    for row in per_time:
-        r0 += row["s0"]
-        s1 = np.array([row[f"s1_{i}"] for i in range(p)])
-        r1 = r1 + s1
-        s2 = np.zeros((p, p))
+
+    def sym(row, prefix):
+        m = np.zeros((p, p))
         for i in range(p):
             for j in range(i, p):
-                s2[i, j] = s2[j, i] = row[f"s2_{i}_{j}"]
-        r2 = r2 + s2
+                m[i, j] = m[j, i] = row[f"{prefix}_{i}_{j}"]
+        return m
+
+    for row in per_time:
+        r0 += row["s0"]
+        r1 = r1 + np.array([row[f"s1_{i}"] for i in range(p)])
+        r2 = r2 + sym(row, "s2")
         d = int(row["dn"])
         if d == 0:
             continue
         d0 = row["d0"]
         d1 = np.array([row[f"d1_{i}"] for i in range(p)])
-        d2 = np.zeros((p, p))
-        for i in range(p):
-            for j in range(i, p):
-                d2[i, j] = d2[j, i] = row[f"d2_{i}_{j}"]
-        grad += np.array([row[f"ex_{i}"] for i in range(p)])
+        d2 = sym(row, "d2")
+        ex = np.array([row[f"ex_{i}"] for i in range(p)])
         frac = np.arange(d) / d
         a0 = r0 - frac * d0
         a1 = r1[None, :] - frac[:, None] * d1[None, :]
         mean = a1 / a0[:, None]
         inv = 1.0 / a0
-        grad -= mean.sum(axis=0)
+        loglik += float(ex @ beta) - float(np.log(a0).sum())
+        grad += ex - mean.sum(axis=0)
         hess -= r2 * inv.sum() - d2 * (frac * inv).sum() - mean.T @ mean
-    step = np.linalg.solve(-hess, grad)
-    return grad, hess, step
-
+    return loglik, grad, hess
