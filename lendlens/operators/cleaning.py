@@ -67,11 +67,12 @@ def _band_inputs() -> list[tuple[Column, Column]]:
     return pairs
 
 
-def statistic_values(raw: DataFrame) -> DataFrame:
+def statistic_values(raw: DataFrame, with_bands: bool = True) -> DataFrame:
     """Long table (stat, v) of the values each quantile statistic is taken over."""
     structs = [F.struct(F.lit(name).alias("stat"), col.cast("double").alias("v"))
                for name, col in _statistic_inputs()]
-    structs += [F.struct(name.alias("stat"), col.cast("double").alias("v")) for name, col in _band_inputs()]
+    if with_bands:
+        structs += [F.struct(name.alias("stat"), col.cast("double").alias("v")) for name, col in _band_inputs()]
     return raw.select(F.inline(F.array(*structs))).where(F.col("v").isNotNull())
 
 

@@ -49,16 +49,6 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return joined.drop(*[f"_rk_{k}" for k in keys])
 
 
-def attach_scalar_row(df: DataFrame, one_row: DataFrame, name: str) -> DataFrame:
-    """Attach a one-row statistics table as a struct column ``name``.
-
-    The struct is a scalar subquery, evaluated once and inlined as a value,
-    so global statistics reach every row without a join.
-    """
-    struct = one_row.select(F.struct(*one_row.columns).alias(name)).scalar()
-    return df.withColumn(name, struct)
-
-
 def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str],
                    group_cols: Sequence[str] = (), descending: bool = False,
                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:

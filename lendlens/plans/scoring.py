@@ -53,7 +53,7 @@ def approx_tier_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_cleaning_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaning medians and caps from one sketch pass, rank error at most 0.1%."""
-    values = cleaning.statistic_values(raw_population(spark, data_dir))
+    values = cleaning.statistic_values(raw_population(spark, data_dir), with_bands=False)
     q = ranking.approx_quantiles(values, "v", [0.5, 0.99], ["stat"])
     wanted = F.when(F.col("stat").endswith("_cap"), F.lit(0.99)).otherwise(F.lit(0.5))
     name = F.when(F.col("stat") == "income_median", F.lit("median_income")).otherwise(

@@ -107,11 +107,7 @@ def read_combined(spark: SparkSession, labeled_path: str, unlabeled_path: str) -
     return combine_sources(read_extract(spark, labeled_path), read_extract(spark, unlabeled_path))
 
 
-def empty_extract(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], EXTRACT_SCHEMA)
-
-
 __all__ = [
     "RAW_HEADER_NAMES", "normalize_column_name", "normalize_columns", "conform_extract",
-    "read_extract", "read_raw_csv", "combine_sources", "read_combined", "empty_extract",
+    "read_extract", "read_raw_csv", "combine_sources", "read_combined",
 ]

@@ -76,3 +76,26 @@ def test_approx_quantiles_are_elements_within_rank_error(spark):
         below = np.searchsorted(srt, r.value, side="left") / len(vals)
         upto = np.searchsorted(srt, r.value, side="right") / len(vals)
         assert below <= r.q + 0.001 and upto >= r.q - 0.001
+
+
+def test_approx_cleaning_statistics_are_within_rank_error(spark, sf001):
+    from lendlens.plans import scoring
+    from lendlens.plans.tables import raw_population
+    raw = raw_population(spark, sf001).toPandas()
+    sets = {
+        "median_age": (raw["age"][raw["age"].notna() & (raw["age"] != 0)], 0.5),
+        "median_income": (raw["monthly_income"].dropna(), 0.5),
+        "cap_debt_ratio": (raw["debt_ratio"].dropna(), 0.99),
+        "cap_revolving_utilization": (raw["revolving_utilization"].dropna(), 0.99),
+    }
+    for c in ("times_30_59_days_late", "times_60_89_days_late", "times_90_days_late"):
+        x = raw[c].dropna()
+        sets[f"median_{c}"] = (x[~x.isin([96, 98])], 0.5)
+    got = {r.statistic_name: r for r in scoring.approx_cleaning_statistics(spark, sf001).collect()}
+    assert set(got) == set(sets)
+    for name, (vals, q) in sets.items():
+        srt = np.sort(vals.to_numpy(dtype=float))
+        r = got[name]
+        assert r.n_values == len(srt) and r.value in set(srt.tolist())
+        assert np.searchsorted(srt, r.value, "left") / len(srt) <= q + 0.001
+        assert np.searchsorted(srt, r.value, "right") / len(srt) >= q - 0.001
