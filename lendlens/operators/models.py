@@ -200,7 +200,7 @@ def train_boosted_trees(rows: DataFrame, params: BoostingParams = BoostingParams
                             maxIter=params.trees, maxDepth=params.depth, stepSize=params.learning_rate,
                             subsamplingRate=params.subsample, featureSubsetStrategy=str(params.feature_fraction),
                             minInstancesPerNode=params.min_rows_per_node, seed=params.seed,
-                            maxBins=params.max_bins, lossType="logistic", cacheNodeIds=True,
+                            maxBins=params.max_bins, lossType="logistic", cacheNodeIds=False,
                             checkpointInterval=10)
         return gbt.fit(data)
     finally:
