@@ -34,8 +34,12 @@ def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.stratified_split(labeled(feature_rows(spark, data_dir)))
 
 
-def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_rows(spark, data_dir).select("source_flag", "id", "serious_dlq_2yrs", "split")
+def stratified_split(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The split rows; the size and positive rate of each side are written as a report table."""
+    rows = split_rows(spark, data_dir).select("source_flag", "id", "serious_dlq_2yrs", "split")
+    report = f"{folder or workspace(spark, 'split', data_dir)}/split_summary"
+    stages.write_table(models.split_summary(rows).coalesce(1), report)
+    return rows
 
 
 def impute_train_median(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,5 +124,8 @@ def scored_population(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiers.assign_risk_tiers(scored)
 
 
-def score_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scored_population(spark, data_dir).select("source_flag", "id", "default_proba", "risk_tier")
+def score_population(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write ``scored_borrowers`` (borrowers plus score and tier) and return its key, score and tier."""
+    table = f"{folder or workspace(spark, 'scored-borrowers', data_dir, MODEL_LAYOUT)}/scored_borrowers"
+    path = stages.write_table(scored_population(spark, data_dir), table, partition_by=("source_flag",))
+    return spark.read.parquet(path).select("source_flag", "id", "default_proba", "risk_tier")

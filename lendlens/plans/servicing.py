@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from ..operators import servicing, survival, tiers
 from ..operators.tiers import tier_order
 from .scoring import scorecard_cutoffs, tiered
+from ..session import workspace
+from ..sources import stages
 from .tables import loans, repayments
 
 OBSERVED_SOURCE = "observed_repayments"
@@ -25,15 +27,31 @@ def state(spark: SparkSession, data_dir: str) -> DataFrame:
     return servicing.installment_state(servicing.valid_events(ev, loans(spark, data_dir)))
 
 
-def repayment_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def repayment_validation(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Distinct events failing a check, written to a quarantine table with their reasons."""
     ev = servicing.distinct_events(repayments(spark, data_dir))
-    return servicing.validation_failures(ev, loans(spark, data_dir))
-
-
-def installment_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Installment state after merging every event into an empty state table."""
+    failures = servicing.validation_failures(ev, loans(spark, data_dir))
+    table = f"{folder or workspace(spark, 'repayment-quarantine', data_dir)}/quarantine"
+    quarantined = ev.join(failures, "event_id").select("event_id", "reason", *[c for c in ev.columns
+                                                                              if c != "event_id"])
+    path = stages.write_table(quarantined, table)
+    return spark.read.parquet(path).select("event_id", "reason")
+
+
+def installment_state_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Merge the feed's valid events into the stored installment state table.
+
+    The current committed state (if any) and the events are reduced to the
+    latest event per installment, and the result is committed as the new
+    state version: an older event never overwrites a newer one, and merging
+    the same events again leaves the state unchanged.
+    """
+    table = f"{folder or workspace(spark, 'installment-state', data_dir)}/state"
     ev = servicing.distinct_events(repayments(spark, data_dir))
-    return servicing.merge_installment_state(None, servicing.valid_events(ev, loans(spark, data_dir)))
+    current = stages.read_table(spark, table)
+    merged = servicing.merge_installment_state(current, servicing.valid_events(ev, loans(spark, data_dir)))
+    path = stages.write_table(merged, table)
+    return spark.read.parquet(path).select(*servicing.STATE_COLUMNS)
 
 
 def delinquency_counts_from_payments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,3 +90,15 @@ def test_cox_matches_numpy_efron(spark, sf001):
     beta = _efron_newton_numpy(rows["duration_months"].to_numpy(float), rows["event"].to_numpy(int), x)
     for name, b in zip(["prior_delinquency_count", "revolving_utilization", "age"], beta):
         assert got[name] == pytest.approx(b, rel=1e-6, abs=1e-8)
+
+
+def test_state_table_merge_is_idempotent_and_quarantine_is_written(spark, sf001, scratch):
+    from lendlens.plans import servicing as plans
+    from lendlens.sources import stages
+    first = plans.installment_state_upsert(spark, sf001, folder=scratch).collect()
+    second = plans.installment_state_upsert(spark, sf001, folder=scratch).collect()
+    assert_same_rows(second, first)
+    assert stages.latest_version(spark, f"{scratch}/state") is not None
+    q = plans.repayment_validation(spark, sf001, folder=scratch)
+    stored = stages.read_table(spark, f"{scratch}/quarantine")
+    assert stored.count() == q.count() and "loan_id" in stored.columns
