@@ -55,3 +55,17 @@ def test_no_python_udf_and_pushed_filters_in_core_plans(spark, sf001):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     report = borrower_plans.default_rate_by_utilization(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema" in report
+
+
+def test_a_failed_write_leaves_the_previous_version_current(spark, scratch):
+    table = f"{scratch}/t"
+    first = stages.write_table(spark.range(3), table)
+
+    def broken(path):
+        spark.range(5).write.parquet(path)
+        raise RuntimeError("stopped after writing data, before commit")
+
+    with pytest.raises(RuntimeError):
+        stages.write_version(spark, table, broken)
+    assert stages.latest_version(spark, table) == first
+    assert stages.read_table(spark, table).count() == 3

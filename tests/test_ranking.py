@@ -99,3 +99,18 @@ def test_approx_cleaning_statistics_are_within_rank_error(spark, sf001):
         assert r.n_values == len(srt) and r.value in set(srt.tolist())
         assert np.searchsorted(srt, r.value, "left") / len(srt) <= q + 0.001
         assert np.searchsorted(srt, r.value, "right") / len(srt) >= q - 0.001
+
+
+def test_top_k_with_a_hot_tied_score_keeps_exactly_k_rows(spark):
+    from lendlens.operators.tiers import top_risk_decile
+    rng = np.random.default_rng(9)
+    n = 3000
+    scores = np.round(rng.random(n), 3)
+    scores[: n // 3] = 0.95  # a third of all rows share the score at the cut
+    pdf = pd.DataFrame({"source_flag": np.where(rng.random(n) < 0.5, "train", "test"),
+                        "id": np.arange(n), "default_proba": scores})
+    got = top_risk_decile(spark.createDataFrame(pdf)).toPandas()
+    ref = pdf.sort_values(["default_proba", "source_flag", "id"], ascending=[False, True, True]).head(
+        max(1, int(np.ceil(0.1 * n))))
+    assert list(got["rank"]) == list(range(1, len(ref) + 1))
+    assert list(zip(got["source_flag"], got["id"])) == list(zip(ref["source_flag"], ref["id"]))
