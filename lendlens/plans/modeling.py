@@ -31,6 +31,7 @@ def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labeled feature rows with their seeded stratified ``split`` side."""
     return models.stratified_split(labeled(feature_rows(spark, data_dir)))
 
 
@@ -43,6 +44,7 @@ def stratified_split(spark: SparkSession, data_dir: str, folder: str | None = No
 
 
 def impute_train_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model features of every borrower with NULLs filled by labeled-row medians."""
     rows = feature_rows(spark, data_dir)
     imputer = models.fit_median_imputer(labeled(rows))
     return imputer.transform(rows).select("source_flag", "id", *MODEL_FEATURES)
@@ -55,10 +57,12 @@ def _standardized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Imputed features centred and scaled by labeled-row mean and population deviation."""
     return _standardized(spark, data_dir).select("source_flag", "id", *MODEL_FEATURES)
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balanced logistic class weights and the boosting positive-class weight."""
     return models.class_weights(labeled(feature_rows(spark, data_dir)))
 
 
@@ -108,11 +112,13 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gain importances of the boosted model's fourteen features, ranked."""
     rows = models.feature_importance(boosted_model(spark, data_dir).model)
     return spark.createDataFrame(rows, "feature string, importance double, rank int").orderBy("rank")
 
 
 def feature_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank of each watched feature in the boosted model and whether it is in the top ten."""
     imp = models.feature_importance(boosted_model(spark, data_dir).model)
     return spark.createDataFrame(models.watchlist(imp), "feature string, rank int, in_top_10 boolean")
 

@@ -37,10 +37,12 @@ def tiered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scorecard score and risk tier of every borrower."""
     return tiered(spark, data_dir).select("source_flag", "id", "default_proba", "risk_tier")
 
 
 def tier_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact 70th and 90th score percentiles and the number of scored borrowers."""
     return tiers.tier_cutoffs(scored(spark, data_dir)).select("cut_name", "cut_value", "n_scored")
 
 
@@ -64,50 +66,62 @@ def approx_cleaning_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and percent of scored borrowers per tier."""
     return tiers.tier_distribution(tiered(spark, data_dir))
 
 
 def delinquency_by_tier_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard table: labeled count and default rate per tier and utilization band."""
     return tiers.delinquency_by_tier_utilization(tiered(spark, data_dir))
 
 
 def top_risk_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The highest-scored tenth of all borrowers, ranked, as an outreach list."""
     return tiers.top_risk_decile(scored(spark, data_dir))
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC-AUC of the scorecard on labeled borrowers (ties count one half)."""
     return metrics.roc_auc(labeled(scored(spark, data_dir)))
 
 
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Step-wise average precision of the scorecard on labeled borrowers."""
     return metrics.average_precision(labeled(scored(spark, data_dir)))
 
 
 def top_decile_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the scorecard in the top tenth of labeled borrowers."""
     return metrics.top_decile_metrics(labeled(scored(spark, data_dir)))
 
 
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall at every distinct score, plus the end point."""
     return metrics.precision_recall_curve(labeled(scored(spark, data_dir)))
 
 
 def evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metric record of the scorecard on labeled borrowers."""
     return metrics.evaluate_classifier(labeled(scored(spark, data_dir)), "fixed_scorecard")
 
 
 def construct_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deterministic months-to-default of labeled borrowers, censored at 24 months."""
     return survival.construct_duration(tiered(spark, data_dir))
 
 
 def survival_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard table: Kaplan-Meier survival per tier for months 0 to 24."""
     return survival.survival_by_tier(survival.construct_duration(tiered(spark, data_dir)))
 
 
 def survival_at_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival at 6, 12 and 24 months per tier."""
     return survival.survival_at_horizons(survival_by_tier(spark, data_dir))
 
 
 def survival_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kaplan-Meier survival of all labeled borrowers for months 0 to 24."""
     durations = survival.construct_duration(tiered(spark, data_dir))
     return survival.kaplan_meier(durations).orderBy("time_months")
 
@@ -122,6 +136,7 @@ def cox_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balance_proxy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median of six months of debt payments where the debt ratio is plausible."""
     return economics.balance_proxy(borrowers(spark, data_dir))
 
 
@@ -131,30 +146,36 @@ def _economics_inputs(spark: SparkSession, data_dir: str):
 
 
 def collections_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard table: flagged, contacted, recovered and written-off counts per tier."""
     t = tiered(spark, data_dir)
     return economics.collections_funnel(t, economics.policy_from_scenarios(scenarios(spark, data_dir)))
 
 
 def net_benefit_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collections cost, expected savings and net benefit per tier under the base policy."""
     t, balance, policy = _economics_inputs(spark, data_dir)
     return economics.net_benefit_by_tier(t, balance, policy)
 
 
 def cumulative_net_benefit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running net benefit with tiers worked High, Medium, then Low."""
     t, balance, policy = _economics_inputs(spark, data_dir)
     return economics.cumulative_net_benefit(economics.net_benefit_by_tier(t, balance, policy))
 
 
 def tier_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean score against observed default rate per tier."""
     return economics.tier_calibration(tiered(spark, data_dir))
 
 
 def policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected loss per tier without action and with early intervention."""
     t, balance, policy = _economics_inputs(spark, data_dir)
     return economics.policy_comparison(t, balance, policy)
 
 
 def recovery_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net benefit and recommendation per tier under every collection scenario."""
     return economics.recovery_sensitivity(tiered(spark, data_dir), balance(spark, data_dir),
                                           scenarios(spark, data_dir))
 

@@ -55,14 +55,17 @@ def installment_state_upsert(spark: SparkSession, data_dir: str, folder: str | N
 
 
 def delinquency_counts_from_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per borrower: 30-59, 60-89 and 90+ days-late installments over two years."""
     return servicing.delinquency_counts(state(spark, data_dir), loans(spark, data_dir))
 
 
 def observed_default_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per loan: months to the first 90-days-late default, or to the cut-off."""
     return servicing.default_durations(state(spark, data_dir), loans(spark, data_dir)).drop("merchant_id")
 
 
 def merchant_delinquency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed 90-days-late default rate of loans per merchant."""
     return servicing.merchant_delinquency(servicing.default_durations(state(spark, data_dir),
                                                                       loans(spark, data_dir)))
 
@@ -76,6 +79,7 @@ def survival_observed_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collections_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Borrowers with unpaid past-due installments, riskiest tier and largest arrears first."""
     return servicing.collections_queue(state(spark, data_dir), loans(spark, data_dir),
                                        tiered(spark, data_dir))
 

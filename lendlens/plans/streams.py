@@ -14,20 +14,24 @@ def arriving(data_dir: str, name: str) -> str:
 
 
 def borrower_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unlabeled borrowers scored and tiered as their extract files arrive."""
     return jobs.borrower_scoring_stream(spark, table_path(data_dir, "borrower_train"),
                                         table_path(data_dir, "borrower_test"),
                                         stream_path=arriving(data_dir, "borrower_test"))
 
 
 def labeled_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running default rate per utilization band over arriving labeled borrowers."""
     return jobs.labeled_rate_stream(spark, table_path(data_dir, "borrower_train"),
                                     table_path(data_dir, "borrower_test"),
                                     stream_path=arriving(data_dir, "borrower_train"))
 
 
 def repayment_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repayment feed appended to an events table without redelivered copies."""
     return jobs.repayment_ingest_stream(spark, arriving(data_dir, "repayments"))
 
 
 def payments_received_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily received-money totals of the repayment feed, late arrivals included."""
     return jobs.payments_received_daily_stream(spark, arriving(data_dir, "repayments"))

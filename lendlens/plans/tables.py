@@ -21,6 +21,7 @@ from ..sources.extracts import read_combined
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """The Parquet file of table ``name`` in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -54,6 +55,7 @@ def fitted(spark: SparkSession, kind: str, paths: tuple[str, ...], fit: Callable
 
 
 def extract_paths(data_dir: str) -> tuple[str, str]:
+    """The two borrower extract files of ``data_dir``."""
     return table_path(data_dir, "borrower_train"), table_path(data_dir, "borrower_test")
 
 
@@ -75,12 +77,15 @@ def borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loan book, read with its declared schema."""
     return spark.read.schema(LOANS_SCHEMA).parquet(table_path(data_dir, "loans"))
 
 
 def repayments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repayment event feed, read with its declared schema."""
     return spark.read.schema(REPAYMENTS_SCHEMA).parquet(table_path(data_dir, "repayments"))
 
 
 def scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collection-policy scenarios, read with their declared schema."""
     return spark.read.schema(SCENARIOS_SCHEMA).parquet(table_path(data_dir, "collection_scenarios"))
