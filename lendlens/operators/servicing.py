@@ -59,7 +59,7 @@ def distinct_events(repayments: DataFrame) -> DataFrame:
 
 def validation_failures(events: DataFrame, loans: DataFrame) -> DataFrame:
     """(event_id, reason) for events naming an unknown loan or carrying a bad status."""
-    known = loans.select("loan_id").distinct()
+    known = loans.select("loan_id")
     unknown = (events.select("event_id", "loan_id").join(known, "loan_id", "left_anti")
                .select("event_id", F.lit("unknown_loan").alias("reason")))
     bad = (events.where(F.col("status").isNull() | ~F.col("status").isin(*REPAYMENT_STATUSES))
@@ -68,8 +68,8 @@ def validation_failures(events: DataFrame, loans: DataFrame) -> DataFrame:
 
 
 def valid_events(events: DataFrame, loans: DataFrame) -> DataFrame:
-    """Distinct events with a known loan and one of the four statuses."""
-    known = loans.select("loan_id").distinct()
+    """Distinct events with a known loan and one of the four statuses (semi join: no dedup needed)."""
+    known = loans.select("loan_id")
     return (events.where(F.col("status").isin(*REPAYMENT_STATUSES))
             .join(known, "loan_id", "left_semi"))
 
