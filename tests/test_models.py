@@ -93,3 +93,15 @@ def test_boosted_model_scores_probabilities_and_ranks_features(spark, sf001):
     assert sorted(r["rank"] for r in imp) == list(range(1, 15))
     watch = modeling.feature_watchlist(spark, sf001).collect()
     assert all(r.in_top_10 == (r["rank"] <= 10) for r in watch)
+
+
+def test_training_job_metric_laws(spark, sf001, scratch):
+    from lendlens.plans import jobs
+    out = {r.model: r for r in jobs.training_job(spark, sf001, folder=scratch).collect()}
+    assert set(out) == {"logistic", "boosted"}
+    holdout = modeling.split_rows(spark, sf001).where(F.col("split") == "holdout").count()
+    for r in out.values():
+        assert r.top_decile_n == max(1, -(-holdout // 10))
+        assert 0.5 <= r.roc_auc <= 1.0 and 0.0 <= r.pr_auc <= 1.0
+    boosted_scores = modeling.train_boosted_trees(spark, sf001)
+    assert out["boosted"].pr_curve_points == boosted_scores.select("default_proba").distinct().count() + 1
