@@ -48,7 +48,6 @@ def spark():
     conf = session.sparkContext.getConf()
     if not conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lendlens-tests-"))
-        session.conf.set("spark.checkpoint.dir", session.sparkContext.getCheckpointDir())
     yield session
 
 
