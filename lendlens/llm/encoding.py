@@ -1,4 +1,4 @@
-"""Whole-text token ids from a tokenizer file, reusing the ids of repeated words."""
+"""Whole-text token ids from a byte-level byte-pair tokenizer file (``tokenizers`` JSON)."""
 
 from __future__ import annotations
 
@@ -6,59 +6,110 @@ import functools
 import json
 import os
 import re
+import unicodedata
+from array import array
 
-import numpy as np
+import regex
 
 END_ID = 0  # closes each document in token streams
 REMEMBERED = 400_000  # words per Python worker, about 100 MB
 
-SPACE = rb"[ \t\n\r\x0b\x0c]"
-WORDS = re.compile(rb"%s?[^ \t\n\r\x0b\x0c]+|%s+(?![^ \t\n\r\x0b\x0c])|%s" % (SPACE, SPACE, SPACE))
-WIDE_SPACES = re.compile(rb"[\xc2\xe1\xe2\xe3](?:(?<=\xc2)[\x85\xa0]|(?<=\xe1)\x9a\x80|(?<=\xe3)\x80\x80|"
-                         rb"(?<=\xe2)(?:\x80[\x80-\x8a\xa8\xa9\xaf]|\x81\x9f))")
+# The split of tokenizers that name none of their own.
+DEFAULT_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# A word with the one space before it, or the spaces between such words.
+SPACED_WORDS = re.compile(rb"[ \t-\r]?[^ \t-\r]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]")
+WIDE_SPACES = re.compile("[\x85\xa0  -     　]")
+
+
+def byte_symbols() -> dict[int, str]:
+    """The printable character that stands for each byte in byte-level vocabularies."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+def _steps(part: dict | None, name: str) -> list[dict]:
+    return [] if not part else part[name] if part["type"] == "Sequence" else [part]
+
+
+class WordIds(dict):
+    """Ids of the words met so far, as little-endian unsigned 32-bit integers; starts again when full."""
+
+    def __init__(self, encode):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        ids = self[word] = array("I", self.encode(word.decode())).tobytes()
+        return ids
 
 
 class TextEncoder:
-    """Encodes UTF-8 texts exactly as the ``tokenizers`` library does, without added special tokens.
+    """Gives the ids that the ``tokenizers`` library gives without added special tokens.
 
-    Both supported kinds of byte-pair tokenizers split a text at white space
-    before merging, so a word has the same ids wherever it stands.  Each
-    different word goes through the library once; a text is then the ids of
-    its words, one after the other.  Texts with white space outside ASCII or
-    with the text of a special token are encoded whole.
+    These tokenizers split a text at white space before they merge symbols,
+    so a word has the same ids wherever it stands.  Each different word is
+    merged once, by the library's model; a text is then the ids of its words.
+    Special tokens in a text get their own ids.
     """
 
     def __init__(self, path: str):
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
+        self.vocabulary: dict[str, int] = spec["model"]["vocab"]
+        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.specials = regex.compile("|".join(map(regex.escape, self.special)) or "(?!)")
+        steps = {s["type"] for s in _steps(spec["normalizer"], "normalizers")}
+        self.compose, self.lower = "NFC" in steps, "Lowercase" in steps
+        named = [s["pattern"]["Regex"] for s in _steps(spec["pre_tokenizer"], "pretokenizers") if s["type"] == "Split"]
+        # Python's \s has four control characters too many
+        self.pieces = regex.compile((named or [DEFAULT_SPLIT])[0].replace(r"\s", r"\p{White_Space}")
+                                    .replace(r"\S", r"\P{White_Space}"))
+        # tokenizers with a split of their own select words and drop white space; the others keep it before the word
+        self.split = bytes.split if named else SPACED_WORDS.findall
+        self.symbols = byte_symbols()
+        self.words = WordIds(self.piece_ids)
+        self.load_merges(path, spec)
+
+    def load_merges(self, path: str, spec: dict) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one worker per core
         from tokenizers import Tokenizer
 
-        with open(path, encoding="utf-8") as f:
-            spec = json.load(f)
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
-        self.special = [t["content"].encode() for t in spec["added_tokens"]]
-        # tokenizers that mark word ends drop white space; the others keep it in front of the word
-        self.split = bytes.split if spec["model"].get("end_of_word_suffix") else WORDS.findall
-        self.known: dict[bytes, bytes] = {}
-
-    def _ids(self, texts: list[bytes]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def _whole(self, text: bytes) -> bool:
-        return any(s in text for s in self.special) or not text.isascii() and bool(WIDE_SPACES.search(text))
-
-    def encode(self, texts: list[bytes | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
-        words = [None if t and self._whole(t) else self.split(t or b"") for t in texts]
-        wanted = set().union(*(w for w in words if w))
-        if len(self.known) + len(wanted) > REMEMBERED:
-            self.known = {}
-        new = list(wanted - self.known.keys())
-        self.known.update(zip(new, self._ids(new)))
-        known = self.known.__getitem__
-        return [self._ids([t])[0] if w is None else b"".join(map(known, w)) for t, w in zip(texts, words)]
+        self.model = Tokenizer.from_file(path).model
+
+    def merge(self, symbols: str) -> list[int]:
+        """Ids of one piece, given as byte symbols."""
+        return [t.id for t in self.model.tokenize(symbols)]
+
+    def piece_ids(self, text: str) -> list[int]:
+        """Ids of a text without special tokens."""
+        if self.compose and not text.isascii():
+            text = unicodedata.normalize("NFC", text)
+        if self.lower:  # letter by letter where it matters: a final sigma stays an ordinary one
+            text = text.lower() if "Σ" not in text else "".join(map(str.lower, text))
+        ids: list[int] = []
+        for piece in (text,) if text.isalpha() else self.pieces.findall(text):
+            if piece.isascii() and piece.isprintable():  # these bytes stand for themselves, but for the space
+                ids += self.merge(piece.replace(" ", self.symbols[32]))
+            else:
+                ids += self.merge(piece.encode().decode("latin-1").translate(self.symbols))
+        return ids
+
+    def encode(self, text: str | None) -> bytes:
+        """Ids of a text as little-endian unsigned 32-bit integers; null counts as empty."""
+        if not text:
+            return b""
+        if any(map(text.__contains__, self.special)):
+            ids, at = [], 0
+            for special in self.specials.finditer(text):
+                ids += [*self.piece_ids(text[at:special.start()]), self.special[special[0]]]
+                at = special.end()
+            return array("I", ids + self.piece_ids(text[at:])).tobytes()
+        if not text.isascii() and WIDE_SPACES.search(text):
+            return array("I", self.piece_ids(text)).tobytes()
+        return b"".join(map(self.words.__getitem__, self.split(text.encode())))
 
 
 @functools.lru_cache(maxsize=2)

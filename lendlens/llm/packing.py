@@ -37,7 +37,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, id_col: str = "
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part, rows = batch.slice(at, 256), []
-                for key, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist())):
+                for key, ids in zip(part.column(0).to_pylist(), map(encoder.encode, part.column(1).to_pylist())):
                     ids += END
                     for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                         cut = ids[start:start + 4 * capacity]
@@ -46,7 +46,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, id_col: str = "
 
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-    texts = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("binary"))
+    texts = docs.select(F.col(id_col).cast("long"), F.col(text_col))
     pieces = texts.mapInArrow(run, "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary")
     return pieces if with_ids else pieces.drop("ids")
 

@@ -3,18 +3,25 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import shared_root
+from .bpe import encode_and_decode
 from .common import read_documents
 from .exact_dedup import copy_groups
+from .licenses import license_report
 from .language import fit_language_model, language_of, training_fold
 from .packing import pack, token_pieces
+from .sharding import plan_reshard, row_bytes, write_shards
 from .simhash import near_duplicate_groups
+from .token_files import read_token_files, write_token_files
 
 SEQUENCE_TOKENS = 2048
 SHINGLE_WORDS, MAX_BITS = 4, 4
+OLD_SHARDS, NEW_SHARDS = 16, 24
 
 
 def tokenizer_path(name: str) -> str:
@@ -44,3 +51,36 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return near_duplicate_groups(read_documents(spark, data_dir), SHINGLE_WORDS, MAX_BITS)
+
+
+def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    coded = encode_and_decode(read_documents(spark, data_dir), tokenizer_path("word_bpe_49k.json"))
+    return coded.select(F.col("id").alias("doc_id"), (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def index_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as binary token shards and find each again through the shard's index."""
+    folder = f"{shared_root(spark)}/token-files-{secrets.token_hex(6)}"
+    manifest = write_token_files(read_documents(spark, data_dir), folder, tokenizer_path("byte_bpe_50k.json"))
+    return read_token_files(spark, manifest, folder).select(
+        F.col("key").alias("doc_id"), "start", F.col("length").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def reshard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move documents from 16 shards by source to 24 of near equal bytes, and read them from the written shards."""
+    docs = read_documents(spark, data_dir)
+    by_source = F.coalesce(F.crc32(F.col("source").cast("binary")) % OLD_SHARDS, F.lit(0))
+    folder = f"{shared_root(spark)}/shards-{secrets.token_hex(6)}"
+    write_shards(docs, by_source, plan_reshard(docs, by_source, NEW_SHARDS), folder)
+    text = F.coalesce("text", F.lit(""))
+    return spark.read.parquet(folder).select(
+        "doc_id", row_bytes(F.col("text")).alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return license_report(read_documents(spark, data_dir))
