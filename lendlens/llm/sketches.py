@@ -43,9 +43,7 @@ def _check(digest: Column) -> Column:
 def _in_cell(digest: Column, cell: Column, cells: int) -> Column:
     """True in three cells, one in each third of the table."""
     third = cells // 3
-    h = F.xxhash64(digest, F.lit(cells))
-    turn = F.shiftrightunsigned(h, (cell / third).cast("int") * 20).bitwiseAND((1 << 20) - 1)
-    return turn % third == cell % third
+    return F.pmod(F.xxhash64(digest, F.floor(cell / third), F.lit(cells)), F.lit(third)) == cell % third
 
 
 def _cell(n: Column, digest: Column, check: Column) -> Column:
