@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
-BREAKS = re.compile(r"</?(?:p|div|br|h[1-6]|li|ul|ol|tr|table|article|section|header|footer|nav|title|pre|blockquote|"
-                    r"main|aside|hr|dd|dt|dl|form)\b[^<>]*>", re.I)
+BLOCKS = re.compile(r"</?(?:p|div|br|h[1-6]|li|ul|ol|tr|table|article|section|header|footer|nav|title|pre|blockquote|"
+                    r"main|aside|hr|dd|dt|dl|form)\b", re.I)
 TAGS = re.compile(r"""<[a-z/!?](?:[^>"']++|"[^"]*+"|'[^']*+')*+>|<[a-z/!?][^<>]*+>""", re.I)
 BLANKS = re.compile(r"[^\S\n]+")
 LINES = re.compile(r" ?\n[ \n]*")
@@ -25,7 +25,7 @@ LINES = re.compile(r" ?\n[ \n]*")
 
 def visible_text(page: str | None) -> str:
     """Text of an HTML page, a line per block element; empty for a null page."""
-    text = TAGS.sub("", BREAKS.sub("\n", HIDDEN.sub(" ", page or "")))
+    text = TAGS.sub(lambda tag: "\n" if BLOCKS.match(tag[0]) else "", HIDDEN.sub(" ", page or ""))
     return LINES.sub("\n", BLANKS.sub(" ", html.unescape(text))).strip()
 
 

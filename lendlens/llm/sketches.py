@@ -101,12 +101,14 @@ def differing_digests(pairs: DataFrame) -> DataFrame:
     done, cells = None, FIRST_CELLS
     while True:
         peeled = peel(subtract(sketch(F.col("a"), cells), sketch(F.col("b"), cells)), F.size("a") + F.size("b"), cells)
-        tried = settled(open_.withColumn("peeled", peeled).select(
-            "key", "part", "a", "b", F.col("peeled.found").alias("found"),
-            F.forall("peeled.table", lambda c: (c["n"] == 0) & (c["digest"] == 0) & (c["check"] == 0)).alias("whole")))
-        good = tried.where("whole").select("key", "part", "found")
+        whole = F.forall("peeled.table", lambda c: (c["n"] == 0) & (c["digest"] == 0) & (c["check"] == 0))
+        tried = open_.withColumn("peeled", peeled).withColumn("whole", whole)
+        # a part keeps either its result or what the next try needs
+        tried = settled(tried.select("key", "part", F.when(F.col("whole"), F.col("peeled.found")).alias("found"), *[
+            F.when(~F.col("whole"), F.col(side)).alias(side) for side in ("a", "b")]))
+        good = tried.where("found is not null").select("key", "part", "found")
         done = good if done is None else done.union(good)
-        open_ = tried.where("not whole").select("key", "part", "a", "b")
+        open_ = tried.where("found is null").select("key", "part", "a", "b")
         if open_.isEmpty():
             return done
         cells *= 2

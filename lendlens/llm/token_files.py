@@ -154,12 +154,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, id_col: str
             shards.append(write_shard(folder, f"part-{part:06d}-{len(shards):04d}-{secrets.token_hex(4)}", keys, ids, width))
 
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                rows = batch.slice(at, 256)
-                new = [encoder.encode(t) + end for t in rows.column(1).to_pylist()]
-                keys += rows.column(0).to_pylist()
-                ids += new
-                held += sum(map(len, new)) // 4
+            for key, text in zip(batch.column(0), batch.column(1)):
+                keys.append(key.as_py())
+                ids.append(encoder.encode(text.as_py()) + end)
+                held += len(ids[-1]) // 4
                 if held >= shard_tokens:
                     close()
                     keys, ids, held = [], [], 0
