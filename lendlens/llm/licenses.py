@@ -14,6 +14,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .common import settled
+
 GRAM = 3
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 NEIGHBOURS = 12  # words that may be added or missing between two matching parts
@@ -78,8 +80,10 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     grams = grams.select("id", "p", "g.w0", "g.w1", "g.w2", F.xxhash64("g.w0", "g.w1", "g.w2").alias("hash"))
     templates = F.broadcast(template_grams(docs.sparkSession, phrases, notices))
     hits = grams.join(templates, "hash").where("w0 = t0 and w1 = t1 and w2 = t2")
-    diagonals = hits.groupBy("id", "template", "label", "phrase", "grams", (F.col("p") - F.col("at")).alias("diagonal")).agg(
-        F.count(F.lit(1)).alias("votes"), F.min("p").alias("first"), (F.max("p") + GRAM - 1).alias("last"))
+    # stored, since phrases and notices both read the few hits of a scan over all texts
+    diagonals = settled(hits.groupBy(
+        "id", "template", "label", "phrase", "grams", (F.col("p") - F.col("at")).alias("diagonal")).agg(
+        F.count(F.lit(1)).alias("votes"), F.min("p").alias("first"), (F.max("p") + GRAM - 1).alias("last")))
 
     whole = diagonals.where("phrase and votes = grams").select("id", "label", "phrase", "first", "last", F.lit(1.0).alias("covered"))
     row = Window.partitionBy("id", "template").orderBy("diagonal")
