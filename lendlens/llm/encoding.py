@@ -69,6 +69,7 @@ class TextEncoder:
                                     .replace(r"\S", r"\P{White_Space}"))
         # tokenizers with a split of their own select words and drop white space; the others keep it before the word
         self.split = bytes.split if named else SPACED_WORDS.findall
+        self.lead = "" if named else " "
         self.symbols = byte_symbols()
         self.words = WordIds(self.piece_ids)
         self.load_merges(path, spec)
@@ -90,7 +91,7 @@ class TextEncoder:
         if self.lower:  # letter by letter where it matters: a final sigma stays an ordinary one
             text = text.lower() if "Σ" not in text else "".join(map(str.lower, text))
         ids: list[int] = []
-        for piece in (text,) if text.isalpha() else self.pieces.findall(text):
+        for piece in (text,) if text.removeprefix(self.lead).isalpha() else self.pieces.findall(text):
             if piece.isascii() and piece.isprintable():  # these bytes stand for themselves, but for the space
                 ids += self.merge(piece.replace(" ", self.symbols[32]))
             else:
