@@ -96,8 +96,8 @@ def differing_digests(pairs: DataFrame) -> DataFrame:
     sides = pairs.select("key", F.greatest(F.lit(1), F.ceil((F.size("a") + F.size("b")) / PART)).alias("parts"),
                          F.explode(F.concat(marked("a"), marked("b"))).alias("x"))
     part = F.pmod(F.xxhash64("x.d", F.lit(2)), F.col("parts")).alias("part")
-    open_ = settled(sides.groupBy("key", part).agg(*[
-        F.collect_list(F.when(F.col("x.side") == s, F.col("x.d"))).alias(s) for s in ("a", "b")]))
+    open_ = sides.groupBy("key", part).agg(*[
+        F.collect_list(F.when(F.col("x.side") == s, F.col("x.d"))).alias(s) for s in ("a", "b")])
     done, cells = None, FIRST_CELLS
     while True:
         peeled = peel(subtract(sketch(F.col("a"), cells), sketch(F.col("b"), cells)), F.size("a") + F.size("b"), cells)
