@@ -152,15 +152,11 @@ def collections_funnel(tiered: DataFrame, policy: Policy = Policy()) -> DataFram
     contacted = n * F.lit(float(policy.contact_fraction))
     expected = contacted * F.col("mean_score")
     success = float(policy.success_rate)
-    contact_note = (f"Borrowers in the tier; {policy.contact_fraction:.0%} assumed contacted "
-                    "under the outreach policy.")
     notes = {
-        "flagged": contact_note,
-        "contacted": contact_note,
-        "recovered": (f"Projected, not observed: defaults prevented at a {success:.0%} "
-                      "payment-plan success rate."),
-        "written_off": (f"Projected, not observed: defaults remaining after intervention "
-                        f"({1 - success:.0%} of expected defaults)."),
+        "flagged": "All scored rows of this tier.",
+        "contacted": f"Tier size times the policy's contact fraction of {policy.contact_fraction:g}.",
+        "recovered": f"Contacted rows times mean score times the success rate of {success:g}.",
+        "written_off": "Contacted rows times mean score, less the recovered count.",
     }
     values = {"flagged": n, "contacted": contacted, "recovered": expected * F.lit(success),
               "written_off": expected * F.lit(1.0 - success)}

@@ -50,7 +50,8 @@ def _finish(agg: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     auc = F.when((P > 0) & (N > 0), F.col("_auc_num") / (P.cast("double") * N.cast("double")))
     ap = F.when(P > 0, F.col("_ap_num") / P.cast("double"))
     return agg.select(*group_cols, auc.alias("roc_auc"), ap.alias("average_precision"),
-                      F.col("positives").cast("long"), F.col("negatives").cast("long"),
+                      F.coalesce("positives", F.lit(0)).cast("long").alias("positives"),
+                      F.coalesce("negatives", F.lit(0)).cast("long").alias("negatives"),
                       (F.col("_points") + 1).cast("long").alias("pr_curve_points"))
 
 

@@ -166,12 +166,15 @@ def durations_by_tier(durations: DataFrame, tiers: DataFrame) -> DataFrame:
 
 def collections_queue(state: DataFrame, loans: DataFrame, tiers: DataFrame,
                       cutoff: datetime = SERVICING_CUTOFF) -> DataFrame:
-    """Borrowers with unpaid past-due installments, riskiest tier and largest arrears first."""
+    """Borrowers with unpaid past-due installments, riskiest tier and largest arrears first.
+
+    Arrears are added as decimals, so equal arrears tie exactly in any order of adding.
+    """
     t = instant(cutoff)
     overdue = with_days_late(state, cutoff).where(~F.col("settled") & (F.col("due_at") < t))
     per_loan = overdue.groupBy("loan_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.col("amount_due") - F.coalesce(F.col("amount_paid"), F.lit(0.0))).alias("amt"),
+        F.sum((F.col("amount_due") - F.coalesce(F.col("amount_paid"), F.lit(0.0))).cast("decimal(20,6)")).alias("amt"),
         F.max("days_late").alias("mx"))
     per_borrower = (per_loan.join(loans.select("loan_id", "source_flag", "borrower_id"), "loan_id")
                     .groupBy("source_flag", "borrower_id")
@@ -187,4 +190,5 @@ def collections_queue(state: DataFrame, loans: DataFrame, tiers: DataFrame,
              F.col("borrower_id").asc()]
     ranked = global_row_number(rows, order, "queue_rank")
     return ranked.select(F.col("queue_rank").cast("long"), "source_flag", "borrower_id", "risk_tier",
-                         "overdue_installments", "overdue_amount", "max_days_late").orderBy("queue_rank")
+                         "overdue_installments", F.col("overdue_amount").cast("double").alias("overdue_amount"),
+                         "max_days_late").orderBy("queue_rank")

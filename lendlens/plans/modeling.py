@@ -18,7 +18,7 @@ from ..operators.features import labeled, model_features
 from ..schemas import MODEL_FEATURES
 from ..session import workspace
 from ..sources import stages
-from .tables import borrowers
+from .tables import borrowers, extract_paths, input_signature
 
 # Identifies how the stored model was produced (split, imputation, features);
 # a change here makes stored fits from an older layout invisible.
@@ -86,7 +86,8 @@ class BoostedModel:
 def boosted_model(spark: SparkSession, data_dir: str,
                   params: models.BoostingParams = models.BoostingParams()) -> BoostedModel:
     """Train on the training side of the split, or load the stored fit for these inputs."""
-    table = workspace(spark, "boosted-model", data_dir, repr(params), MODEL_LAYOUT)
+    table = workspace(spark, "boosted-model", data_dir, repr(params), MODEL_LAYOUT,
+                      repr(input_signature(spark, *extract_paths(data_dir))))
     path = stages.latest_version(spark, table)
     if path is not None:
         model = GBTClassificationModel.load(f"{path}/model")

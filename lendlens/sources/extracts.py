@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType
 
 from ..functions.numeric import nan_to_null
 from ..schemas import DOUBLE_EXTRACT_COLUMNS, EXTRACT_COLUMNS, EXTRACT_SCHEMA, LABELED, UNLABELED
@@ -69,13 +70,24 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
     return conform_extract(spark.read.schema(EXTRACT_SCHEMA).parquet(path))
 
 
+def _number(cell: Column, name: str, kind: DataType) -> Column:
+    """The cell as a number of type ``kind``; raises an error for a text that is none."""
+    value = cell.try_cast("double")
+    if isinstance(kind, IntegralType):
+        exact = cell.try_cast(kind)  # keeps the digits of long ids
+        value = F.coalesce(exact, F.when(value == F.floor(value), value).try_cast(kind))
+    malformed = F.raise_error(F.concat(F.lit(f"malformed number in {name}: "), cell)).cast(kind)
+    return F.when(cell.isNotNull() & value.isNull(), malformed).otherwise(value.cast(kind))
+
+
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read one headered CSV extract as delivered.
 
     Every cell is read as text, the missing-value tokens become NULL, the
-    headers are normalised, and the values are cast to the declared types
-    with ``try_cast`` so a malformed number becomes NULL instead of failing
-    the job.
+    headers are normalised, and the values are cast to the declared types.
+    Whole numbers may be written with a decimal point (``45.0``), as exports
+    do for columns with gaps.  Any other malformed number fails the job with
+    its column and text rather than being lost.
     """
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
     raw = normalize_columns(raw)
@@ -88,7 +100,7 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     present = set(raw.columns)
     for field in EXTRACT_SCHEMA.fields:
         if field.name in present:
-            typed.append(F.expr(f"try_cast(`{field.name}` AS {field.dataType.simpleString()})").alias(field.name))
+            typed.append(_number(F.col(field.name), field.name, field.dataType).alias(field.name))
         else:
             typed.append(F.lit(None).cast(field.dataType).alias(field.name))
     return conform_extract(raw.select(*typed))

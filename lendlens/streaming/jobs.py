@@ -33,23 +33,19 @@ from ..sources import stages
 from ..sources.extracts import conform_extract, read_combined
 
 PAID_STATUSES = ("paid", "partial")
-DEFAULT_TIMEOUT_S = 1800
+FILES_PER_BATCH = 1000  # a backlog is worked off, and committed, in batches of this many files
 
 
-def run_until_caught_up(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
-    """Wait for an ``availableNow`` query to finish; surface its failure if any."""
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"stream {query.name or query.id} did not catch up in {timeout_s}s")
+def run_until_caught_up(query: StreamingQuery) -> None:
+    """Wait for an ``availableNow`` query to finish, however long its backlog; surface its failure if any."""
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def _extract_stream(spark: SparkSession, path: str, source_flag: str, max_files: int | None = None) -> DataFrame:
+def _extract_stream(spark: SparkSession, path: str, source_flag: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     reader = spark.readStream.schema(EXTRACT_SCHEMA)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = reader.option("maxFilesPerTrigger", max_files)
     return conform_extract(reader.parquet(path)).withColumn("source_flag", F.lit(source_flag))
 
 
@@ -92,7 +88,7 @@ def frozen_scoring_model(spark: SparkSession, labeled_path: str, unlabeled_path:
 
 def borrower_scoring_stream(spark: SparkSession, labeled_path: str, unlabeled_path: str,
                             stream_path: str | None = None, folder: str | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Score unlabeled extract rows as they arrive with frozen batch statistics.
 
     ``labeled_path`` and ``unlabeled_path`` are the batch extracts the
@@ -127,7 +123,7 @@ def frozen_utilization_cap(spark: SparkSession, labeled_path: str, unlabeled_pat
 
 def labeled_rate_stream(spark: SparkSession, labeled_path: str, unlabeled_path: str,
                         stream_path: str | None = None, folder: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Running default rate per utilization band over arriving labeled rows.
 
     Rows arrive under ``stream_path`` (a folder or glob, default the
@@ -158,16 +154,15 @@ def labeled_rate_stream(spark: SparkSession, labeled_path: str, unlabeled_path:
                      "revolving_utilization_bucket"))
 
 
-def _repayment_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+def _repayment_stream(spark: SparkSession, path: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     reader = spark.readStream.schema(REPAYMENTS_SCHEMA)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = reader.option("maxFilesPerTrigger", max_files)
     events = reader.parquet(path).dropDuplicates(["event_id"])
     return events.withColumn("status", normalize_status(F.col("status"))).select(*REPAYMENT_COLUMNS)
 
 
 def repayment_ingest_stream(spark: SparkSession, repayments_path: str, folder: str | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Append distinct, status-normalised events to an events table.
 
     Deduplication state holds every event id seen, so a redelivered copy is
@@ -185,7 +180,7 @@ def repayment_ingest_stream(spark: SparkSession, repayments_path: str, folder: s
 
 
 def payments_received_daily_stream(spark: SparkSession, repayments_path: str, folder: str | None = None,
-                                   max_files_per_trigger: int | None = None) -> DataFrame:
+                                   max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Daily received-money totals (UTC date of arrival) over distinct events.
 
     Late arrivals update their day: the per-day totals are streaming state

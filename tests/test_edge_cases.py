@@ -155,3 +155,24 @@ def test_zero_age_rows_join_the_band_of_the_age_median(spark):
     assert model.values["income_band_medians"]["under_30"] == 10.0
     out = {r.id: r.income_clean for r in cleaning.impute_group_median(raw_rows(spark, rows)).collect()}
     assert out[5] == 30.0
+
+
+def test_csv_numbers_with_decimal_points_are_kept_and_bad_ones_reported(spark, tmp_path):
+    from lendlens.sources.extracts import read_raw_csv
+
+    # made-up extract rows
+    good = tmp_path / "good.csv"
+    good.write_text(",age,MonthlyIncome\n1,45.0,5000\n2,NA,\n9007199254740993,30,1e3\n")
+    rows = {r.id: (r.age, r.monthly_income) for r in read_raw_csv(spark, str(good)).collect()}
+    assert rows == {1: (45, 5000.0), 2: (None, None), 9007199254740993: (30, 1000.0)}
+    bad = tmp_path / "bad.csv"
+    bad.write_text(",age,MonthlyIncome\n1,forty,5000\n")
+    with pytest.raises(Exception, match="malformed number in age: forty"):
+        read_raw_csv(spark, str(bad)).collect()
+
+
+def test_roc_auc_without_scored_rows_counts_zero(spark):
+    from lendlens.operators.metrics import roc_auc
+
+    rows = spark.createDataFrame([], "default_proba double, serious_dlq_2yrs int")
+    assert tuple(roc_auc(rows).first()) == (None, 0, 0)

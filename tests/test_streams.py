@@ -69,5 +69,5 @@ def test_repayment_streams_drop_late_copies(spark, sf001, scratch):
     daily = jobs.payments_received_daily_stream(spark, f"{incoming}/*", folder=f"{scratch}/daily",
                                                 max_files_per_trigger=1)
     assert daily.agg(F.sum("events")).first()[0] == distinct
-    batch = servicing.repayment_validation(spark, sf001)
-    assert batch.count() >= 0
+    quarantined = servicing.repayment_validation(spark, sf001)
+    assert quarantined.count() == quarantined.join(events, "event_id", "left_semi").count() > 0
