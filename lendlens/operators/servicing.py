@@ -50,11 +50,14 @@ def normalize_status(status: Column) -> Column:
     return F.lower(F.trim(status))
 
 
+def normalized_events(repayments: DataFrame) -> DataFrame:
+    """All events, redelivered copies included, with the status normalised."""
+    return repayments.withColumn("status", normalize_status(F.col("status"))).select(*REPAYMENT_COLUMNS)
+
+
 def distinct_events(repayments: DataFrame) -> DataFrame:
     """One row per event id (copies share every value) with the status normalised."""
-    return (repayments.dropDuplicates(["event_id"])
-            .withColumn("status", normalize_status(F.col("status")))
-            .select(*REPAYMENT_COLUMNS))
+    return normalized_events(repayments.dropDuplicates(["event_id"]))
 
 
 def validation_failures(events: DataFrame, loans: DataFrame) -> DataFrame:
@@ -68,7 +71,7 @@ def validation_failures(events: DataFrame, loans: DataFrame) -> DataFrame:
 
 
 def valid_events(events: DataFrame, loans: DataFrame) -> DataFrame:
-    """Distinct events with a known loan and one of the four statuses (semi join: no dedup needed)."""
+    """Events with a known loan and one of the four statuses (semi join: no dedup needed)."""
     known = loans.select("loan_id")
     return (events.where(F.col("status").isin(*REPAYMENT_STATUSES))
             .join(known, "loan_id", "left_semi"))

@@ -23,7 +23,8 @@ OBSERVED_HORIZON_MONTHS = 30
 
 def state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current installment state from all valid events; taking the latest event makes redelivered copies harmless."""
-    return servicing.installment_state(servicing.valid_events(repayments(spark, data_dir), loans(spark, data_dir)))
+    events = servicing.normalized_events(repayments(spark, data_dir))
+    return servicing.installment_state(servicing.valid_events(events, loans(spark, data_dir)))
 
 
 def repayment_validation(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -46,7 +47,7 @@ def installment_state_upsert(spark: SparkSession, data_dir: str, folder: str | N
     the same events again leaves the state unchanged.
     """
     table = f"{folder or workspace(spark, 'installment-state', data_dir)}/state"
-    ev = repayments(spark, data_dir)
+    ev = servicing.normalized_events(repayments(spark, data_dir))
     current = stages.read_table(spark, table)
     merged = servicing.merge_installment_state(current, servicing.valid_events(ev, loans(spark, data_dir)))
     path = stages.write_table(merged, table)
