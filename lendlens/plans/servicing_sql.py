@@ -95,7 +95,7 @@ FROM ogrid g LEFT JOIN ofac f ON f.risk_tier = g.risk_tier AND f.d = g.m
 COLLECTIONS_QUEUE_SQL = SERVICING_CTE + f""",
 overdue AS (
   SELECT l.source_flag, l.borrower_id, count(*) AS overdue_installments,
-         sum(dl.amount_due - coalesce(dl.amount_paid, 0)) AS overdue_amount,
+         sum((dl.amount_due - coalesce(dl.amount_paid, 0))::DECIMAL(20, 6))::DOUBLE AS overdue_amount,
          max(dl.days_late) AS max_days_late
   FROM dl JOIN loans l ON l.loan_id = dl.loan_id
   WHERE NOT dl.settled AND epoch_us(dl.due_at) < {CUTOFF_US}
