@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from ..functions.bands import business_order
 from ..functions.numeric import clip
-from ..schemas import BORROWERS_SCHEMA, CLASS_NAMES, CORRELATION_COLUMNS, UTILIZATION_BANDS
-from .features import class_name, clip_and_label, labeled
-from .ranking import join_on_keys, quantiles
+from ..schemas import (BORROWERS_SCHEMA, CLASS_NAMES, CORRELATION_COLUMNS, LABELED, MODEL_FEATURES, UNLABELED,
+                       UTILIZATION_BANDS)
+from .features import class_name, clip_and_label, feature_columns, labeled
+from .ranking import join_on_keys, quantiles, running_totals
 
 DENSITY_POINTS = 200
 
@@ -237,3 +238,23 @@ def target_correlation(rows: DataFrame, label: str = "serious_dlq_2yrs",
     domain = rows.sparkSession.createDataFrame([(c,) for c in others], "feature string")
     out = join_on_keys(F.broadcast(domain), stats, ["feature"])
     return out.select("feature", F.bround(_pearson(), 3).alias("r")).orderBy(F.abs("r").desc_nulls_last(), "feature")
+
+
+def extract_drift(borrowers: DataFrame) -> DataFrame:
+    """Greatest gap between the two extracts' cumulative distributions, per model feature.
+
+    This is the two-sample Kolmogorov-Smirnov statistic, exact: values are
+    counted per extract, then summed in value order.  NULL if an extract has
+    no value of the feature.
+    """
+    values = F.array(*[F.struct(F.lit(f).alias("feature"), c.alias("value")) for f, c in feature_columns().items()])
+    long = borrowers.select("source_flag", F.inline(values)).where(F.col("value").isNotNull())
+    counts = long.groupBy("feature", "value").agg(*[
+        F.count_if(F.col("source_flag") == s).alias(s) for s in (LABELED, UNLABELED)])
+    totals = running_totals(counts, "value", [LABELED, UNLABELED], ["feature"])
+    below = [F.try_divide(f"{s}_cum", f"{s}_total") for s in (LABELED, UNLABELED)]
+    found = totals.groupBy("feature").agg(
+        *[F.max(f"{s}_total").alias(f"{s}_values") for s in (LABELED, UNLABELED)],
+        F.max(F.abs(below[0] - below[1])).alias("max_gap"))
+    domain = borrowers.sparkSession.createDataFrame([(f,) for f in MODEL_FEATURES], "feature string")
+    return domain.join(found, "feature", "left").fillna(0, ["train_values", "test_values"])

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
 
-DEFAULT_BUCKETS = 64
+LEAST_BUCKETS = 64
 SKETCH_ACCURACY = 10000
 EDGE_ACCURACY = 2000
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
@@ -51,20 +51,24 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
 
 def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str],
                    group_cols: Sequence[str] = (), descending: bool = False,
-                   buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                   buckets: int | None = None) -> DataFrame:
     """Add ``<c>_cum`` (inclusive running sum in order) and ``<c>_total`` per group.
 
     ``df`` must hold one row per (group, ``order_col``) value and
-    ``order_col`` must be numeric and not NULL.
+    ``order_col`` must be numeric and not NULL.  By default there are as many
+    buckets as shuffle partitions, and at least ``LEAST_BUCKETS``.
     """
     g = list(group_cols)
+    buckets = buckets or max(LEAST_BUCKETS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     order = F.col(order_col)
     key = (-order if descending else order).cast("double")
     base = df.withColumn("_key", key)
     fracs = [i / buckets for i in range(1, buckets)]
     edges = base.groupBy(*g).agg(F.percentile_approx("_key", fracs, EDGE_ACCURACY).alias("_edges"))
     if g:
-        base = join_on_keys(base, edges, g)
+        # stored, since two evaluations of the sketch may give different edges and the rows are bucketed twice
+        ensure_checkpoint_dir(df.sparkSession)
+        base = join_on_keys(base, edges.checkpoint(), g)
     else:
         base = base.withColumn("_edges", edges.select("_edges").scalar())
     base = (base.withColumn("_bucket", F.size(F.filter("_edges", lambda e: e < F.col("_key"))))

@@ -153,6 +153,16 @@ def top_per_tier(tiered: DataFrame, n: int = 3, score_col: str = "default_proba"
         F.col(score_col).alias("default_proba")).orderBy(tier_order(), "rank")
 
 
+def positions_by_risk(tiered: DataFrame, score_col: str = "default_proba") -> DataFrame:
+    """Position of every borrower within its source: highest score first, NULL scores last, then by id."""
+    order = [F.col("source_flag").asc(), F.col(score_col).desc_nulls_last(), F.col("id").asc()]
+    ranked = global_row_number(tiered.select("source_flag", "id", score_col, "risk_tier"), order, "place")
+    before = ranked.groupBy("source_flag").agg((F.min("place") - 1).alias("before"))
+    return ranked.join(F.broadcast(before), "source_flag").select(
+        "source_flag", (F.col("place") - F.col("before")).alias("position"), "id",
+        F.col(score_col).alias("default_proba"), "risk_tier")
+
+
 def tier_migration(tiered: DataFrame, observed_counts: DataFrame, cutoffs: TierCutoffs) -> DataFrame:
     """Borrowers per (tier from the extract, tier with delinquencies recounted from repayments).
 

@@ -173,3 +173,8 @@ def run_sql(spark: SparkSession, data_dir: str, statement: str | None = None) ->
                         "FROM borrowers WHERE source_flag = 'train'")
     return spark.sql(sql)
 
+
+
+def extract_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model feature's distribution in the unlabeled extract is from the labeled one."""
+    return profiling.extract_drift(borrowers(spark, data_dir))

@@ -399,3 +399,20 @@ MODEL_FEATURES_SELECT = """
 FEATURE_MATRIX_SQL = BORROWERS_CTE + f"""
 SELECT source_flag, id, {MODEL_FEATURES_SELECT}, serious_dlq_2yrs FROM labeled
 """
+
+EXTRACT_DRIFT_SQL = BORROWERS_CTE + f""",
+features AS (SELECT source_flag, {MODEL_FEATURES_SELECT} FROM borrowers),
+long AS (UNPIVOT (SELECT source_flag, CAST(COLUMNS(* EXCLUDE source_flag) AS DOUBLE) FROM features)
+         ON COLUMNS(* EXCLUDE source_flag) INTO NAME feature VALUE v),
+counted AS (
+  SELECT feature, v, count(*) FILTER (WHERE source_flag = 'train') AS a, count(*) FILTER (WHERE source_flag = 'test') AS b
+  FROM long GROUP BY 1, 2
+),
+summed AS (
+  SELECT feature, sum(a) OVER w AS ca, sum(b) OVER w AS cb,
+         sum(a) OVER (PARTITION BY feature) AS na, sum(b) OVER (PARTITION BY feature) AS nb
+  FROM counted WINDOW w AS (PARTITION BY feature ORDER BY v)
+)
+SELECT feature, max(na) AS train_values, max(nb) AS test_values, max(abs(ca / na - cb / nb)) AS max_gap
+FROM summed GROUP BY feature
+"""

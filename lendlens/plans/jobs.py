@@ -2,6 +2,9 @@
 
 * ``etl_job``: raw extracts to the typed, key-checked ``borrowers`` table
   (partitioned by source), its load audit and the five default-rate reports.
+* ``etl_csv_job``: the same from the two extracts as delivered CSV files.
+* ``servicing_load_job``: borrowers, loans and payment history in three keyed
+  tables that refer to each other, with orphans set aside.
 * ``training_job``: borrowers to holdout metrics of a logistic and a boosted
   model, feature importances, the watchlist and ``scored_borrowers``.
 * ``export_job``: scored borrowers to the three dashboard tables as ordered,
@@ -17,13 +20,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cleaning, economics, features, metrics, models, reports, survival, tiers
-from ..schemas import BORROWERS_COLUMNS, BORROWERS_SCHEMA
-from ..session import workspace
+from ..operators import cleaning, economics, features, metrics, models, reports, servicing, survival, tiers
+from ..schemas import BORROWERS_COLUMNS, BORROWERS_SCHEMA, REPAYMENT_COLUMNS, REPAYMENT_STATUSES
+from ..session import ensure_checkpoint_dir, workspace
 from ..sources import stages
+from ..sources.extracts import combine_sources, read_raw_csv
 from .modeling import boosted_model, split_rows
 from .scoring import tiered as scorecard_tiers
-from .tables import borrowers, raw_population, scenarios
+from .tables import borrowers, loans, raw_population, repayments, scenarios
 
 
 class KeyViolationError(ValueError):
@@ -59,9 +63,19 @@ def read_borrowers_version(spark: SparkSession, path: str) -> DataFrame:
 
 def etl_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Raw extracts to the borrowers table, its audit and the five reports; returns the table."""
-    folder = folder or workspace(spark, "etl", data_dir)
-    raw = raw_population(spark, data_dir)
-    path = load_borrowers_table(raw, f"{folder}/borrowers", borrowers(spark, data_dir))
+    return _load_and_report(spark, raw_population(spark, data_dir), folder or workspace(spark, "etl", data_dir),
+                            borrowers(spark, data_dir))
+
+
+def etl_csv_job(spark: SparkSession, labeled_csv: str, unlabeled_csv: str, folder: str) -> DataFrame:
+    """The ETL job from delivered CSV extracts, each parsed once and stored typed below ``folder``."""
+    parsed = combine_sources(read_raw_csv(spark, labeled_csv), read_raw_csv(spark, unlabeled_csv))
+    raw = spark.read.parquet(stages.write_table(parsed, f"{folder}/parsed"))
+    return _load_and_report(spark, raw, folder)
+
+
+def _load_and_report(spark: SparkSession, raw: DataFrame, folder: str, borrowers_df: DataFrame | None = None) -> DataFrame:
+    path = load_borrowers_table(raw, f"{folder}/borrowers", borrowers_df)
     b = read_borrowers_version(spark, path)
     outputs = {
         "load_audit": reports.load_audit(raw),
@@ -76,6 +90,42 @@ def etl_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> Da
     return b
 
 
+def servicing_load_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Load borrowers, loans and payment history so that each loan has its borrower and each event its loan.
+
+    Other loans and events go to quarantine tables with their reasons.
+    Returns per table the rows read, dropped as copies, loaded and quarantined.
+    """
+    folder = folder or workspace(spark, "servicing-load", data_dir)
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        return spark.read.parquet(stages.write_table(df, f"{folder}/{name}"))
+
+    people = read_borrowers_version(spark, load_borrowers_table(
+        raw_population(spark, data_dir), f"{folder}/borrowers", borrowers(spark, data_dir)))
+    owner, book = ["source_flag", "borrower_id"], loans(spark, data_dir)
+    owners = people.select("source_flag", F.col("id").alias("borrower_id"))
+    kept = store(book.join(owners, owner, "left_semi"), "loans")
+    orphans = store(book.join(owners, owner, "left_anti").withColumn("reasons", F.lit("unknown_borrower")), "quarantined_loans")
+
+    feed = repayments(spark, data_dir)
+    loaded = kept.select("loan_id", F.lit(True).alias("loaded")).union(orphans.select("loan_id", F.lit(False)))
+    bad_status = ~F.coalesce(F.col("status").isin(*REPAYMENT_STATUSES), F.lit(False))
+    reasons = F.concat_ws(", ", F.when(F.col("loaded").isNull(), "unknown_loan"), F.when(~F.col("loaded"), "quarantined_loan"),
+                          F.when(bad_status, "bad_status"))
+    ensure_checkpoint_dir(spark)
+    events = servicing.distinct_events(feed).join(loaded, "loan_id", "left").select(
+        *REPAYMENT_COLUMNS, reasons.alias("reasons")).checkpoint()
+    history = store(events.where("reasons = ''").drop("reasons"), "payment_history").count()
+    refused = store(events.where("reasons <> ''"), "quarantined_events").count()
+
+    n_people, n_kept, n_orphans, n_feed = people.count(), kept.count(), orphans.count(), feed.count()
+    return spark.createDataFrame(
+        [("borrowers", n_people, 0, n_people, 0), ("loans", n_kept + n_orphans, 0, n_kept, n_orphans),
+         ("payment_history", n_feed, n_feed - history - refused, history, refused)],
+        "table_name string, rows_read long, copies_dropped long, rows_loaded long, rows_quarantined long")
+
+
 def materialize_clean_stage(spark: SparkSession, data_dir: str, refresh: bool = False,
                             folder: str | None = None) -> DataFrame:
     """The cleaned borrowers stage: built once, reused unless ``refresh``."""

@@ -183,3 +183,8 @@ def recovery_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_borrowers_per_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three highest-scored borrowers in each risk tier, as a review list."""
     return tiers.top_per_tier(tiered(spark, data_dir), 3)
+
+
+def head_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every borrower's position by risk within its source, for previews of any length."""
+    return tiers.positions_by_risk(tiered(spark, data_dir))

@@ -245,3 +245,9 @@ SELECT risk_tier, CAST(rank AS INTEGER) AS rank, source_flag, id, default_proba
   FROM scored WHERE risk_tier IS NOT NULL)
 WHERE rank <= 3
 """
+
+HEAD_PER_GROUP_SQL = SCORED_CTE + """
+SELECT source_flag, row_number() OVER (PARTITION BY source_flag ORDER BY default_proba DESC NULLS LAST, id) AS position,
+       id, default_proba, risk_tier
+FROM scored
+"""

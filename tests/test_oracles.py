@@ -11,6 +11,8 @@ from helpers import assert_same_rows, duck
 PAIRS = [("lendlens.plans.borrowers", "lendlens.plans.borrowers_sql"),
          ("lendlens.plans.scoring", "lendlens.plans.scoring_sql"),
          ("lendlens.plans.servicing", "lendlens.plans.servicing_sql"),
+         ("lendlens.plans.book", "lendlens.plans.book_sql"),
+         ("lendlens.plans.jobs", "lendlens.plans.book_sql"),
          ("lendlens.plans.streams", "lendlens.plans.streams_sql"),
          ("lendlens.plans.modeling", "lendlens.plans.modeling_sql")]
 
@@ -43,7 +45,8 @@ def test_query_matches_statement(spark, sf001, query, statement):
 
 @pytest.mark.parametrize("query, statement", [c for c in CASES if c.id in {
     "engineer_features", "default_rate_by_utilization", "assign_risk_tiers", "roc_auc", "survival_by_tier",
-    "collections_queue", "installment_state_upsert", "cleaning_audit", "top_risk_decile"}])
+    "collections_queue", "installment_state_upsert", "loan_roll_rates", "vintage_default_curves",
+    "observed_recovery_by_tier", "servicing_load_job", "head_per_group", "extract_drift", "cleaning_audit", "top_risk_decile"}])
 def test_query_matches_statement_on_odd_rows(spark, data_root, query, statement):
     odd = f"{data_root}/odd"
     actual = query(spark, odd).collect()
