@@ -1,9 +1,9 @@
 """Profiling: distributions, summaries, correlations and densities.
 
 Every statistic is an aggregation with partial (map-side) combining.  Wide
-statistics such as the correlation matrix or a density grid are computed
-as many aggregate columns of one pass, then turned into rows, instead of
-multiplying the data.
+statistics such as the correlation matrix or a density grid turn each row into
+one entry per column, pair or grid point, which the partial aggregation reduces
+again before anything is shuffled.
 """
 
 from __future__ import annotations

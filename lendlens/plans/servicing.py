@@ -1,8 +1,8 @@
 """Servicing queries over the repayment feed and the loan book.
 
-Installment state is recomputed here from the whole feed; the streaming
-and merge jobs in ``lendlens.streaming`` keep the same tables current
-incrementally and give the same rows.
+Reports recompute installment state from the whole feed.
+``installment_state_upsert`` keeps a stored state table current and gives the
+same rows.
 """
 
 from __future__ import annotations
