@@ -6,6 +6,8 @@ positive and negative counts.  Running totals in descending score order
 positives at every threshold, from which ROC-AUC (ties count one half),
 step-wise average precision and the precision-recall curve follow as
 plain aggregations.  No rows are collected and no window spans the data.
+The same totals tell how many defaults lie above the score at which the top
+tenth ends; only rows tied at that score are looked at again, by id.
 """
 
 from __future__ import annotations
@@ -15,8 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .ranking import running_totals
-from .tiers import top_k_rows
+from .ranking import quantiles, running_totals
 
 
 def score_counts(rows: DataFrame, score_col: str = "default_proba", label_col: str = "serious_dlq_2yrs",
@@ -85,32 +86,57 @@ def precision_recall_curve(rows: DataFrame, score_col: str = "default_proba",
     return pts.unionByName(end).orderBy(*group_cols, F.col("threshold").desc_nulls_last())
 
 
+def _top_share(fraction: float):
+    """Of the rows of ``threshold_table``: the top rows' number ``k`` and the score at which they end."""
+    k = F.greatest(F.lit(1), F.ceil(F.lit(fraction) * (F.col("P") + F.col("N"))))
+    before = F.col("tp") + F.col("fp") - F.col("pos") - F.col("neg")
+    ends = (before < k) & (k <= F.col("tp") + F.col("fp"))
+    return F.max(F.when(ends, F.struct("score", k.alias("k"), (k - before).alias("room"), "pos", "neg",
+                                       (F.col("tp") - F.col("pos")).alias("hits_above")))).alias("_top")
+
+
+def _hits_in_tie(tied: DataFrame, label_col: str, top) -> int:
+    """Positives among the first ``room`` rows by id of those tied at the last score."""
+    room, n = top["room"], top["pos"] + top["neg"]
+    if room == n or not top["pos"] or not top["neg"]:
+        return min(room, top["pos"])
+    last = int(quantiles(tied, "id", [(room - 0.5) / (n - 1)]).first()["lower"])
+    hit = F.col(label_col) == 1
+    found = tied.agg(F.count_if(hit & (F.col("id") < last)).alias("hits"), F.count_if(F.col("id") < last).alias("before"),
+                     F.count_if(~hit & (F.col("id") == last)).alias("misses_at")).first()
+    # of rows that share an id, those without a default come first
+    return found["hits"] + max(0, room - found["before"] - found["misses_at"])
+
+
+def _record(rows: DataFrame, score_col: str, label_col: str, fraction: float) -> dict:
+    """All metrics of one scored model; the top rows go by score descending, then ``id`` ascending."""
+    t = threshold_table(score_counts(rows, score_col, label_col))
+    found = _finish(t.agg(*_metric_aggs(), _top_share(fraction)), ["_top"]).first().asDict()
+    top = found["_top"]
+    k, hits = 1, 0
+    if top is not None:
+        first_id = F.coalesce("id", F.lit(-2**53))  # rows without an id come first
+        tied = rows.where((F.col(score_col) == top["score"]) & F.col(label_col).isNotNull()).withColumn("id", first_id)
+        k, hits = top["k"], top["hits_above"] + _hits_in_tie(tied, label_col, top)
+    return found | {"top_decile_n": k, "hits": hits, "precision_at_top_decile": hits / k,
+                    "recall_at_top_decile": hits / max(found["positives"], 1)}
+
+
+def _one_row(rows: DataFrame, record: dict, schema: str) -> DataFrame:
+    return rows.sparkSession.createDataFrame([tuple(record[c.split()[0]] for c in schema.split(", "))], schema)
+
+
 def top_decile_metrics(rows: DataFrame, score_col: str = "default_proba", label_col: str = "serious_dlq_2yrs",
                        fraction: float = 0.1) -> DataFrame:
-    """Hits, precision and recall among the top ``max(1, ceil(fraction * n))`` rows.
-
-    Ranking is by score descending, then ``id`` ascending.
-    """
-    valid = rows.where(F.col(score_col).isNotNull() & F.col(label_col).isNotNull()).select(
-        "id", score_col, label_col)
-    totals = valid.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(label_col) == 1).alias("P"))
-    tot = totals.select(F.struct("n", "P").alias("t")).scalar()
-    top = top_k_rows(valid, [F.col(score_col).desc(), F.col("id").asc()], score_col, fraction)
-    hits = top.agg(F.count(F.lit(1)).alias("k"), F.count_if(F.col(label_col) == 1).alias("hits"))
-    k = F.greatest(F.lit(1), F.ceil(F.lit(fraction) * F.col("_t.n")))
-    return hits.withColumn("_t", tot).select(
-        k.cast("long").alias("top_decile_n"), F.col("hits").cast("long"),
-        (F.col("hits") / k).cast("double").alias("precision_at_top_decile"),
-        (F.col("hits") / F.greatest(F.col("_t.P"), F.lit(1))).cast("double").alias("recall_at_top_decile"))
+    """Hits, precision and recall among the top ``max(1, ceil(fraction * n))`` rows."""
+    return _one_row(rows, _record(rows, score_col, label_col, fraction),
+                    "top_decile_n long, hits long, precision_at_top_decile double, recall_at_top_decile double")
 
 
 def evaluate_classifier(rows: DataFrame, model: str, score_col: str = "default_proba",
-                        label_col: str = "serious_dlq_2yrs") -> DataFrame:
+                        label_col: str = "serious_dlq_2yrs", fraction: float = 0.1) -> DataFrame:
     """The metric record of one scored model on labeled rows."""
-    m = ranking_metrics(rows, score_col, label_col)
-    top = top_decile_metrics(rows, score_col, label_col)
-    mt = m.select(F.struct(*m.columns).alias("m")).scalar()
-    return top.withColumn("_m", mt).select(
-        F.lit(model).alias("model"), F.col("_m.roc_auc").alias("roc_auc"),
-        F.col("_m.average_precision").alias("pr_auc"), "precision_at_top_decile", "recall_at_top_decile",
-        "top_decile_n", F.col("_m.pr_curve_points").alias("pr_curve_points"))
+    record = _record(rows, score_col, label_col, fraction)
+    return _one_row(rows, record | {"model": model, "pr_auc": record["average_precision"]},
+                    "model string, roc_auc double, pr_auc double, precision_at_top_decile double, "
+                    "recall_at_top_decile double, top_decile_n long, pr_curve_points long")

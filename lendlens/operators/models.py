@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..schemas import MODEL_FEATURES, WATCHED_FEATURES
 from .features import feature_columns
-from .ranking import global_row_number, quantiles
+from .ranking import column_quantiles, global_row_number, quantiles
 
 SPLIT_SEED = 42
 HOLDOUT_FRACTION = 0.2
@@ -47,26 +47,40 @@ def stratified_split(rows: DataFrame, label_col: str = "serious_dlq_2yrs", seed:
     """Add ``split`` ('train' or 'holdout') with exact per-class holdout quotas.
 
     Within each class, rows are ordered by a seeded hash of their key and
-    the first quota rows are held out; the order is a distributed global
-    row number, so no class is ever gathered in one task.
+    the first quota rows are held out: those below the hash value found at the
+    quota's rank.  Only rows that share that very value (repeated keys) need
+    to be numbered.
     """
     counts = {r[label_col]: int(r["n"]) for r in
               rows.groupBy(label_col).agg(F.count(F.lit(1)).alias("n")).collect()}
     quotas = holdout_quotas(counts, fraction)
-    labels = sorted(counts)
-    offsets, acc = {}, 0
-    for c in labels:
-        offsets[c] = acc
-        acc += counts[c]
-    key = F.xxhash64(F.lit(seed), F.col("source_flag"), F.col("id"))
-    keyed = rows.withColumn("_r", key)
-    ranked = global_row_number(keyed, [F.col(label_col).asc(), F.col("_r").asc(),
-                                       F.col("source_flag").asc(), F.col("id").asc()], "_rank")
-    off = F.create_map(*[x for c in labels for x in (F.lit(c), F.lit(offsets[c]))])
-    quota = F.create_map(*[x for c in labels for x in (F.lit(c), F.lit(quotas[c]))])
-    in_class = F.col("_rank") - off[F.col(label_col)]
-    split = F.when(in_class <= quota[F.col(label_col)], F.lit("holdout")).otherwise(F.lit("train"))
-    return ranked.withColumn("split", split).drop("_r", "_rank")
+    # the upper 53 bits, which a double holds exactly
+    keyed = rows.withColumn("_r", F.shiftright(F.xxhash64(F.lit(seed), F.col("source_flag"), F.col("id")), 11))
+    cut = {c: k for c, k in quotas.items() if 0 < k < counts[c]}
+    last = {}  # per class the hash value of the last row held out
+    if cut:
+        ranks = {c: (k - 0.5) / (counts[c] - 1) for c, k in cut.items()}  # between the ranks k - 1 and k, so its lower value
+        found = quantiles(keyed.where(F.col(label_col).isin(*cut)), "_r", sorted(set(ranks.values())), [label_col])
+        last = {r[label_col]: int(r["lower"]) for r in found.collect() if r["q"] == ranks[r[label_col]]}
+    whole = [c for c, k in quotas.items() if k and c not in cut]
+    at_cut, below = F.lit(False), F.col(label_col).isin(*whole) if whole else F.lit(False)
+    for c, value in last.items():
+        at_cut = at_cut | ((F.col(label_col) == c) & (F.col("_r") == value))
+        below = below | ((F.col(label_col) == c) & (F.col("_r") < value))
+    side = F.when(below, F.lit("holdout"))
+    taken = {r[label_col]: (r["below"], r["tied"]) for r in keyed.groupBy(label_col).agg(
+        F.count_if(below).alias("below"), F.count_if(at_cut).alias("tied")).collect()} if last else {}
+    if all(sum(taken[c]) == quotas[c] for c in last):
+        return keyed.withColumn("split", side.when(at_cut, F.lit("holdout")).otherwise(F.lit("train"))).drop("_r")
+
+    tied = global_row_number(keyed.where(at_cut), [F.col(label_col).asc(), F.col("source_flag").asc(), F.col("id").asc()], "_rank")
+    room, before = F.lit(False), 0
+    for c in sorted(last):
+        room = room | ((F.col(label_col) == c) & (F.col("_rank") <= before + quotas[c] - taken[c][0]))
+        before += taken[c][1]
+    return (keyed.where(~at_cut).withColumn("split", side.otherwise(F.lit("train")))
+            .unionByName(tied.withColumn("split", F.when(room, F.lit("holdout")).otherwise(F.lit("train"))).drop("_rank"))
+            .drop("_r"))
 
 
 def split_summary(split_rows: DataFrame, label_col: str = "serious_dlq_2yrs") -> DataFrame:
@@ -86,11 +100,9 @@ class MedianImputer:
 
 
 def fit_median_imputer(rows: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> MedianImputer:
-    """Exact median of each feature's non-NULL values (one grouped quantile job)."""
-    structs = [F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("v")) for f in features]
-    long = rows.select(F.inline(F.array(*structs)))
-    med = {r["feature"]: r["value"] for r in quantiles(long, "v", [0.5], ["feature"]).collect()}
-    return MedianImputer({f: med.get(f) for f in features})
+    """Exact median of each feature's non-NULL values."""
+    medians, _ = column_quantiles(rows, {f: F.col(f) for f in features}, [0.5])
+    return MedianImputer({f: medians.get((f, 0.5)) for f in features})
 
 
 @dataclass(frozen=True)

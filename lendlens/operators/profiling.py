@@ -1,17 +1,19 @@
 """Profiling: distributions, summaries, correlations and densities.
 
-Every statistic is an aggregation with partial (map-side) combining.  Wide
-statistics such as the correlation matrix or a density grid turn each row into
-one entry per column, pair or grid point, which the partial aggregation reduces
-again before anything is shuffled.
+Every statistic is an aggregation with partial (map-side) combining.  The two
+wide ones, the correlation matrix and the density grid, are numpy sums over
+Arrow batches: rows are never multiplied, and a task hands on a fixed number of
+sums whatever it read.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.bands import business_order
@@ -19,9 +21,10 @@ from ..functions.numeric import clip
 from ..schemas import (BORROWERS_SCHEMA, CLASS_NAMES, CORRELATION_COLUMNS, LABELED, MODEL_FEATURES, UNLABELED,
                        UTILIZATION_BANDS)
 from .features import class_name, clip_and_label, feature_columns, labeled
-from .ranking import join_on_keys, quantiles, running_totals
+from .ranking import column_quantiles, join_on_keys, running_totals
 
 DENSITY_POINTS = 200
+QUARTILES = (0.25, 0.5, 0.75)
 
 
 def missingness_before_after(raw: DataFrame, borrowers: DataFrame) -> DataFrame:
@@ -48,61 +51,39 @@ def missingness_before_after(raw: DataFrame, borrowers: DataFrame) -> DataFrame:
     return after.select(F.inline(rows))
 
 
-def _long_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Unpivot ``columns`` into (column_name, value) rows, NULL values dropped."""
-    structs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
-               for c in columns]
-    return (df.select(*keep, F.inline(F.array(*structs)))
-            .where(F.col("value").isNotNull()))
-
-
-def _grouped_quantiles(long: DataFrame, group_cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
-    """Wide table: group columns plus p<100q> for each probability."""
-    q = quantiles(long, "value", probs, group_cols)
-    names = {float(p): f"p{int(round(p * 100))}" for p in probs}
-    return (q.withColumn("qname", F.create_map(*[x for p, n in names.items()
-                                                 for x in (F.lit(p), F.lit(n))])[F.col("q")])
-            .groupBy(*group_cols).pivot("qname", list(names.values())).agg(F.first("value")))
-
-
 def describe_columns(borrowers: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and quartiles per numeric column."""
     if columns is None:
         numeric = ("IntegerType", "LongType", "DoubleType")
         columns = [f.name for f in BORROWERS_SCHEMA.fields
                    if type(f.dataType).__name__ in numeric and f.name != "id"]
-    long = _long_values(borrowers, columns)
-    simple = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
-    quart = _grouped_quantiles(long, ["column_name"], [0.25, 0.5, 0.75])
-    domain = borrowers.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)],
-                                                    "column_name string, _pos int")
-    out = join_on_keys(join_on_keys(F.broadcast(domain), simple, ["column_name"]), quart, ["column_name"])
-    return out.select("column_name", F.coalesce("count", F.lit(0)).cast("long").alias("count"),
-                      "mean", "std", "min", "p25", "p50", "p75", "max", "_pos").orderBy("_pos").drop("_pos")
+    simple = {"count": F.count, "mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
+    also = [stat(F.col(c).cast("double")).alias(f"{c}_{name}") for c in columns for name, stat in simple.items()]
+    quarts, stats = column_quantiles(borrowers, {c: F.col(c) for c in columns}, QUARTILES, also)
+    rows = [(c, *[stats[f"{c}_{name}"] for name in ("count", "mean", "std", "min")],
+             *[quarts.get((c, q)) for q in QUARTILES], stats[f"{c}_max"]) for c in columns]
+    return borrowers.sparkSession.createDataFrame(
+        rows, "column_name string, count long, mean double, std double, min double, p25 double, p50 double, "
+              "p75 double, max double")
 
 
 def feature_summary(borrowers: DataFrame) -> DataFrame:
     """Per source: ratio mean, median, quartiles and NULLs; delinquency mean, median, range."""
-    src = ["source_flag"]
-    simple = borrowers.groupBy(*src).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.avg("payment_to_income_ratio").alias("pti_mean"),
-        F.count_if(F.col("payment_to_income_ratio").isNull()).alias("pti_nulls"),
-        F.avg("prior_delinquency_count").alias("pdc_mean"),
-        F.min("prior_delinquency_count").alias("pdc_min"),
-        F.max("prior_delinquency_count").alias("pdc_max"))
-    long = _long_values(borrowers, ["payment_to_income_ratio", "prior_delinquency_count"], src)
-    quart = _grouped_quantiles(long, src + ["column_name"], [0.25, 0.5, 0.75])
-    pti = quart.where(F.col("column_name") == "payment_to_income_ratio").select(
-        *src, F.col("p50").alias("pti_median"), F.col("p25").alias("pti_p25"), F.col("p75").alias("pti_p75"))
-    pdc = quart.where(F.col("column_name") == "prior_delinquency_count").select(
-        *src, F.col("p50").alias("pdc_median"))
-    out = join_on_keys(join_on_keys(simple, pti, src), pdc, src)
-    return out.select("source_flag", "rows", "pti_mean", "pti_median", "pti_p25", "pti_p75",
-                      F.col("pti_nulls").cast("long"), "pdc_mean", "pdc_median", "pdc_min",
-                      "pdc_max").orderBy("source_flag")
+    columns, also = {}, []
+    for s in (UNLABELED, LABELED):
+        here = F.col("source_flag") == s
+        pti, pdc = (F.when(here, F.col(c)) for c in ("payment_to_income_ratio", "prior_delinquency_count"))
+        columns |= {f"{s}_pti": pti, f"{s}_pdc": pdc}
+        also += [F.count_if(here).alias(f"{s}_rows"), F.avg(pti).alias(f"{s}_pti_mean"),
+                 F.count_if(here & pti.isNull()).alias(f"{s}_pti_nulls"), F.avg(pdc).alias(f"{s}_pdc_mean"),
+                 F.min(pdc).alias(f"{s}_pdc_min"), F.max(pdc).alias(f"{s}_pdc_max")]
+    quarts, stats = column_quantiles(borrowers, columns, QUARTILES, also)
+    rows = [(s, stats[f"{s}_rows"], stats[f"{s}_pti_mean"], *[quarts.get((f"{s}_pti", q)) for q in (0.5, 0.25, 0.75)],
+             stats[f"{s}_pti_nulls"], stats[f"{s}_pdc_mean"], quarts.get((f"{s}_pdc", 0.5)), stats[f"{s}_pdc_min"],
+             stats[f"{s}_pdc_max"]) for s in sorted((UNLABELED, LABELED)) if stats[f"{s}_rows"]]
+    return borrowers.sparkSession.createDataFrame(
+        rows, "source_flag string, rows long, pti_mean double, pti_median double, pti_p25 double, pti_p75 double, "
+              "pti_nulls long, pdc_mean double, pdc_median double, pdc_min double, pdc_max double")
 
 
 def delinquency_distribution(borrowers: DataFrame, smallest: int = 10) -> DataFrame:
@@ -163,81 +144,88 @@ def class_density(borrowers: DataFrame, points: int = DENSITY_POINTS) -> DataFra
     """Gaussian kernel density of the clipped ratio per class on a fixed grid.
 
     Bandwidth h = sample deviation * n^(-1/5); the grid spans min - 3h to
-    max + 3h in ``points`` steps.  Values are first counted per distinct
-    value, so only distinct values (not rows) meet the grid, and the kernel
-    sums are partially aggregated per (class, point) before the exchange.
+    max + 3h in ``points`` steps.  Every task adds its rows to the grid in
+    Arrow batches and hands on one sum per class and point.
     """
-    rows = clip_and_label(borrowers).where(F.col("class").isNotNull())
-    counts = rows.groupBy("class", F.col("ratio_clipped").alias("x")).agg(F.count(F.lit(1)).alias("w"))
-    params = (rows.groupBy("class")
-              .agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("ratio_clipped").alias("sd"),
-                   F.min("ratio_clipped").alias("lo_x"), F.max("ratio_clipped").alias("hi_x"))
-              .withColumn("h", F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
-              .where((F.col("n") >= 2) & (F.col("h") > 0))
-              .withColumn("lo", F.col("lo_x") - 3 * F.col("h"))
-              .withColumn("step", (F.col("hi_x") + 3 * F.col("h") - F.col("lo")) / F.lit(points - 1)))
-    joined = counts.join(F.broadcast(params.select("class", "n", "h", "lo", "step")), "class")
-    grid = joined.select("class", "n", "h", "lo", "step", "x", "w",
-                         F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point_index"))
-    g = F.col("lo") + F.col("point_index") * F.col("step")
-    kernel = F.col("w") * F.exp(-0.5 * F.pow((g - F.col("x")) / F.col("h"), 2))
-    sums = grid.groupBy("class", "point_index").agg(
-        F.sum(kernel).alias("_s"), F.first("n").alias("n"), F.first("h").alias("h"),
-        F.first("lo").alias("lo"), F.first("step").alias("step"))
-    norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))
-    return sums.select("class", F.col("point_index").cast("int"),
-                       (F.col("lo") + F.col("point_index") * F.col("step")).alias("x"),
-                       (F.col("_s") / norm).alias("density")).orderBy("class", "point_index")
-
-
-def _pair_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pairwise-complete co-moments of every unordered pair (a <= b), one row per pair.
-
-    Each row becomes one (pair, x, y) entry per pair where both values are
-    present; a four-aggregate partial aggregation per pair keeps the
-    exchange at one row per pair and task.
+    rows = clip_and_label(borrowers).where(F.col("class").isNotNull()).select("class", "ratio_clipped")
+    stats = rows.groupBy("class").agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("ratio_clipped").alias("sd"),
+                                      F.min("ratio_clipped").alias("lo"), F.max("ratio_clipped").alias("hi")).collect()
+    grids, norms = {}, {}
+    for r in stats:
+        if r["n"] >= 2 and r["sd"] > 0:
+            h = r["sd"] * r["n"] ** -0.2
+            grids[r["class"]] = np.linspace(r["lo"] - 3 * h, r["hi"] + 3 * h, points), h
+            norms[r["class"]] = r["n"] * h * math.sqrt(2 * math.pi)
+
+    def kernel_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = {c: np.zeros(points) for c in grids}
+        for batch in batches:
+            for c, (grid, h) in grids.items():
+                x = batch.loc[batch["class"] == c, "ratio_clipped"].to_numpy()
+                sums[c] += [np.exp(-0.5 * ((g - x) / h) ** 2).sum() for g in grid]
+        for c, found in sums.items():
+            yield pd.DataFrame({"class": c, "point_index": np.arange(points, dtype="int32"), "x": grids[c][0],
+                                "density": found / norms[c]})
+
+    schema = "class string, point_index int, x double, density double"
+    return (rows.mapInPandas(kernel_sums, schema).groupBy("class", "point_index", "x").agg(F.sum("density").alias("density"))
+            .orderBy("class", "point_index"))
+
+
+def _correlations(rows: DataFrame, columns: Sequence[str]) -> dict[tuple[str, str], float | None]:
+    """Pearson r of every pair over the rows holding both values; None for under two rows or a constant column.
+
+    The sums of all pairs are matrix products over Arrow batches of rows; every
+    task hands on one row per pair.  Values are taken from their column's mean,
+    which keeps the sums exact enough to subtract.
     """
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    entries = F.array(*[F.struct(F.lit(k).alias("p"), F.col(a).cast("double").alias("x"),
-                                 F.col(b).cast("double").alias("y"))
-                        for k, (a, b) in enumerate(pairs)])
-    long = df.select(F.inline(entries)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    stats = long.groupBy("p").agg(F.count(F.lit(1)).alias("n"), F.covar_pop("x", "y").alias("cxy"),
-                                  F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"))
-    names_a = F.create_map(*[x for k, (a, _) in enumerate(pairs) for x in (F.lit(k), F.lit(a))])
-    names_b = F.create_map(*[x for k, (_, b) in enumerate(pairs) for x in (F.lit(k), F.lit(b))])
-    return stats.select(names_a[F.col("p")].alias("a"), names_b[F.col("p")].alias("b"), "n", "cxy", "vx", "vy")
-
-
-def _pearson() -> Column:
-    ok = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
-    return F.when(ok, F.col("cxy") / F.sqrt(F.col("vx") * F.col("vy")))
+    values = rows.select(*[F.col(c).cast("double") for c in columns])
+    means = np.array([m or 0.0 for m in values.agg(*[F.avg(c) for c in columns]).first()])
+    size = len(columns)
+
+    def pair_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros((4, size, size))
+        low, high = np.full((size, size), np.inf), np.full((size, size), -np.inf)
+        for batch in batches:
+            x = batch.to_numpy(dtype=float) - means
+            known = ~np.isnan(x)
+            filled, there = np.where(known, x, 0.0), known.astype(float)
+            sums += [there.T @ there, filled.T @ there, (filled**2).T @ there, filled.T @ filled]
+            for b in range(size):  # extremes of every column over the rows that hold column b
+                both = known & known[:, [b]]
+                low[:, b] = np.minimum(low[:, b], np.where(both, x, np.inf).min(axis=0, initial=np.inf))
+                high[:, b] = np.maximum(high[:, b], np.where(both, x, -np.inf).max(axis=0, initial=-np.inf))
+        a, b = np.indices((size, size), dtype="int32")
+        found = {"a": a, "b": b, **dict(zip(("n", "sx", "sxx", "sxy"), sums)), "low": low, "high": high}
+        yield pd.DataFrame({name: m.ravel() for name, m in found.items()})
+
+    schema = "a int, b int, n double, sx double, sxx double, sxy double, low double, high double"
+    found = {(r["a"], r["b"]): r for r in values.mapInPandas(pair_sums, schema).groupBy("a", "b").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sx", "sxx", "sxy")], F.min("low").alias("low"), F.max("high").alias("high")).collect()}
+
+    def pearson(ab, ba) -> float | None:
+        if not ab or ab["low"] >= ab["high"] or ba["low"] >= ba["high"]:
+            return None
+        n = ab["n"]
+        spread = (ab["sxx"] - ab["sx"] ** 2 / n) * (ba["sxx"] - ba["sx"] ** 2 / n)
+        return (ab["sxy"] - ab["sx"] * ba["sx"] / n) / math.sqrt(spread)
+
+    return {(columns[a], columns[b]): pearson(found.get((a, b)), found.get((b, a))) for a in range(size) for b in range(size)}
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str] = CORRELATION_COLUMNS) -> DataFrame:
     """Pearson r for every ordered pair, dropping NULLs per pair; long format."""
-    cols = list(columns)
-    stats = _pair_stats(rows, cols).select("a", "b", _pearson().alias("r"))
-    ab = F.struct(F.col("a").alias("column_a"), F.col("b").alias("column_b"), F.col("r"))
-    ba = F.struct(F.col("b").alias("column_a"), F.col("a").alias("column_b"), F.col("r"))
-    both = F.when(F.col("a") == F.col("b"), F.array(ab)).otherwise(F.array(ab, ba))
-    order = F.create_map(*[x for i, c in enumerate(cols) for x in (F.lit(c), F.lit(i))])
-    return (stats.select(F.inline(both))
-            .orderBy(order[F.col("column_a")], order[F.col("column_b")]))
+    return rows.sparkSession.createDataFrame([(a, b, r) for (a, b), r in _correlations(rows, columns).items()],
+                                             "column_a string, column_b string, r double")
 
 
 def target_correlation(rows: DataFrame, label: str = "serious_dlq_2yrs",
                        columns: Sequence[str] = CORRELATION_COLUMNS) -> DataFrame:
     """Correlation of each column with the label (3 places), strongest first."""
-    others = [c for c in columns if c != label]
-    entries = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x"),
-                                 F.col(label).cast("double").alias("y")) for c in others])
-    long = rows.select(F.inline(entries)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    stats = long.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.covar_pop("x", "y").alias("cxy"),
-                                        F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"))
-    domain = rows.sparkSession.createDataFrame([(c,) for c in others], "feature string")
-    out = join_on_keys(F.broadcast(domain), stats, ["feature"])
-    return out.select("feature", F.bround(_pearson(), 3).alias("r")).orderBy(F.abs("r").desc_nulls_last(), "feature")
+    r = _correlations(rows, [label, *[c for c in columns if c != label]])
+    found = rows.sparkSession.createDataFrame([(c, v) for (c, other), v in r.items() if other == label != c],
+                                              "feature string, r double")
+    return found.select("feature", F.bround("r", 3).alias("r")).orderBy(F.abs("r").desc_nulls_last(), "feature")
 
 
 def extract_drift(borrowers: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ in one task.  The operators here stay exact while spreading the work:
 * ``quantiles`` finds the two order statistics around ``q * (n - 1)`` by
   ranking only the values inside a narrow bracket taken from a sketch, and
   interpolates linearly between them.
+* ``column_quantiles`` does the same for many columns at once without making
+  rows of the columns: only values strictly inside a bracket are taken out.
 * ``global_row_number`` numbers rows in a total order: a range exchange with
   a fixed partition count, a sort within each partition, a checkpoint,
   per-partition sizes, and a broadcast of the per-partition offsets.
@@ -20,9 +22,10 @@ in one task.  The operators here stay exact while spreading the work:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
@@ -181,6 +184,70 @@ def quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
                          F.col("_a").alias("lower"), F.col("_b").alias("upper"))
 
 
+def column_quantiles(df: DataFrame, columns: Mapping[str, Column], probs: Sequence[float],
+                     also: Sequence[Column] = (), accuracy: int = SKETCH_ACCURACY) -> tuple[dict, Row]:
+    """Exact quantiles of the non-NULL values of several columns, as ``{(name, q): value}``, and a row of ``also``.
+
+    Values are interpolated as in ``quantiles``; a column without values has no
+    entries.  ``also`` are aggregates to compute in the first pass.  That pass
+    brackets every quantile with a sketch, the second counts the rows below and
+    at the ends of each bracket, and the third ranks the values strictly
+    between the ends: about ``6 / accuracy`` of the rows, or all of a column of
+    fewer than ``accuracy`` values.  A value held by many rows is an end of its
+    bracket, so it is counted and never taken out.
+    """
+    probs = [float(q) for q in probs]
+    margin = 3.0 / accuracy
+    edges = [min(max(q + d, 0.0), 1.0) for q in probs for d in (-margin, margin)]
+    values = {name: c.cast("double") for name, c in columns.items()}
+    first = [part for i, v in enumerate(values.values()) for part in (
+        F.count(v).alias(f"_n{i}"), F.min(v).alias(f"_min{i}"), F.max(v).alias(f"_max{i}"),
+        F.percentile_approx(v, edges, accuracy).alias(f"_sk{i}"))]
+    stats = df.agg(*first, *also).first()
+    found: dict[tuple[str, float], float] = {}
+    wanted: dict[tuple[str, float, float], set[float]] = {}  # probabilities by column and bracket
+    for i, name in enumerate(columns):
+        n, sketch = stats[f"_n{i}"], stats[f"_sk{i}"]
+        for j, q in enumerate(probs):
+            if n:
+                lo = stats[f"_min{i}"] if n < accuracy or q <= margin else sketch[2 * j]
+                hi = stats[f"_max{i}"] if n < accuracy or q >= 1 - margin else sketch[2 * j + 1]
+                if lo == hi:
+                    found[name, q] = lo
+                else:
+                    wanted.setdefault((name, lo, hi), set()).add(q)
+    if not wanted:
+        return found, stats
+
+    spans = list(wanted)
+    counts = df.agg(*[F.count_if(condition).alias(f"{part}{k}") for k, (name, lo, hi) in enumerate(spans) for part, condition in (
+        ("below", values[name] < lo), ("upto_lo", values[name] <= lo), ("upto_hi", values[name] <= hi))]).first()
+    size = {name: stats[f"_n{i}"] for i, name in enumerate(columns)}
+    positions = [{q: q * (size[span[0]] - 1) for q in wanted[span]} for span in spans]
+    ranks = [sorted({r for p in at.values() for r in (math.floor(p), math.ceil(p))}) for at in positions]
+    inside = F.array(*[F.when((values[name] > lo) & (values[name] < hi), F.struct(F.lit(k).alias("k"), values[name].alias("v")))
+                       for k, (name, lo, hi) in enumerate(spans)])
+    known = df.sparkSession.createDataFrame([(k, counts[f"upto_lo{k}"], r) for k, r in enumerate(ranks)],
+                                            "k int, start long, ranks array<long>")
+    upto = Window.partitionBy("k").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (df.select(F.inline(F.array_compact(inside))).groupBy("k", "v").agg(F.count(F.lit(1)).alias("c"))
+              .withColumn("end", F.sum("c").over(upto)).join(F.broadcast(known), "k")
+              .select("k", "v", F.explode("ranks").alias("rank"), (F.col("start") + F.col("end")).alias("end"), "c"))
+    hits = ranked.where((F.col("rank") >= F.col("end") - F.col("c")) & (F.col("rank") < F.col("end")))
+    between = {(r["k"], r["rank"]): r["v"] for r in hits.collect()}
+
+    def value_at(k: int, rank: int) -> float:
+        if not counts[f"below{k}"] <= rank < counts[f"upto_hi{k}"]:
+            raise ArithmeticError("exact quantile: sketch bracket missed its target")
+        return spans[k][1] if rank < counts[f"upto_lo{k}"] else between.get((k, rank), spans[k][2])
+
+    for k, at in enumerate(positions):
+        for q, p in at.items():
+            low, high = value_at(k, math.floor(p)), value_at(k, math.ceil(p))
+            found[spans[k][0], q] = low + (p - math.floor(p)) * (high - low)
+    return found, stats
+
+
 def mode_from_counts(counts: DataFrame, value_col: str, group_cols: Sequence[str] = (),
                      count_col: str = "n") -> DataFrame:
     """Most frequent value per group; the smallest value wins a tie."""

@@ -25,12 +25,13 @@ HORIZON_MONTHS = 24
 CONSTRUCTED_SOURCE = "constructed_deterministic_not_observed"
 
 
-def construct_duration(tiered: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
+def construct_duration(tiered: DataFrame, horizon: int = HORIZON_MONTHS, keep: Sequence[str] = ()) -> DataFrame:
     """Deterministic months-to-default for labeled rows (not observed).
 
     severity = delinquency count (0 if NULL) + 2 * band ordinal (0 if NULL).
     Defaulters get ``horizon - 2 * severity`` limited to [1, horizon - 1]
     and rounded half to even; everyone else is censored at ``horizon``.
+    Columns named in ``keep`` are carried along.
     """
     rows = tiered.where(F.col("source_flag") == LABELED)
     band_ord = F.coalesce(utilization_band_ordinal(F.col("revolving_utilization_bucket")), F.lit(0.0))
@@ -39,7 +40,7 @@ def construct_duration(tiered: DataFrame, horizon: int = HORIZON_MONTHS) -> Data
     event = F.col("serious_dlq_2yrs").cast("int")
     duration = F.when(event == 1, event_months).otherwise(F.lit(horizon)).cast("int")
     return rows.select("source_flag", "id", "risk_tier", event.alias("event"),
-                       duration.alias("duration_months"), F.lit(True).alias("duration_is_constructed"))
+                       duration.alias("duration_months"), F.lit(True).alias("duration_is_constructed"), *keep)
 
 
 def kaplan_meier(durations: DataFrame, group_cols: Sequence[str] = (), horizon: int = HORIZON_MONTHS,
@@ -167,12 +168,33 @@ def _efron_terms(per_time, beta, p):
         d1 = np.array([row[f"d1_{i}"] for i in range(p)])
         d2 = sym(row, "d2")
         ex = np.array([row[f"ex_{i}"] for i in range(p)])
-        frac = np.arange(d) / d
-        a0 = r0 - frac * d0
-        a1 = r1[None, :] - frac[:, None] * d1[None, :]
-        mean = a1 / a0[:, None]
-        inv = 1.0 / a0
-        loglik += float(ex @ beta) - float(np.log(a0).sum())
-        grad += ex - mean.sum(axis=0)
-        hess -= r2 * inv.sum() - d2 * (frac * inv).sum() - mean.T @ mean
+        # The l-th of d tied events sees the risk set less l/d of the tied rows: a_l = r0 - l/d * d0.
+        unit = d0 / d
+        logs, inv, inv2 = _progression_sums(r0 / unit - d + 1, d)
+        logs, inv, inv2 = logs + d * np.log(unit), inv / unit, inv2 / unit**2
+        # sums of (l/d)/a_l, (l/d)/a_l^2 and (l/d)^2/a_l^2, by l/d = (r0 - a_l) / d0
+        f_inv = (r0 * inv - d) / d0
+        f_inv2 = (r0 * inv2 - inv) / d0
+        ff_inv2 = (r0 * f_inv2 - f_inv) / d0
+        cross = np.outer(r1, d1)
+        loglik += float(ex @ beta) - logs
+        grad += ex - r1 * inv + d1 * f_inv
+        hess -= r2 * inv - d2 * f_inv - (np.outer(r1, r1) * inv2 - (cross + cross.T) * f_inv2 + np.outer(d1, d1) * ff_inv2)
     return loglik, grad, hess
+
+
+def _progression_sums(x: float, d: int, head: int = 128) -> tuple[float, float, float]:
+    """Sums of log(x+j), 1/(x+j) and 1/(x+j)^2 for j = 0..d-1, in time and memory that do not grow with ``d``.
+
+    The first terms are added one by one, the others by the Euler-Maclaurin formula, exact to double precision there.
+    """
+    first = x + np.arange(min(d, head))
+    logs, inv, inv2 = float(np.log(first).sum()), float((1 / first).sum()), float((1 / first**2).sum())
+    m = d - head
+    if m > 0:
+        a, b = x + head, x + d
+        growth = np.log1p(m / a)
+        logs += m * np.log(b) - m + (a - 0.5) * growth + (1 / b - 1 / a) / 12 - (b**-3 - a**-3) / 360
+        inv += growth + (1 / a - 1 / b) / 2 + (a**-2 - b**-2) / 12 - (a**-4 - b**-4) / 120
+        inv2 += m / (a * b) + (a**-2 - b**-2) / 2 + (a**-3 - b**-3) / 6 - (a**-5 - b**-5) / 30
+    return logs, inv, inv2

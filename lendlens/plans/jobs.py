@@ -7,8 +7,10 @@
   tables that refer to each other, with orphans set aside.
 * ``training_job``: borrowers to holdout metrics of a logistic and a boosted
   model, feature importances, the watchlist and ``scored_borrowers``.
-* ``export_job``: scored borrowers to the three dashboard tables as ordered,
-  headered CSV files.
+* ``export_job``, ``export_dashboard_tables``: scored borrowers to the three
+  dashboard tables as ordered, headered CSV files.
+* ``export_stored_scores_job``: the same files from the scores that
+  ``training_job`` stored.
 
 Outputs are committed versions below a job folder (see
 ``lendlens.sources.stages``): a stopped job never leaves a partial table
@@ -19,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..operators import cleaning, economics, features, metrics, models, reports, servicing, survival, tiers
 from ..schemas import BORROWERS_COLUMNS, BORROWERS_SCHEMA, REPAYMENT_COLUMNS, REPAYMENT_STATUSES
@@ -27,7 +30,7 @@ from ..sources import stages
 from ..sources.extracts import combine_sources, read_raw_csv
 from .modeling import boosted_model, split_rows
 from .scoring import tiered as scorecard_tiers
-from .tables import borrowers, loans, raw_population, repayments, scenarios
+from .tables import borrowers, extract_paths, input_signature, loans, raw_population, repayments, scenarios
 
 
 class KeyViolationError(ValueError):
@@ -135,9 +138,14 @@ def materialize_clean_stage(spark: SparkSession, data_dir: str, refresh: bool =
     return _ordered(stage)
 
 
+def _training_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where the training job stores its tables: one folder per state of the extracts, so new data is trained anew."""
+    return workspace(spark, "training", data_dir, repr(input_signature(spark, *extract_paths(data_dir))))
+
+
 def training_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Fit both models on the training side; return their metrics on the same holdout."""
-    folder = folder or workspace(spark, "training", data_dir)
+    folder = folder or _training_folder(spark, data_dir)
     split = split_rows(spark, data_dir)
     train = split.where(F.col("split") == "train")
     holdout = split.where(F.col("split") == "holdout")
@@ -172,26 +180,56 @@ def training_job(spark: SparkSession, data_dir: str, folder: str | None = None)
     return spark.read.schema(result.schema).parquet(out_path)
 
 
-def _write_csv(df: DataFrame, table: str) -> tuple[str, int]:
-    """One headered CSV file in the frame's order (dashboard tables are a few dozen rows)."""
-    path = stages.write_version(df.sparkSession, table,
-                                lambda p: df.coalesce(1).write.option("header", True).csv(p))
-    return path, df.sparkSession.read.option("header", True).csv(path).count()
+DASHBOARD_SCHEMA = ("output_name string, line_no int, risk_tier string, revolving_utilization_bucket string, stage string, "
+                    "time_months int, count double, default_rate double, survival_probability double, stage_type string, "
+                    "notes string, duration_source string")
 
 
-def export_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Write the three dashboard tables as ordered CSV; return (output_name, row_count)."""
-    folder = folder or workspace(spark, "export", data_dir)
-    tiered = scorecard_tiers(spark, data_dir)
-    policy = economics.policy_from_scenarios(scenarios(spark, data_dir))
-    outputs = {
+def write_dashboard(spark: SparkSession, tiered: DataFrame, policy: economics.Policy, folder: str) -> DataFrame:
+    """Write the three dashboard tables of a scored, tiered population; return every written row in file order.
+
+    Each run commits one new version of ``folder`` that holds exactly the files
+    ``<table>.csv``, so readers of the newest version never see files of two
+    runs.  The tables have a few rows per tier, whatever the population's size.
+    """
+    tables = {
         "delinquency_by_tier_utilization": tiers.delinquency_by_tier_utilization(tiered),
         "collections_funnel": economics.collections_funnel(tiered, policy),
         "survival_by_tier": survival.survival_by_tier(survival.construct_duration(tiered)),
     }
-    counts = []
-    for name, df in outputs.items():
-        _, n = _write_csv(df, f"{folder}/{name}")
-        counts.append((name, n))
-    return spark.createDataFrame(counts, "output_name string, row_count long")
+    lines = {name: df.collect() for name, df in tables.items()}
 
+    def write(path: str) -> None:
+        for name, df in tables.items():
+            numbered = spark.createDataFrame([(i, *row) for i, row in enumerate(lines[name])],
+                                             StructType([StructField("_line", LongType()), *df.schema.fields]))
+            stages.write_csv_file(numbered.coalesce(1).sortWithinPartitions("_line").drop("_line"), f"{path}/{name}.csv")
+
+    stages.write_version(spark, folder, write)
+    columns = [field.split()[0] for field in DASHBOARD_SCHEMA.split(", ")]
+    written = [{"output_name": name, "line_no": i, **row.asDict()} for name, rows in lines.items() for i, row in enumerate(rows, 1)]
+    return spark.createDataFrame(
+        [tuple(float(row[c]) if c == "count" and c in row else row.get(c) for c in columns) for row in written], DASHBOARD_SCHEMA)
+
+
+def export_dashboard_tables(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Dashboard files of the population scored with the fixed scorecard; returns every written row."""
+    policy = economics.policy_from_scenarios(scenarios(spark, data_dir))
+    return write_dashboard(spark, scorecard_tiers(spark, data_dir), policy, folder or workspace(spark, "export", data_dir))
+
+
+def export_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the dashboard files; return (output_name, row_count)."""
+    written = export_dashboard_tables(spark, data_dir, folder)
+    return written.groupBy("output_name").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def export_stored_scores_job(spark: SparkSession, data_dir: str, folder: str | None = None,
+                             training_folder: str | None = None) -> DataFrame:
+    """Dashboard files from the scores that ``training_job`` stored, which runs first only if there are none."""
+    trained = training_folder or _training_folder(spark, data_dir)
+    if stages.latest_version(spark, f"{trained}/scored_borrowers") is None:
+        training_job(spark, data_dir, trained)
+    policy = economics.policy_from_scenarios(scenarios(spark, data_dir))
+    return write_dashboard(spark, stages.read_table(spark, f"{trained}/scored_borrowers"), policy,
+                           folder or workspace(spark, "export-stored-scores", data_dir))

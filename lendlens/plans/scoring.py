@@ -128,11 +128,8 @@ def survival_overall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cox_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cox coefficients of constructed durations on delinquency, utilization and age."""
-    t = tiered(spark, data_dir)
-    durations = survival.construct_duration(t)
-    rows = durations.join(t.select("source_flag", "id", "prior_delinquency_count", "revolving_utilization", "age"),
-                          ["source_flag", "id"])
-    return survival.cox_hazards(rows, ["prior_delinquency_count", "revolving_utilization", "age"])
+    covariates = ["prior_delinquency_count", "revolving_utilization", "age"]
+    return survival.cox_hazards(survival.construct_duration(tiered(spark, data_dir), keep=covariates), covariates)
 
 
 def balance_proxy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,6 +73,17 @@ def write_table(df: DataFrame, table: str, fmt: str = "parquet", partition_by: t
     return write_version(df.sparkSession, table, _write)
 
 
+def write_csv_file(df: DataFrame, path: str) -> None:
+    """Write ``df``, which must have one partition, as the single headered CSV file ``path``."""
+    spark, parts = df.sparkSession, f"{path}.parts"
+    df.write.option("header", True).csv(parts)
+    fs, folder = _fs(spark, parts)
+    part = next(s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-"))
+    if not fs.rename(part, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)):
+        raise OSError(f"could not name the written file {path}")
+    fs.delete(folder, True)  # written above; only its marker is left
+
+
 def read_table(spark: SparkSession, table: str, schema=None, fmt: str = "parquet") -> DataFrame | None:
     """The newest committed version of ``table``, or None if there is none."""
     path = latest_version(spark, table)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
+from lendlens.operators import economics, tiers
 from lendlens.plans import borrowers as borrower_plans
 from lendlens.plans import jobs, scoring
 from lendlens.sources import stages
@@ -38,17 +41,51 @@ def test_clean_stage_is_reused_until_refresh(spark, sf001, sf0001, scratch):
         spark.read.parquet(f"{sf0001}/borrower_test.parquet").count()
 
 
+def _lines(spark, path):
+    return spark.read.text(path).coalesce(1).toPandas()["value"].tolist()
+
+
 def test_export_job_writes_ordered_csv_files(spark, sf001, scratch):
+    names = {"delinquency_by_tier_utilization", "collections_funnel", "survival_by_tier"}
     counts = {r.output_name: r.row_count for r in jobs.export_job(spark, sf001, folder=scratch).collect()}
-    assert set(counts) == {"delinquency_by_tier_utilization", "collections_funnel", "survival_by_tier"}
-    path = stages.latest_version(spark, f"{scratch}/survival_by_tier")
-    rows = spark.read.option("header", True).csv(path).collect()
+    assert set(counts) == names
+    path = stages.latest_version(spark, scratch)
+    assert {f for f in os.listdir(path) if not f.startswith((".", "_"))} == {f"{n}.csv" for n in names}
+    header, *rows = _lines(spark, f"{path}/survival_by_tier.csv")
+    assert header == "risk_tier,time_months,survival_probability,duration_source"
     expected = scoring.survival_by_tier(spark, sf001).collect()
-    assert [(r.risk_tier, int(r.time_months)) for r in rows] == [(r.risk_tier, r.time_months) for r in expected]
-    assert {r.duration_source for r in rows} == {"constructed_deterministic_not_observed"}
+    assert [r.split(",")[:2] for r in rows] == [[r.risk_tier, str(r.time_months)] for r in expected]
+    assert {r.split(",")[3] for r in rows} == {"constructed_deterministic_not_observed"}
     assert counts["survival_by_tier"] == len(expected)
 
 
+def test_dashboard_from_stored_scores_neither_fits_nor_scores(spark, sf001, scratch, monkeypatch):
+    stored = scoring.tiered(spark, sf001)
+    stages.write_table(stored, f"{scratch}/trained/scored_borrowers", partition_by=("source_flag",))
+    monkeypatch.setattr(jobs, "training_job", None)
+    first, again = (jobs.export_stored_scores_job(spark, sf001, f"{scratch}/out", f"{scratch}/trained").collect() for _ in range(2))
+    assert first == again == jobs.export_dashboard_tables(spark, sf001, f"{scratch}/scorecard").collect()
+    assert sum(r["count"] for r in first if r.stage == "flagged") == stored.where("risk_tier IS NOT NULL").count()
+
+
+def test_delivered_csv_to_dashboard_files(spark, scratch):
+    # two small extracts made up for this test
+    head = (",SeriousDlqin2yrs,RevolvingUtilizationOfUnsecuredLines,age,NumberOfTime30-59DaysPastDueNotWorse,DebtRatio,MonthlyIncome,"
+            "NumberOfOpenCreditLinesAndLoans,NumberOfTimes90DaysLate,NumberRealEstateLoansOrLines,NumberOfTime60-89DaysPastDueNotWorse,"
+            "NumberOfDependents")
+    for name, label in (("labeled", lambda i: i % 5 == 0), ("unlabeled", lambda i: None)):
+        rows = [f"{i},{'NA' if label(i) is None else int(label(i))},{i % 10 / 10},{30 + i}.0,{i % 4},0.{i % 9},{3000 + i},5,0,1,0,"
+                for i in range(1, 41)]
+        with open(f"{scratch}/{name}.csv", "w") as f:
+            f.write("\n".join([head, *rows]) + "\n")
+    people = jobs.etl_csv_job(spark, f"{scratch}/labeled.csv", f"{scratch}/unlabeled.csv", f"{scratch}/etl")
+    assert people.count() == 80
+    scored = tiers.assign_risk_tiers(tiers.score_with_scorecard(people))
+    written = jobs.write_dashboard(spark, scored, economics.Policy(), f"{scratch}/dashboard").collect()
+    assert sum(r["count"] for r in written if r.stage == "flagged") == 80
+    assert sum(r["count"] for r in written if r.output_name == "delinquency_by_tier_utilization") == 40
+
+
 def test_no_python_udf_and_pushed_filters_in_core_plans(spark, sf001):
     plan = scoring.tiered(spark, sf001).where(F.col("source_flag") == "train")._jdf.queryExecution() \
         .executedPlan().toString()
