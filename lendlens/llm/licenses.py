@@ -4,7 +4,7 @@ All word triples of a document are joined to the triples of license templates.
 A hit at document position p and template position t votes for the diagonal
 p - t.  A phrase stands where one diagonal has all its triples.  Longer notices
 may have words added or left out, so neighbouring diagonals are merged first
-and a notice is accepted when enough of its triples lie in a span of its size.
+and a span is a candidate when it has its size and enough of its triples.
 """
 
 from __future__ import annotations
@@ -83,20 +83,51 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     # stored, since phrases and notices both read the few hits of a scan over all texts
     diagonals = settled(hits.groupBy(
         "id", "template", "label", "phrase", "grams", (F.col("p") - F.col("at")).alias("diagonal")).agg(
-        F.count(F.lit(1)).alias("votes"), F.min("p").alias("first"), (F.max("p") + GRAM - 1).alias("last")))
-
-    whole = diagonals.where("phrase and votes = grams").select("id", "label", "phrase", "first", "last", F.lit(1.0).alias("covered"))
-    row = Window.partitionBy("id", "template").orderBy("diagonal")
-    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(row) > NEIGHBOURS, F.lit(True))
-    spans = diagonals.where("not phrase").withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(row))
-    merged = spans.groupBy("id", "template", "label", "phrase", "grams", "span").agg(
-        F.sum("votes").alias("votes"), F.min("first").alias("first"), F.max("last").alias("last"))
-    # a span much longer than the notice holds its triples by chance or repeats them
+        F.sort_array(F.collect_set("at")).alias("ats")))
+    start, end = F.col("diagonal") + F.col("ats")[0], F.col("diagonal") + F.element_at("ats", -1) + GRAM - 1
+    whole = diagonals.where("phrase and size(ats) = grams").select(
+        "id", "label", "phrase", start.alias("first"), end.alias("last"), F.lit(1.0).alias("covered"))
+    spans = notice_spans(diagonals.where("not phrase"))
+    return whole.unionByName(one_per_place(spans).select(whole.columns))
+
+
+def notice_spans(diagonals: DataFrame) -> DataFrame:
+    """Spans that hold enough triples of a notice, each built around one diagonal.
+
+    Triples of neighbouring diagonals are added where they stand in the
+    template's order, so the next notice of a list starts a span of its own.
+    Each triple of the template counts once.
+    """
+    near = Window.partitionBy("id", "template").orderBy("diagonal").rangeBetween(-NEIGHBOURS, NEIGHBOURS)
+
+    def added(other: Column) -> Column:
+        shift = other["diagonal"] - F.col("diagonal")
+        fitting = F.filter(other["ats"], lambda at: ~F.exists("ats", lambda own: own.between(
+            F.least(at, at + shift), F.greatest(at, at + shift))))
+        return F.transform(fitting, lambda at: F.struct(at.alias("at"), (at + other["diagonal"]).alias("p")))
+
+    own = F.transform("ats", lambda at: F.struct(at.alias("at"), (at + F.col("diagonal")).alias("p")))
+    spans = diagonals.withColumn("around", F.collect_list(F.struct("diagonal", "ats")).over(near)).withColumn(
+        "held", F.concat(own, F.flatten(F.transform(F.filter("around", lambda o: o["diagonal"] != F.col("diagonal")), added))))
+    spans = spans.select("id", "template", "label", "phrase", "grams", F.array_distinct("held.at").alias("ats"),
+                         F.array_min("held.p").alias("first"), (F.array_max("held.p") + GRAM - 1).alias("last"))
+    # a span much longer than the notice holds its triples by chance
     size = F.col("last") - F.col("first") + 1
-    covered = F.least(F.lit(1.0), F.col("votes") / F.col("grams")) * F.least(
-        F.lit(1.0), (F.col("grams") + GRAM - 1 + NEIGHBOURS) / size)
-    noticed = merged.select("id", "label", "phrase", "first", "last", covered.alias("covered")).where(F.col("covered") >= COVERED)
-    return whole.unionByName(noticed)
+    covered = F.size("ats") / F.col("grams") * F.least(F.lit(1.0), (F.col("grams") + GRAM - 1 + NEIGHBOURS) / size)
+    missing = (F.col("grams") - 1 - F.array_max("ats")).alias("missing")  # words of the notice after the span
+    return spans.select("id", "template", "label", "phrase", "first", "last", missing, covered.alias("covered")).where(
+        F.col("covered") >= COVERED)
+
+
+def one_per_place(spans: DataFrame) -> DataFrame:
+    """The best of the overlapping spans of a template."""
+    before = Window.partitionBy("id", "template").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
+    row = Window.partitionBy("id", "template").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, 0)
+    apart = F.coalesce(F.col("first") > F.max("last").over(before), F.lit(True)).cast("int")
+    places = spans.withColumn("apart", apart).withColumn("place", F.sum("apart").over(row))
+    best = F.max_by(F.struct("first", "last", "covered"), F.struct("covered", -F.col("first"), "last"))
+    return places.groupBy("id", "template", "label", "phrase", "place").agg(best.alias("best")).select(
+        "id", "label", "phrase", "best.*")
 
 
 def license_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

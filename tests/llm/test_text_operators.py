@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lendlens.llm.archive import derive_records, visible_text
 from lendlens.llm.language import fit_language_model, keep_identified, language_of
-from lendlens.llm.licenses import NOTICES, license_report
+from lendlens.llm.licenses import NOTICES, find_licenses, license_report
 from lendlens.llm.sharding import min_cost_flow, place_blocks, plan_reshard, write_shards
 from lendlens.llm.sketches import differing_digests, fingerprint, likeness, paragraph_digests
 
@@ -58,6 +58,16 @@ def test_license_phrases_and_notices(make_docs):
     assert license_report(make_docs()).count() == 0
 
 
+def test_each_of_many_repeated_notices_is_found(make_docs):
+    line = "Licensed under a Creative Commons Attribution 4.0 International License."
+    docs = make_docs(line, "\n".join([line] * 5), "\n".join([line] * 20), "\n".join([NOTICES[0][1]] * 3))
+    assert {r.doc_id: r.labels for r in license_report(docs).collect()} == {0: "cc-by", 1: "cc-by", 2: "cc-by", 3: "mit"}
+    places = {}
+    for r in find_licenses(docs).where("label in ('cc-by', 'mit')").collect():
+        places.setdefault(r.id, []).append(r.first)
+    assert {i: len(set(p)) for i, p in places.items()} == {0: 1, 1: 5, 2: 20, 3: 3}
+
+
 def test_flow_is_as_cheap_as_the_best_of_all_flows():
     rng = np.random.default_rng(2)
     for _ in range(30):
