@@ -5,6 +5,8 @@ A hit at document position p and template position t votes for the diagonal
 p - t.  A phrase stands where one diagonal has all its triples.  Longer notices
 may have words added or left out, so neighbouring diagonals are merged first
 and a span is a candidate when it has its size and enough of its triples.
+Candidates are joined back to their words, since related licenses differ in a
+word or two: those words must be the same as in the notice.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import settled
+from .common import BROADCAST_IDS, settled
 
 GRAM = 3
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -40,11 +42,23 @@ NOTICES = [
             "that the following conditions are met"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
             "Public License as published by the Free Software Foundation"),
+    ("lgpl", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+             "General Public License as published by the Free Software Foundation"),
+    ("agpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+             "General Public License as published by the Free Software Foundation"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("cc-by-nd", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    ("cc-by-nc-sa", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 "
+                    "International License"),
+    ("cc-by-nc-nd", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 "
+                    "International License"),
 ]
 
+# Words that tell related licenses apart, in all their spellings.
+TELLING = ["non ?commercial", "share ?alike", "no ?deriv", "lesser|library general", "affero"]
+
 
 def words_of(text: Column) -> Column:
     """Words of a text, with A-Z in lower case; none for a null."""
@@ -87,7 +101,8 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     start, end = F.col("diagonal") + F.col("ats")[0], F.col("diagonal") + F.element_at("ats", -1) + GRAM - 1
     whole = diagonals.where("phrase and size(ats) = grams").select(
         "id", "label", "phrase", start.alias("first"), end.alias("last"), F.lit(1.0).alias("covered"))
-    spans = notice_spans(diagonals.where("not phrase"))
+    spans = verified(notice_spans(diagonals.where("not phrase")), docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")),
+                     [text for _, text in [*phrases, *notices]])
     return whole.unionByName(one_per_place(spans).select(whole.columns))
 
 
@@ -119,6 +134,30 @@ def notice_spans(diagonals: DataFrame) -> DataFrame:
         F.col("covered") >= COVERED)
 
 
+def verified(spans: DataFrame, docs: DataFrame, templates: list[str]) -> DataFrame:
+    """Spans whose telling words are those of their template."""
+    spans = settled(spans)
+    found = spans.groupBy("id").agg(F.collect_list(F.struct(*[c for c in spans.columns if c != "id"])).alias("spans"))
+    if spans.count() <= BROADCAST_IDS:
+        found = F.broadcast(found)  # the texts stay where they are
+
+    def read(words: Column) -> Column:
+        def text(span: Column) -> Column:
+            inside = F.slice(words, span["first"] + 1, span["last"] - span["first"] + 1)
+            # a notice that ends in other words than the template may have its telling words there
+            after = F.array_join(F.slice(words, span["last"] + 2, span["missing"]), " ")
+            return F.concat_ws(" ", F.array_join(inside, " "), F.substring_index(after, "licen", 1))
+        return F.transform("spans", lambda span: F.struct(span.alias("span"), text(span).alias("words")))
+
+    # the words are a lambda's argument, so each text is split once and not for each span
+    texts = docs.withColumnRenamed("id", "doc").join(found, F.col("doc").eqNullSafe(F.col("id"))).select(
+        "id", F.explode(F.transform(F.array(words_of(F.col("text"))), read)[0]).alias("read"))
+    told = F.concat(*[F.when(F.col("read.words").rlike(t), F.lit(f"{i} ")).otherwise("") for i, t in enumerate(TELLING)])
+    wanted = F.array(*[F.lit("".join(f"{i} " for i, t in enumerate(TELLING) if re.search(t, " ".join(re.findall(WORD, text.lower())))))
+                       for text in templates])
+    return texts.where(told == F.get(wanted, F.col("read.span.template"))).select("id", "read.span.*")
+
+
 def one_per_place(spans: DataFrame) -> DataFrame:
     """The best of the overlapping spans of a template."""
     before = Window.partitionBy("id", "template").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)

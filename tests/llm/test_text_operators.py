@@ -58,6 +58,17 @@ def test_license_phrases_and_notices(make_docs):
     assert license_report(make_docs()).count() == 0
 
 
+def test_related_licenses_are_told_apart(make_docs):
+    texts = {label: text for label, text in NOTICES}
+    cc = "This work is licensed under a Creative Commons Attribution"
+    more = {f"{cc}-Noncommercial-Share Alike 3.0 Unported License.": "cc-by-nc-sa", f"{cc}-Non-Commercial 4.0 International License": "cc-by-nc",
+            f"{cc} 3.0 Unported License. No derivatives here.": "cc-by", f"{cc}-NonCommercial 2.5 Generic": "cc-by-nc",
+            texts["gpl"].replace("GNU", "GNU Library"): "lgpl", f"{texts['cc-by']}. {texts['cc-by-nc']}": "cc-by,cc-by-nc"}
+    wanted = [*((text, label) for label, text in texts.items()), *more.items()]
+    rows = {r.doc_id: r.labels for r in license_report(make_docs(*(text for text, _ in wanted))).collect()}
+    assert [rows[i] for i in range(len(wanted))] == [label for _, label in wanted]
+
+
 def test_each_of_many_repeated_notices_is_found(make_docs):
     line = "Licensed under a Creative Commons Attribution 4.0 International License."
     docs = make_docs(line, "\n".join([line] * 5), "\n".join([line] * 20), "\n".join([NOTICES[0][1]] * 3))
