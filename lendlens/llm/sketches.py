@@ -1,6 +1,9 @@
 """Document fingerprints that tell which paragraphs differ.
 
-A fingerprint is an invertible Bloom lookup table of paragraph digests.  Each
+Paragraphs are cut at sentence ends and stay of bounded length, so a change
+costs only the piece it is in, also in a text on one line.
+
+A fingerprint is an invertible Bloom lookup table of the pieces' digests.  Each
 digest is added to three cells; a cell keeps the number, the XOR of its
 digests and the XOR of their checks.  Subtracting the tables of two versions
 cancels what they share.  A cell with one digest left gives it away, and taking
@@ -21,14 +24,26 @@ from .common import settled
 
 FINGERPRINT_CELLS = 12
 FIRST_CELLS = 12
+SENTENCE_END = r"\n|(?<=[.!?…])[^\S\n]+|(?<=[。！？])"
+LONGEST = 1000  # characters of a piece
+WORDS = 16  # of a piece of a longer sentence, on average
 PART = 16  # digests of both versions in one table, about
 CELL = "struct<n: int, digest: bigint, check: bigint>"
 
 
+def _cut(sentence: Column) -> Column:
+    """Pieces of a long sentence.  It is cut after words chosen by their hash, so cuts away from a change stay."""
+    words = F.transform(F.split(sentence, " "), lambda w: F.when(
+        F.pmod(F.xxhash64(w), F.lit(WORDS)) == 0, F.concat(w, F.lit("\n"))).otherwise(w))
+    return F.regexp_extract_all(F.array_join(words, " "), F.lit(f".{{1,{LONGEST}}}"), F.lit(0))
+
+
 def paragraph_digests(text: Column) -> Column:
-    """Digests of the different non-empty lines of a text; none for a null."""
-    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda p: p != "")
-    return F.array_sort(F.array_distinct(F.transform(lines, lambda p: F.xxhash64(p))))
+    """Digests of the different pieces of a text's lines, which end with a sentence; none for a null."""
+    sentences = F.filter(F.split(F.coalesce(text, F.lit("")), SENTENCE_END), lambda s: s != "")
+    digests = F.transform(sentences, lambda s: F.when(F.length(s) <= LONGEST, F.array(F.xxhash64(s))).otherwise(
+        F.transform(_cut(s), lambda p: F.xxhash64(p))))
+    return F.array_sort(F.array_distinct(F.flatten(digests)))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -166,3 +166,16 @@ def test_sketches_recover_exactly_the_differing_paragraphs(spark):
         assert sorted(found.get(key, [])) == sorted(a ^ b)
         assert near[key] == (len(a & b) / len(a | b) if a | b else 1.0)
         assert same == (a == b)
+
+
+def test_a_change_inside_a_long_line_leaves_the_rest_alike(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(2000)]
+    sentences = [" ".join(words[i:i + 10]) + "." for i in range(0, 2000, 10)]
+    rows = [(0, " ".join(sentences), " ".join([*sentences[:100], "One more.", *sentences[100:]])),
+            (1, " ".join(words), " ".join([*words[:1000], "more", *words[1000:]])),
+            (2, "x" * 5000, "x" * 5000 + "y")]
+    pairs = spark.createDataFrame(rows, "key long, x string, y string").select(
+        "key", paragraph_digests(F.col("x")).alias("a"), paragraph_digests(F.col("y")).alias("b"))
+    near = {r.key: r.likeness for r in likeness(pairs).collect()}
+    assert near[0] == 200 / 201 and 0.9 < near[1] < 1 and near[2] == 0.5
