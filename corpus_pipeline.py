@@ -24,7 +24,7 @@ MIN_LANGUAGE_SCORE = 0.4  # a text of one short word in a known language still p
 
 
 def identified_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language can be told; texts without a letter go."""
+    """Documents whose language can be told; without any labelled text to learn from, all that have a letter."""
     return keep_identified(docs, fit_language_model(docs.where(training_fold())), MIN_LANGUAGE_SCORE)
 
 

@@ -177,6 +177,11 @@ def training_fold(id_col: str = "doc_id", folds: int = 5) -> Column:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float, text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that have no identifiable language or a score below ``min_score``."""
+    """``docs`` without the rows that have no identifiable language or a score below ``min_score``.
+
+    A model without labels can tell no language, so then only null and letterless texts go.
+    """
+    if not model.labels:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
     found = docs.select(F.struct("*").alias("row"), language_of(model, F.col(text_col)).alias("found"))
     return found.where((F.col("found.lang_pred") != UNKNOWN) & (F.col("found.score") >= min_score)).select("row.*")

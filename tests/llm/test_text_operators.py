@@ -6,6 +6,7 @@ import itertools
 import random
 import re
 
+import corpus_pipeline
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -43,6 +44,12 @@ def test_language_without_anything_to_learn_from(make_docs):
     assert [r.f.lang_pred for r in make_docs("words").select(language_of(model, F.col("text")).alias("f")).collect()] == ["und"]
 
 
+def test_documents_without_any_language_label_are_kept(spark, make_docs):
+    docs = make_docs("some words", None, "12 $", "", "ñandú").withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identified_language(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 4]
+
+
 def test_license_phrases_and_notices(make_docs):
     notice = re.sub("free of charge", "free of any charge", NOTICES[0][1])  # one word more
     texts = ["Released UNDER the MIT-license. cc by nc, cc by nc", "under the mit x license", None, "", notice + " end",
