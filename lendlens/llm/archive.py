@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
+HIDDEN = re.compile(r"""<!--|<(script|style)\b|<(template|noscript|svg)\b(?>(?:[^>"']++|"[^"]*+"|'[^']*+')*+>|[^<>]*+>|)""", re.I)
+ENDS = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "template", "noscript", "svg")}
+ENDS[""] = re.compile("-->")
 BLOCKS = re.compile(r"</?(?:p|div|br|h[1-6]|li|ul|ol|tr|table|article|section|header|footer|nav|title|pre|blockquote|"
                     r"main|aside|hr|dd|dt|dl|form)\b", re.I)
 TAGS = re.compile(r"""<[a-z/!?](?:[^>"']++|"[^"]*+"|'[^']*+')*+>|<[a-z/!?][^<>]*+>""", re.I)
@@ -23,9 +25,29 @@ BLANKS = re.compile(r"[^\S\n]+")
 LINES = re.compile(r" ?\n[ \n]*")
 
 
+def without_hidden(page: str) -> str:
+    """A page without comments and elements that show no text.
+
+    Comments, scripts and styles that never close run to the end of the page.
+    Of other elements that never close, and of an empty ``<svg/>``, only the tag is hidden.
+    """
+    kept, at, look, endless = [], 0, 0, set()
+    while start := HIDDEN.search(page, look):
+        name, look = (start[1] or start[2] or "").lower(), start.end()
+        if name in endless or name == "svg" and start[0].endswith("/>"):
+            continue
+        end = ENDS[name].search(page, look)
+        if end is None and start[2]:
+            endless.add(name)  # later ones have no end either
+            continue
+        kept += [page[at:start.start()], " "]
+        at = look = end.end() if end else len(page)
+    return "".join([*kept, page[at:]])
+
+
 def visible_text(page: str | None) -> str:
     """Text of an HTML page, a line per block element; empty for a null page."""
-    text = TAGS.sub(lambda tag: "\n" if BLOCKS.match(tag[0]) else "", HIDDEN.sub(" ", page or ""))
+    text = TAGS.sub(lambda tag: "\n" if BLOCKS.match(tag[0]) else "", without_hidden(page or ""))
     return LINES.sub("\n", BLANKS.sub(" ", html.unescape(text))).strip()
 
 

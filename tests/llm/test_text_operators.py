@@ -139,6 +139,14 @@ def test_visible_text():
     assert visible_text(None) == visible_text("") == "" and visible_text("a < b") == "a < b"
 
 
+def test_text_after_an_empty_or_unclosed_element_is_kept():
+    assert visible_text('<p>one</p><svg class="i"/><p>two</p>') == "one\ntwo"
+    assert visible_text('<p>one</p><svg a="x>y" /><p>two</p><SVG><title>icon</title></SVG><p>three</p>') == "one\ntwo\nthree"
+    assert visible_text("<p>one</p><noscript><p>two</p>") == "one\ntwo"
+    assert visible_text("one<script/>two") == visible_text("one<!-- two") == "one"
+    assert visible_text("<svg>" * 100_000 + "end") == "end"
+
+
 def test_archive_records_point_to_their_response(spark):
     # made-up responses
     rows = [("<urn:uuid:1>", "http://a.example/", "2026-01-01T00:00:00Z", "HTTP/1.1 200 OK\r\nServer: x", "<p>Hé</p>", 1),
