@@ -48,6 +48,13 @@ class PerfectHash:
 
     levels: list[np.ndarray]
 
+    def __post_init__(self) -> None:
+        # counted once, so that a lookup takes the same time among any number of keys
+        self.ranks, below = [], 0
+        for bits in self.levels:
+            self.ranks.append(np.cumsum(bits) + (below - 1))
+            below += int(bits.sum())
+
     @classmethod
     def build(cls, keys: np.ndarray) -> PerfectHash:
         """Over different keys.  Keys that share a bit with another key move on to the next level."""
@@ -62,12 +69,12 @@ class PerfectHash:
 
     def slots(self, keys: np.ndarray) -> np.ndarray:
         """The slot of each key from 0 to the number of keys; -1 for keys that are surely foreign."""
-        slots, open_, below = np.full(len(keys), -1, np.int64), np.arange(len(keys)), 0
+        slots, open_ = np.full(len(keys), -1, np.int64), np.arange(len(keys))
         for level, bits in enumerate(self.levels):
             place = (mix(keys[open_], level) % np.uint64(len(bits))).astype(np.int64)
             here = bits[place]
-            slots[open_[here]] = below + np.cumsum(bits)[place[here]] - 1
-            open_, below = open_[~here], below + int(bits.sum())
+            slots[open_[here]] = self.ranks[level][place[here]]
+            open_ = open_[~here]
         return slots
 
 

@@ -53,6 +53,13 @@ def test_perfect_hash_gives_each_key_its_own_slot():
     assert PerfectHash.build(keys[:0]).slots(keys[:3]).tolist() == [-1, -1, -1]
 
 
+def test_lookups_do_not_count_the_bits_again(monkeypatch):
+    keys = np.arange(1000)
+    perfect = PerfectHash.build(keys)
+    monkeypatch.setattr(np, "cumsum", None)
+    assert sorted(perfect.slots(keys)) == list(range(1000))
+
+
 def test_token_files_round_trip(spark, make_docs, tokenizers_dir, scratch):
     path, rng = f"{tokenizers_dir}/{FILES[1]}", random.Random(4)
     texts = {i * 7 - 50: rng.choice([None, "", "some words " * rng.randint(1, 60)]) for i in range(200)}
