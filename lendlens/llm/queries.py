@@ -8,20 +8,26 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..plans.tables import table_path
 from ..session import shared_root
+from .alignment import align_texts, rate_links
 from .bpe import encode_and_decode
-from .common import read_documents
+from .common import read_documents, settled
 from .exact_dedup import copy_groups
 from .licenses import license_report
 from .language import fit_language_model, language_of, training_fold
 from .packing import pack, token_pieces
+from .repeats import without_repeats
 from .sharding import plan_reshard, row_bytes, write_shards
 from .simhash import near_duplicate_groups
 from .token_files import read_token_files, write_token_files
+from .vector_codes import encode_vectors
 
 SEQUENCE_TOKENS = 2048
 SHINGLE_WORDS, MAX_BITS = 4, 4
 OLD_SHARDS, NEW_SHARDS = 16, 24
+PASSAGE_WORDS = 35
+VECTOR_PARTS, ENTRIES, ROUNDS, SCALE = 4, 256, 4, 1024
 
 
 def tokenizer_path(name: str) -> str:
@@ -84,3 +90,28 @@ def reshard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """License phrases and notices in every document."""
     return license_report(read_documents(spark, data_dir))
+
+
+def compress_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product codes of all usable embeddings, with the error that each label's codes make in sum."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings")).select("vec_id", "label", "embedding")
+    coded, books = encode_vectors(vectors, VECTOR_PARTS, ENTRIES, ROUNDS, SCALE)
+    digits = F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0"))
+    rows = settled(coded.select("vec_id", "label", F.array_join(digits, "").alias("code"), "error"))
+    by_label = rows.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return rows.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(books.digest() if books else None).alias("codebooks_sha256"))
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level tokenizer's tokens line up with a sentencepiece one's in every document."""
+    aligned = align_texts(read_documents(spark, data_dir), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return rate_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that also stand elsewhere."""
+    rest = without_repeats(read_documents(spark, data_dir), PASSAGE_WORDS)
+    return rest.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
