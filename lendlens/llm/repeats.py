@@ -36,7 +36,6 @@ BUCKET_WORDS = 1 << 22  # words of the corpus for each bucket of hashes
 REMEMBERED = 400_000  # word hashes per Python worker
 ASKED = "bucket long, block long, hashes binary"
 ANSWER = "block long, hashes binary"
-CODEC = "zstd"
 
 
 class WordHashes(dict):
@@ -81,7 +80,7 @@ class Block:
 
     def __init__(self, row: pd.Series, window: int):
         self.ids, self.counts, self.window = row["ids"], np.asarray(row["counts"], np.int64), window
-        body = pa.decompress(row["body"], decompressed_size=int(row["size"]), codec=CODEC, asbytes=True)
+        body = pa.Codec("zstd").decompress(row["body"], int(row["size"]), asbytes=True)
         self.words = body.split()
         self.hashes = np.fromiter(map(WORD_HASHES.__getitem__, self.words), np.uint64, len(self.words))
         ends = np.repeat(np.cumsum(self.counts), self.counts)
@@ -122,7 +121,7 @@ def text_blocks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             body = b" ".join(texts)
             return pa.RecordBatch.from_arrays(
                 [pa.array([ids], pa.list_(pa.string())), pa.array([counts], pa.list_(pa.int64())),
-                 pa.array([pa.compress(body, codec=CODEC, asbytes=True)], pa.binary()), pa.array([len(body)], pa.int64())],
+                 pa.array([pa.Codec("zstd", 3).compress(body, asbytes=True)], pa.binary()), pa.array([len(body)], pa.int64())],
                 ["ids", "counts", "body", "size"])
 
         for batch in batches:
@@ -149,9 +148,10 @@ def _joined(hashes: pd.Series) -> np.ndarray:
 
 def _repeated(bucket: pd.DataFrame) -> pd.DataFrame:
     """For each block that asked, those of its hashes that were asked about more than once."""
-    found = np.sort(_joined(bucket["hashes"]))
-    found = np.unique(found[1:][found[1:] == found[:-1]])
-    answers = [np.intersect1d(np.frombuffer(h, np.uint64), found).tobytes() for h in bucket["hashes"]]
+    hashes = _joined(bucket["hashes"])
+    _, which, times = np.unique(hashes, return_inverse=True, return_counts=True)
+    repeated, ends = times[which] > 1, np.cumsum(bucket["hashes"].map(len)) // 8
+    answers = [h[r].tobytes() for h, r in zip(np.split(hashes, ends[:-1]), np.split(repeated, ends[:-1]))]
     return pd.DataFrame({"block": bucket["block"], "hashes": answers})[[bool(a) for a in answers]]
 
 
@@ -207,9 +207,11 @@ def without_repeats(docs: DataFrame, window: int, id_col: str = "doc_id", text_c
     for before, length in zip([None, *lengths], lengths):
         if before:
             asked = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(extend(before, length), ASKED)
-        answers = settled(asked.groupBy("bucket").applyInPandas(_repeated, ANSWER))
-        if answers.isEmpty():
-            break
+        answers = asked.groupBy("bucket").applyInPandas(_repeated, ANSWER)
+        if length < window:
+            answers = settled(answers)  # few; the last ones are read once
+            if answers.isEmpty():
+                break
     done = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
         finish, "id string, n_words long, n_removed long, kept string")
     return done.select(F.col("id").cast(docs.schema[id_col].dataType).alias(id_col), "n_words", "n_removed", "kept")
