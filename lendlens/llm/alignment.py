@@ -9,18 +9,18 @@ before), closed groups, and an open suffix (tokens after its last common end).
 Fragments join associatively: a suffix and the next prefix make one group.  So
 ranges of a very long text are read by different tasks and joined as a tree.
 
-Both tokenizers treat the parts of a text between cut places (see ``UNIT``)
-independently, so the alignment of each different part is found once per worker.
+A range is tokenized from the last cut place before it to the next one after it.
+Cut places lie before a space or line end that follows another character; neither
+tokenizer has a token across one, so tokens are those of the whole text.
 """
 
 from __future__ import annotations
 
 import functools
 import json
-import os
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -29,13 +29,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .common import BROADCAST_IDS, settled
-from .encoding import byte_symbols
+from .encoding import DEFAULT_SPLIT, byte_symbols
 
-# A part begins with white space and ends before the next space or line end that follows another character.
-UNIT = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
-RANGE_CHARS = 1 << 16  # of a long text that one fragment covers
+RANGE_CHARS = 1 << 16  # of a long text that one fragment covers, or more if it has no cut place
 JOINED_AT_ONCE = 16  # fragments that one step of the tree joins
-REMEMBERED = 300_000  # parts per Python worker
 PAIR = 1 << 32  # a pair of ids is the first times this, plus the second
 
 Tokens = tuple[tuple[int, ...], tuple[int, ...]]  # ids of both kinds
@@ -79,101 +76,77 @@ class Fragment:
         return "" if self.closed is None else group_text(self.prefix) + self.closed
 
 
-@dataclass
-class Part:
-    """Tokens of one part: ids and end bytes of both kinds, its groups as text and its links."""
-
-    a: list[int]
-    b: list[int]
-    a_ends: np.ndarray
-    b_ends: np.ndarray
-    groups: str = field(init=False)
-    links: bytes = field(init=False)
-
-    def __post_init__(self) -> None:
-        _, i, j = np.intersect1d(self.a_ends, self.b_ends, assume_unique=True, return_indices=True)
-        cuts = zip([0, *(i + 1)], i + 1, [0, *(j + 1)], j + 1)
-        self.groups = "".join(f";{group_text((self.a[p:q], self.b[r:s]))}" for p, q, r, s in cuts)
-        self.links = (np.array(self.a, np.int64)[i] * PAIR + np.array(self.b, np.int64)[j]).tobytes()
-
-    def between(self, start: int, end: int) -> tuple[Fragment, Part]:
-        """The fragment of the tokens that end after ``start`` and not after ``end``, and those tokens."""
-        i, j = (np.searchsorted(x, [start, end], "right") for x in (self.a_ends, self.b_ends))
-        part = Part(self.a[i[0]:i[1]], self.b[j[0]:j[1]], self.a_ends[i[0]:i[1]], self.b_ends[j[0]:j[1]])
-        common = np.intersect1d(part.a_ends, part.b_ends)
-        if not len(common):
-            return Fragment((tuple(part.a), tuple(part.b))), part
-        first, last = ([np.searchsorted(x, c, "right") for x in (part.a_ends, part.b_ends)] for c in (common[0], common[-1]))
-        closed = part.groups.split(";", 2)[2:]
-        return Fragment((tuple(part.a[:first[0]]), tuple(part.b[:first[1]])), "".join(";" + c for c in closed),
-                        (tuple(part.a[last[0]:]), tuple(part.b[last[1]:]))), part
-
-
-class Aligner(dict):
-    """Alignments of the parts met so far by their text; None where tokens do not give back the text."""
+def _merges_by_id(spec: dict) -> bool:
+    """True if later merges give higher ids, so that an id is also the rank of its merge."""
+    merged = [spec["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in spec["merges"]]
+    return merged == sorted(merged)
+
+
+class Aligner:
+    """Both tokenizers, and the bytes and lengths of their tokens."""
 
     def __init__(self, byte_file: str, piece_file: str):
-        super().__init__()
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one worker per core
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self.a = Tokenizer.from_file(byte_file)
-        self.a.encode_special_tokens = True
-        self.b = SentencePieceProcessor(model_file=piece_file)
+        with open(byte_file, encoding="utf-8") as f:
+            spec = json.load(f)
+        special = {t["content"] for t in spec["added_tokens"]}
         of_symbol = {s: b for b, s in byte_symbols().items()}
-        self.a_bytes = {i: bytes(of_symbol[c] for c in t) if all(c in of_symbol for c in t) else t.encode()
-                        for t, i in self.a.get_vocab().items()}
+        ranks = {bytes(map(of_symbol.__getitem__, t)): i for t, i in spec["model"]["vocab"].items() if t not in special}
+        if not _merges_by_id(spec["model"]) or spec["normalizer"]:
+            raise ValueError(f"{byte_file} is no plain byte-level vocabulary in the order of its merges")
+        self.a = Encoding("a", pat_str=DEFAULT_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.b = SentencePieceProcessor(model_file=piece_file)
+        self.a_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.a_sizes[list(ranks.values())] = list(map(len, ranks))
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(pieces)]
+        self.b_sizes = np.array(list(map(len, self.b_bytes)))
         if any(re.search(rb"[^\s] |.\n|\n.", b) for b in self.b_bytes):
             raise ValueError(f"{piece_file} has pieces across words or lines, so texts can't be read in parts")
-
-    def __missing__(self, text: str) -> Part | None:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        a = self.a.encode(text, add_special_tokens=False).ids
-        # the second tokenizer puts a space before what it reads; a line end keeps it apart from the part
-        b = self.b.encode("\n" + text)[2:]
-        a_bytes, b_bytes, whole = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b], text.encode()
-        part = None
-        if b"".join(a_bytes) == whole == b"".join(b_bytes):
-            part = Part(a, b, *(np.cumsum([len(x) for x in tokens]) for tokens in (a_bytes, b_bytes)))
-        if len(text) < 100:
-            self[text] = part
-        return part
+        # ids as text: inside a group and at the end of their side of it
+        self.a_text = [f"{i}{mark}" for mark in ",|" for i in range(len(self.a_sizes))]
+        self.b_text = [f"{i}{mark}" for mark in ",;" for i in range(len(pieces))]
+        self.text = self.a_text + self.b_text
+
+    def groups(self, a: np.ndarray, b: np.ndarray, a_last: np.ndarray, b_last: np.ndarray) -> str:
+        """Groups as text, from ids of both kinds and the places of each group's last ones."""
+        if not len(a_last):
+            return ""
+        a_ends, b_ends = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        a_ends[a_last], b_ends[b_last] = 1, 1
+        a_group, b_group = np.cumsum(a_ends) - a_ends, np.cumsum(b_ends) - b_ends
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + np.concatenate([[0], b_last + 1])[a_group]] = a + a_ends * len(self.a_sizes)
+        order[np.arange(len(b)) + (a_last + 1)[b_group]] = b + b_ends * len(self.b_sizes) + len(self.a_text)
+        return "".join(map(self.text.__getitem__, order.tolist()))[:-1]
 
     def align(self, text: str, start: int = 0, end: int | None = None) -> tuple[Fragment, int, int, np.ndarray] | None:
         """Fragment, numbers of tokens of both kinds, and links of the tokens that end after character ``start``
         and not after ``end``; None if tokens do not give back the text.
 
-        ``text`` begins and ends at cut places, and only its first and last part lie partly outside the range.
+        ``text`` begins and ends at places where neither tokenizer joins characters.
         """
-        units = UNIT.findall(text)
-        parts = list(map(self.__getitem__, units))
-        if None in parts:
+        # the second tokenizer puts a space before what it reads; a line end keeps it apart from the text
+        a, b = np.array(self.a.encode_ordinary(text), np.int64), self.b.encode("\n" + text)[2:]
+        if b"".join(map(self.b_bytes.__getitem__, b)) != text.encode():
             return None
-        before, after = Fragment(), Fragment()
-        if end is not None and end < len(text):
-            from_, unit = len(text) - len(units[-1]), units.pop()
-            after, parts[-1] = parts[-1].between(
-                len(unit[:max(0, start - from_)].encode()), len(unit[:end - from_].encode()))
-            if start > from_:
-                start = 0
-        if start and units:
-            before, parts[0] = parts[0].between(len(units.pop(0)[:start].encode()), 1 << 62)
-            inner = parts[1:1 + len(units)]
-        else:
-            inner = parts[:len(units)]
-        groups = "".join([p.groups for p in inner])
-        if groups:
-            first, rest = groups[1:].partition(";")[::2]
-            a, b = (tuple(map(int, ids.split(","))) for ids in first.split("|"))
-            before += Fragment((a, b), rest and ";" + rest)
-        links = np.frombuffer(b"".join([p.links for p in parts]), np.int64)
-        return before + after, sum([len(p.a) for p in parts]), sum([len(p.b) for p in parts]), links
-
+        b = np.array(b, np.int64)
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        if end is not None:
+            limits = [len(text[:at].encode()) for at in (start, end)]
+            own_a, own_b = (slice(*np.searchsorted(ends, limits, "right")) for ends in (a_ends, b_ends))
+            a, b, a_ends, b_ends = a[own_a], b[own_b], a_ends[own_a], b_ends[own_b]
+        _, i, j = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
+        links = a[i] * PAIR + b[j]
+        if not len(i):
+            return Fragment((tuple(a.tolist()), tuple(b.tolist()))), len(a), len(b), links
+        first, last = (i[0] + 1, j[0] + 1), (i[-1] + 1, j[-1] + 1)
+        rest = self.groups(a[first[0]:last[0]], b[first[1]:last[1]], i[1:] - first[0], j[1:] - first[1])
+        return Fragment((tuple(a[:first[0]].tolist()), tuple(b[:first[1]].tolist())), rest and ";" + rest,
+                        (tuple(a[last[0]:].tolist()), tuple(b[last[1]:].tolist()))), len(a), len(b), links
 
 
 @functools.lru_cache(maxsize=2)
@@ -185,7 +158,7 @@ def aligner(byte_file: str, piece_file: str) -> Aligner:
 def cut_ranges(text: str, size: int) -> Iterator[tuple[str, int, int]]:
     """Ranges of ``size`` characters, as the text between the cut places around each and its start and end in there.
 
-    A range that lies inside one part goes on to that part's end.
+    A range without a cut place goes on to the next one.
     """
     def is_cut(at: int) -> bool:
         return at in (0, len(text)) or (text[at] in " \n" and not text[at - 1].isspace())

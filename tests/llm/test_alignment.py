@@ -7,8 +7,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
-from lendlens.llm.alignment import PAIR, UNIT, Fragment, align_texts, aligner, cut_ranges, group_text, rate_links
+from lendlens.llm.alignment import PAIR, Fragment, align_texts, aligner, cut_ranges, group_text, rate_links
 
 LETTERS = list("ab  \n\té漢字x\r \x1c1'.,ß<>|😀")
 
@@ -18,10 +19,19 @@ def files(tokenizers_dir):
     return f"{tokenizers_dir}/byte_bpe_50k.json", f"{tokenizers_dir}/piece_bpe_32k.model"
 
 
+@pytest.fixture(scope="module")
+def find(files):
+    """The aligner, and beside it the library that the first file was made for."""
+    found = aligner(*files)
+    found.library = Tokenizer.from_file(files[0])
+    found.library.encode_special_tokens = True
+    return found
+
+
 def whole_alignment(find, text):
     """Groups as text, numbers of tokens and links of a text that is tokenized at once; None without tokens."""
-    a, b = find.a.encode(f" {text}", add_special_tokens=False).ids, find.b.encode(text or "")
-    parts = [find.a_bytes[i] for i in a], [find.b_bytes[i] for i in b]
+    a, b = find.library.encode(f" {text}", add_special_tokens=False).ids, find.b.encode(text or "")
+    parts = [find.a.decode_single_token_bytes(i) for i in a], [find.b_bytes[i] for i in b]
     if not text or any(b"".join(p) != f" {text}".encode() for p in parts):
         return None
     ends, others = ([int(x) for x in np.cumsum([len(t) for t in p])] for p in parts)
@@ -40,8 +50,8 @@ def odd_texts(number):
     return [*texts, "don't <|endoftext|> </s> <0x0A> x", "made▁up", " a", " ", "  ", "\n", "\r\n a", "a\r\nb", None, ""]
 
 
-def test_fragments_of_any_ranges_join_to_the_whole(files):
-    find, rng = aligner(*files), random.Random(5)
+def test_fragments_of_any_ranges_join_to_the_whole(find):
+    rng = random.Random(5)
     for text in odd_texts(1500):
         expected = whole_alignment(find, text)
         if expected is None:
@@ -53,11 +63,10 @@ def test_fragments_of_any_ranges_join_to_the_whole(files):
             fragments[at:at + 2] = [fragments[at] + fragments[at + 1]]
         assert (fragments[0].text(), sum(f[1] for f in found), sum(f[2] for f in found),
                 [x for f in found for x in f[3].tolist()]) == expected
-        assert "".join(UNIT.findall(text)) == text
 
 
-def test_links_are_counted_over_all_texts(make_docs, files):
-    find, texts = aligner(*files), [*odd_texts(150), "over and over " * 4000, "漢字" * 3000, "a a▁ " * 900]
+def test_links_are_counted_over_all_texts(make_docs, files, find):
+    texts = [*odd_texts(150), "over and over " * 4000, "漢字" * 3000, "a a▁ " * 900]
     expected = [whole_alignment(find, t) for t in texts]
     counts = Counter(x for e in expected if e for x in e[3])
     most = {}
