@@ -173,9 +173,7 @@ def test_sketches_recover_exactly_the_differing_paragraphs(spark):
         "key", paragraph_digests(F.col("x")).alias("a"), paragraph_digests(F.col("y")).alias("b"),
         fingerprint(paragraph_digests(F.col("x"))).alias("f"), fingerprint(paragraph_digests(F.col("y"))).alias("g")).cache()
     sides = {r.key: (set(r.a), set(r.b), r.f == r.g) for r in pairs.collect()}
-    found = {}
-    for r in differing_digests(pairs).collect():
-        found.setdefault(r.key, []).extend(r.found)
+    found = {r.key: r.found for r in differing_digests(pairs).collect()}
     near = {r.key: r.likeness for r in likeness(pairs).collect()}
     for key, (a, b, same) in sides.items():
         assert sorted(found.get(key, [])) == sorted(a ^ b)
@@ -183,6 +181,14 @@ def test_sketches_recover_exactly_the_differing_paragraphs(spark):
         assert same == (a == b)
 
 
+def test_sketches_of_repeated_keys_digests_and_no_rows(spark):
+    pairs = spark.createDataFrame([(1, [5, 5, 6], [6]), (1, [5, 6], [6]), (1, None, [7, 7]), (2, None, None)],
+                                  "key long, a array<bigint>, b array<bigint>")
+    assert sorted((r.key, r.found) for r in differing_digests(pairs).collect()) == [(1, [5]), (1, [5]), (1, [7]), (2, [])]
+    assert sorted(r.likeness for r in likeness(pairs).collect()) == [0.0, 0.5, 0.5, 1.0]
+    assert likeness(pairs.limit(0)).count() == differing_digests(pairs.limit(0)).count() == 0
+
+
 def test_a_change_inside_a_long_line_leaves_the_rest_alike(spark):
     rng = random.Random(6)
     words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(2000)]
