@@ -11,25 +11,33 @@
   dashboard tables as ordered, headered CSV files.
 * ``export_stored_scores_job``: the same files from the scores that
   ``training_job`` stored.
+* ``calibrated_benefit_job``: scores calibrated to observed default rates, and
+  the collections benefit on them.
+* ``loan_default_training_job``: a model of the lender's own outcomes, tested on
+  loans that are younger than those it learned from.
 
-Outputs are committed versions below a job folder (see
+But for the dashboard files, outputs are committed versions below a job folder (see
 ``lendlens.sources.stages``): a stopped job never leaves a partial table
 current, and a rerun writes a new version instead of deleting the old one.
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ..operators import cleaning, economics, features, metrics, models, reports, servicing, survival, tiers
-from ..schemas import BORROWERS_COLUMNS, BORROWERS_SCHEMA, REPAYMENT_COLUMNS, REPAYMENT_STATUSES
+from ..operators import calibration, cleaning, economics, features, metrics, models, reports, servicing, survival, tiers
+from ..schemas import BORROWERS_COLUMNS, BORROWERS_SCHEMA, MODEL_FEATURES, REPAYMENT_COLUMNS, REPAYMENT_STATUSES
 from ..session import ensure_checkpoint_dir, workspace
 from ..sources import stages
 from ..sources.extracts import combine_sources, read_raw_csv
-from .modeling import boosted_model, split_rows
+from .modeling import boosted_model, feature_rows, split_rows
+from .scoring import balance
 from .scoring import tiered as scorecard_tiers
+from .servicing import observed_default_durations
 from .tables import borrowers, extract_paths, input_signature, loans, raw_population, repayments, scenarios
 
 
@@ -46,15 +54,18 @@ def build_borrowers(raw: DataFrame) -> DataFrame:
     return features.engineer_features(cleaning.clean_borrowers(raw))
 
 
+def _check_keys(raw: DataFrame) -> None:
+    if not reports.key_violations(raw).isEmpty():
+        raise KeyViolationError("borrower key (source_flag, id) is NULL or repeated; nothing written")
+
+
 def load_borrowers_table(raw: DataFrame, table: str, borrowers_df: DataFrame | None = None) -> str:
     """Check the key of ``raw``, then write the borrowers table partitioned by source.
 
     Fails with ``KeyViolationError`` and writes nothing when any key is NULL
     or repeated.  Returns the committed version path.
     """
-    bad = reports.key_violations(raw).limit(1).count()
-    if bad:
-        raise KeyViolationError("borrower key (source_flag, id) is NULL or repeated; nothing written")
+    _check_keys(raw)
     b = borrowers_df if borrowers_df is not None else build_borrowers(raw)
     typed = b.select(*[F.col(f.name).cast(f.dataType) for f in BORROWERS_SCHEMA.fields])
     return stages.write_table(typed, table, partition_by=("source_flag",))
@@ -71,8 +82,9 @@ def etl_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> Da
 
 
 def etl_csv_job(spark: SparkSession, labeled_csv: str, unlabeled_csv: str, folder: str) -> DataFrame:
-    """The ETL job from delivered CSV extracts, each parsed once and stored typed below ``folder``."""
+    """The ETL job from delivered CSV extracts, stored typed below ``folder`` once their keys are known to hold."""
     parsed = combine_sources(read_raw_csv(spark, labeled_csv), read_raw_csv(spark, unlabeled_csv))
+    _check_keys(parsed)
     raw = spark.read.parquet(stages.write_table(parsed, f"{folder}/parsed"))
     return _load_and_report(spark, raw, folder)
 
@@ -188,9 +200,8 @@ DASHBOARD_SCHEMA = ("output_name string, line_no int, risk_tier string, revolvin
 def write_dashboard(spark: SparkSession, tiered: DataFrame, policy: economics.Policy, folder: str) -> DataFrame:
     """Write the three dashboard tables of a scored, tiered population; return every written row in file order.
 
-    Each run commits one new version of ``folder`` that holds exactly the files
-    ``<table>.csv``, so readers of the newest version never see files of two
-    runs.  The tables have a few rows per tier, whatever the population's size.
+    The files are ``<folder>/<table>.csv``; a new run replaces them.  The
+    tables have a few rows per tier, whatever the population's size.
     """
     tables = {
         "delinquency_by_tier_utilization": tiers.delinquency_by_tier_utilization(tiered),
@@ -199,13 +210,12 @@ def write_dashboard(spark: SparkSession, tiered: DataFrame, policy: economics.Po
     }
     lines = {name: df.collect() for name, df in tables.items()}
 
-    def write(path: str) -> None:
-        for name, df in tables.items():
-            numbered = spark.createDataFrame([(i, *row) for i, row in enumerate(lines[name])],
-                                             StructType([StructField("_line", LongType()), *df.schema.fields]))
-            stages.write_csv_file(numbered.coalesce(1).sortWithinPartitions("_line").drop("_line"), f"{path}/{name}.csv")
+    def numbered(name: str) -> DataFrame:
+        schema = StructType([StructField("_line", LongType()), *tables[name].schema.fields])
+        rows = spark.createDataFrame([(i, *row) for i, row in enumerate(lines[name])], schema)
+        return rows.coalesce(1).sortWithinPartitions("_line").drop("_line")
 
-    stages.write_version(spark, folder, write)
+    stages.replace_csv_files({name: numbered(name) for name in tables}, folder)
     columns = [field.split()[0] for field in DASHBOARD_SCHEMA.split(", ")]
     written = [{"output_name": name, "line_no": i, **row.asDict()} for name, rows in lines.items() for i, row in enumerate(rows, 1)]
     return spark.createDataFrame(
@@ -233,3 +243,84 @@ def export_stored_scores_job(spark: SparkSession, data_dir: str, folder: str | N
     policy = economics.policy_from_scenarios(scenarios(spark, data_dir))
     return write_dashboard(spark, stages.read_table(spark, f"{trained}/scored_borrowers"), policy,
                            folder or workspace(spark, "export-stored-scores", data_dir))
+
+
+def benefit_on_calibrated_scores(tiered: DataFrame, balance_at_risk: float | None, policy: economics.Policy,
+                                 folder: str) -> DataFrame:
+    """Store the calibration curve and every scored borrower's calibrated probability; return the benefit per tier."""
+    spark = tiered.sparkSession
+    curve = calibration.fit_calibration(features.labeled(tiered))
+    stages.write_table(curve.to_frame(spark).coalesce(1), f"{folder}/calibration_curve")
+    calibrated = tiered.where("default_proba is not null").select(
+        "source_flag", "id", "serious_dlq_2yrs", "default_proba", "risk_tier",
+        curve.apply(F.col("default_proba")).alias("calibrated_proba"))
+    stored = spark.read.parquet(stages.write_table(calibrated, f"{folder}/calibrated_borrowers"))
+    scores = economics.tier_statistics(stored).select("risk_tier", "mean_score", "observed_default_rate")
+    benefit = economics.net_benefit_by_tier(stored.withColumn("default_proba", F.col("calibrated_proba")), balance_at_risk, policy)
+    return benefit.join(scores, "risk_tier").select(
+        "risk_tier", "borrowers", "mean_score", F.col("mean_default_proba").alias("mean_calibrated"), "observed_default_rate",
+        "net_benefit").orderBy(tiers.tier_order())
+
+
+def calibrated_benefit_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Collections benefit per tier on scorecard scores that are calibrated to observed default rates."""
+    return benefit_on_calibrated_scores(
+        scorecard_tiers(spark, data_dir), balance(spark, data_dir), economics.policy_from_scenarios(scenarios(spark, data_dir)),
+        folder or workspace(spark, "calibrated-benefit", data_dir))
+
+
+HORIZON_MONTHS = 12
+HOLDOUT_FROM = datetime(2025, 1, 1, tzinfo=timezone.utc)
+LOAN_TERMS = ("principal", "n_installments", "period_days")
+LOAN_MODEL = models.BoostingParams(trees=40)
+
+
+def loan_outcomes(loans_df: DataFrame, durations: DataFrame, borrower_features: DataFrame) -> DataFrame:
+    """Every loan with what was known at origination, ``defaulted`` and its ``side``.
+
+    A loan defaulted if it was first 90 days late within ``HORIZON_MONTHS``.
+    Loans that were not observed that long are ``young`` and have no outcome;
+    of the others, those from ``HOLDOUT_FROM`` on are the ``holdout`` and the
+    earlier ones ``train``.  Features of unknown borrowers are missing.
+    """
+    defaulted = durations.where((F.col("event") == 1) & (F.col("duration_months") < HORIZON_MONTHS)).select(
+        "loan_id", F.lit(1).alias("late"))
+    owner = borrower_features.select("source_flag", F.col("id").alias("borrower_id"), *MODEL_FEATURES)
+    days = servicing.whole_days(F.col("originated_at"), servicing.instant(servicing.SERVICING_CUTOFF))
+    old = days >= HORIZON_MONTHS * servicing.MONTH_DAYS
+    side = F.when(~old, "young").when(F.col("originated_at") < servicing.instant(HOLDOUT_FROM), "train").otherwise("holdout")
+    rows = loans_df.join(defaulted, "loan_id", "left").join(owner, ["source_flag", "borrower_id"], "left")
+    return rows.select("loan_id", *[F.col(c).cast("double").alias(c) for c in (*LOAN_TERMS, *MODEL_FEATURES)], side.alias("side"),
+                       F.when(old, F.coalesce("late", F.lit(0))).alias("defaulted"))
+
+
+def train_on_outcomes(outcomes: DataFrame, folder: str, params: models.BoostingParams = LOAN_MODEL) -> DataFrame:
+    """Fit on ``train`` loans; store the model, its metrics on the holdout and the scores of young loans.
+
+    Returns the scored holdout.  ``outcomes`` is stored first, since it is read for each of these.
+    """
+    spark, inputs = outcomes.sparkSession, (*LOAN_TERMS, *MODEL_FEATURES)
+    rows = spark.read.parquet(stages.write_table(outcomes, f"{folder}/loan_outcomes"))
+    # always in the same order, as the model samples rows by their place
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    train = rows.where("side = 'train'").repartition(parts, "loan_id").sortWithinPartitions("loan_id")
+    if train.select("defaulted").distinct().count() < 2:
+        raise ValueError("the loans to learn from need some that defaulted and some that did not")
+    imputer = models.fit_median_imputer(train, inputs)
+    fitted = models.train_boosted_trees(imputer.transform(train), params, inputs, "defaulted")
+    stages.write_version(spark, f"{folder}/model", lambda path: fitted.save(f"{path}/model"))
+    stages.write_table(spark.createDataFrame(list(imputer.medians.items()), "feature string, median double").coalesce(1),
+                       f"{folder}/imputed_medians")
+    scored = models.predict_default_proba(fitted, imputer.transform(rows.where("side <> 'train'")), inputs)
+    stored = spark.read.parquet(stages.write_table(
+        scored.select("loan_id", "side", "defaulted", "default_proba"), f"{folder}/scored_loans", partition_by=("side",)))
+    holdout = stored.where("side = 'holdout'").select("loan_id", F.col("defaulted").cast("int").alias("defaulted"), "default_proba")
+    record = metrics.evaluate_classifier(holdout.withColumnRenamed("loan_id", "id"), "loan_default", label_col="defaulted")
+    stages.write_table(record.coalesce(1), f"{folder}/holdout_metrics")
+    return holdout
+
+
+def loan_default_training_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Predict at origination which loans default within twelve months; returns the younger, held-out loans with their scores."""
+    outcomes = loan_outcomes(loans(spark, data_dir), observed_default_durations(spark, data_dir), feature_rows(spark, data_dir))
+    return train_on_outcomes(outcomes, folder or workspace(spark, "loan-default-training", data_dir))

@@ -219,21 +219,15 @@ ORDER BY s.scenario_id, CASE t.risk_tier WHEN 'Low' THEN 1 WHEN 'Medium' THEN 2
 """
 
 COLLECTIONS_FUNNEL_SQL = ECONOMICS_CTE + """,
-stages(stage, spos, stage_type, notes) AS (VALUES
-  ('flagged', 1, 'observed_model_flag',
-   'Borrowers in the tier; 100% assumed contacted under the outreach policy.'),
-  ('contacted', 2, 'observed_model_flag',
-   'Borrowers in the tier; 100% assumed contacted under the outreach policy.'),
-  ('recovered', 3, 'model_projected',
-   'Projected, not observed: defaults prevented at a 20% payment-plan success rate.'),
-  ('written_off', 4, 'model_projected',
-   'Projected, not observed: defaults remaining after intervention (80% of expected defaults).'))
+stages(stage, spos, stage_type) AS (VALUES
+  ('flagged', 1, 'observed_model_flag'), ('contacted', 2, 'observed_model_flag'),
+  ('recovered', 3, 'model_projected'), ('written_off', 4, 'model_projected'))
 SELECT t.risk_tier, s.stage,
        round_even(CASE s.stage WHEN 'flagged' THEN t.n
                                WHEN 'contacted' THEN t.n * p.contact_fraction
                                WHEN 'recovered' THEN t.n * p.contact_fraction * t.m * p.success_rate
                                ELSE t.n * p.contact_fraction * t.m * (1 - p.success_rate) END, 1) AS count,
-       s.stage_type, s.notes
+       s.stage_type
 FROM tier_stats t, base p, stages s
 ORDER BY CASE t.risk_tier WHEN 'Low' THEN 1 WHEN 'Medium' THEN 2 ELSE 3 END, s.spos
 """

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..streaming import jobs
-from .tables import table_path
+from . import scoring
+from .tables import loans, table_path
 
 
 def arriving(data_dir: str, name: str) -> str:
@@ -35,3 +37,13 @@ def repayment_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def payments_received_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily received-money totals of the repayment feed, late arrivals included."""
     return jobs.payments_received_daily_stream(spark, arriving(data_dir, "repayments"))
+
+
+def outreach_trigger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first missed installment of each High or Medium risk borrower, to reach out before arrears grow."""
+    def targets() -> DataFrame:
+        people = scoring.assign_risk_tiers(spark, data_dir).where(F.col("risk_tier").isin("High", "Medium")).select(
+            "source_flag", F.col("id").alias("borrower_id"), "risk_tier")
+        return loans(spark, data_dir).select("loan_id", "source_flag", "borrower_id").join(people, ["source_flag", "borrower_id"])
+
+    return jobs.outreach_trigger_stream(spark, arriving(data_dir, "repayments"), targets)

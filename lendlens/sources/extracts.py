@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -80,8 +81,25 @@ def _number(cell: Column, name: str, kind: DataType) -> Column:
     return F.when(cell.isNotNull() & value.isNull(), malformed).otherwise(value.cast(kind))
 
 
+def _delivered_files(spark: SparkSession, path: str) -> DataFrame:
+    """The cells of all files below ``path`` as text, each file read by its own header."""
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in sorted(spark.read.text(path).inputFiles()):
+        header = spark.read.option("header", True).csv(file).columns
+        by_header.setdefault(tuple(header), []).append(file)
+    parts = []
+    for files in by_header.values():
+        # without pruning, every record is compared with the header, whichever columns are used
+        reader = spark.read.option("header", True).option("mode", "FAILFAST").option("columnPruning", False)
+        parts.append(normalize_columns(reader.csv(files)))
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read one headered CSV extract as delivered.
+    """Read one headered CSV extract as delivered, in one file or several.
+
+    Files may have their columns in different orders.  A record with more or
+    fewer cells than its header fails the job.
 
     Every cell is read as text, the missing-value tokens become NULL, the
     headers are normalised, and the values are cast to the declared types.
@@ -89,8 +107,7 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     do for columns with gaps.  Any other malformed number fails the job with
     its column and text rather than being lost.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    raw = normalize_columns(raw)
+    raw = _delivered_files(spark, path)
     cleaned = []
     for c in raw.columns:
         col = F.col(f"`{c}`")

@@ -73,15 +73,26 @@ def write_table(df: DataFrame, table: str, fmt: str = "parquet", partition_by: t
     return write_version(df.sparkSession, table, _write)
 
 
-def write_csv_file(df: DataFrame, path: str) -> None:
-    """Write ``df``, which must have one partition, as the single headered CSV file ``path``."""
-    spark, parts = df.sparkSession, f"{path}.parts"
-    df.write.option("header", True).csv(parts)
-    fs, folder = _fs(spark, parts)
-    part = next(s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-"))
-    if not fs.rename(part, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)):
-        raise OSError(f"could not name the written file {path}")
-    fs.delete(folder, True)  # written above; only its marker is left
+def replace_csv_files(tables: dict[str, DataFrame], folder: str) -> None:
+    """Write each DataFrame, which must have one partition, as the single headered file ``<folder>/<name>.csv``.
+
+    All files are written aside first and then renamed over those of earlier
+    runs, so a job that stops while writing leaves the earlier files as they were.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    hadoop, aside = spark.sparkContext._jvm.org.apache.hadoop.fs, f"{folder.rstrip('/')}/_writing-{secrets.token_hex(6)}"
+    fs, made = _fs(spark, aside)
+    overwrite = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    overwrite[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+    try:
+        for name, df in tables.items():
+            df.write.option("header", True).csv(f"{aside}/{name}")
+        files = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+        for name in tables:
+            part = next(s.getPath() for s in fs.listStatus(hadoop.Path(f"{aside}/{name}")) if s.getPath().getName().startswith("part-"))
+            files.rename(part, fs.makeQualified(hadoop.Path(f"{folder.rstrip('/')}/{name}.csv")), overwrite)
+    finally:
+        fs.delete(made, True)  # made above
 
 
 def read_table(spark: SparkSession, table: str, schema=None, fmt: str = "parquet") -> DataFrame | None:

@@ -16,6 +16,8 @@ continuously arriving feed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -199,3 +201,29 @@ def payments_received_daily_stream(spark: SparkSession, repayments_path: str, fo
     if latest is None:
         latest = spark.createDataFrame([], "receipt_date date, events long, paid_amount double")
     return latest.select("receipt_date", F.col("events").cast("long"), "paid_amount").orderBy("receipt_date")
+
+
+def outreach_trigger_stream(spark: SparkSession, repayments_path: str, targets: Callable[[], DataFrame],
+                            folder: str | None = None, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """One trigger per borrower at the first missed installment that the feed reports.
+
+    ``targets`` gives the loans to watch (``loan_id``, ``source_flag``,
+    ``borrower_id``, ``risk_tier``); it is asked once and its rows are kept for
+    later runs.  The earliest event of each borrower is streaming state, so an
+    earlier event that arrives late replaces the trigger, a copy changes
+    nothing, and neither do the order of arrival or the size of batches.
+    """
+    folder = folder or workspace(spark, "outreach-trigger-stream", repayments_path)
+    watched = stages.materialize_once(spark, f"{folder}/watched_loans", targets)
+    reader = spark.readStream.schema(REPAYMENTS_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    missed = reader.parquet(repayments_path).where(normalize_status(F.col("status")) == "missed")
+    first = F.min(F.struct(F.col("received_at").alias("triggered_at"), "event_id", "loan_id")).alias("first")
+    triggers = missed.select("event_id", "loan_id", "received_at").join(watched, "loan_id").groupBy(
+        "source_flag", "borrower_id", "risk_tier").agg(first)
+    out = triggers.select("source_flag", "borrower_id", "risk_tier", "first.loan_id", "first.event_id", "first.triggered_at")
+    table = f"{folder}/triggers"
+    query = (out.writeStream.outputMode("complete").foreachBatch(_versioned_sink(table))
+             .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
+    run_until_caught_up(query)
+    latest = _latest_batch_table(spark, table)
+    return spark.createDataFrame([], out.schema) if latest is None else latest.select(*out.columns)

@@ -12,6 +12,7 @@ from lendlens.operators import economics, tiers
 from lendlens.plans import borrowers as borrower_plans
 from lendlens.plans import jobs, scoring
 from lendlens.sources import stages
+from lendlens.sources.extracts import read_raw_csv
 
 
 def test_etl_job_writes_the_borrowers_table_and_reports(spark, sf001, scratch):
@@ -49,9 +50,8 @@ def test_export_job_writes_ordered_csv_files(spark, sf001, scratch):
     names = {"delinquency_by_tier_utilization", "collections_funnel", "survival_by_tier"}
     counts = {r.output_name: r.row_count for r in jobs.export_job(spark, sf001, folder=scratch).collect()}
     assert set(counts) == names
-    path = stages.latest_version(spark, scratch)
-    assert {f for f in os.listdir(path) if not f.startswith((".", "_"))} == {f"{n}.csv" for n in names}
-    header, *rows = _lines(spark, f"{path}/survival_by_tier.csv")
+    assert {f for f in os.listdir(scratch) if not f.startswith(".")} == {f"{n}.csv" for n in names}
+    header, *rows = _lines(spark, f"{scratch}/survival_by_tier.csv")
     assert header == "risk_tier,time_months,survival_probability,duration_source"
     expected = scoring.survival_by_tier(spark, sf001).collect()
     assert [r.split(",")[:2] for r in rows] == [[r.risk_tier, str(r.time_months)] for r in expected]
@@ -68,6 +68,46 @@ def test_dashboard_from_stored_scores_neither_fits_nor_scores(spark, sf001, scra
     assert sum(r["count"] for r in first if r.stage == "flagged") == stored.where("risk_tier IS NOT NULL").count()
 
 
+def test_a_new_run_replaces_the_files_and_a_stopped_one_does_not(spark, scratch):
+    def files():
+        return {f: open(f"{scratch}/out/{f}").read() for f in os.listdir(f"{scratch}/out") if not f.startswith(".")}
+
+    for n in (2, 3):
+        stages.replace_csv_files({name: spark.range(n).coalesce(1) for name in "ab"}, f"{scratch}/out")
+        assert files() == {f"{name}.csv": "id\n" + "".join(f"{i}\n" for i in range(n)) for name in "ab"}
+    before = files()
+    with pytest.raises(Exception, match="made to fail"):
+        stages.replace_csv_files({"a": spark.range(9).coalesce(1), "b": spark.range(1).select(F.raise_error(F.lit("made to fail")))}, f"{scratch}/out")
+    assert files() == before
+
+
+def _write(path, *lines):
+    with open(path, "w") as f:
+        f.write("\n".join(lines) + "\n")
+
+
+def test_each_delivered_file_is_read_by_its_own_header(spark, scratch):
+    os.mkdir(f"{scratch}/in")
+    _write(f"{scratch}/in/a.csv", ",age,DebtRatio", "1,30,0.5", "2,,NA")
+    _write(f"{scratch}/in/b.csv", "DebtRatio,Unnamed: 0,age", "0.25,3,40")
+    rows = {r.id: (r.age, r.debt_ratio) for r in read_raw_csv(spark, f"{scratch}/in").collect()}
+    assert rows == {1: (30, 0.5), 2: (None, None), 3: (40, 0.25)}
+
+
+@pytest.mark.parametrize("record", ["4,30", "4,30,0.5,7"])
+def test_records_of_another_length_fail_the_job(spark, scratch, record):
+    _write(f"{scratch}/x.csv", ",age,DebtRatio", "1,30,0.5", record)
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read_raw_csv(spark, f"{scratch}/x.csv").select("id").collect()
+
+
+def test_repeated_keys_in_delivered_files_leave_nothing_behind(spark, scratch):
+    _write(f"{scratch}/x.csv", ",SeriousDlqin2yrs,age", "1,0,30", "1,0,31")
+    with pytest.raises(jobs.KeyViolationError):
+        jobs.etl_csv_job(spark, f"{scratch}/x.csv", f"{scratch}/x.csv", f"{scratch}/etl")
+    assert not os.path.exists(f"{scratch}/etl")
+
+
 def test_delivered_csv_to_dashboard_files(spark, scratch):
     # two small extracts made up for this test
     head = (",SeriousDlqin2yrs,RevolvingUtilizationOfUnsecuredLines,age,NumberOfTime30-59DaysPastDueNotWorse,DebtRatio,MonthlyIncome,"

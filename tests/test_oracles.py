@@ -38,7 +38,7 @@ def test_every_statement_has_a_query():
 
 @pytest.mark.parametrize("query, statement", CASES)
 def test_query_matches_statement(spark, sf001, query, statement):
-    actual = query(spark, sf001).collect()
+    actual = query(spark, sf001).drop("notes").collect()  # free text
     expected = duck(sf001).execute(statement).fetchall()
     assert_same_rows(actual, expected)
 

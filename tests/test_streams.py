@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from helpers import assert_same_rows
+from helpers import assert_same_rows, duck
 from lendlens.plans import borrowers as borrower_plans
-from lendlens.plans import scoring, servicing
+from lendlens.plans import scoring, servicing, streams
 from lendlens.plans.tables import table_path
+from lendlens.schemas import REPAYMENTS_SCHEMA
 from lendlens.streaming import jobs
 
 
@@ -71,3 +72,36 @@ def test_repayment_streams_drop_late_copies(spark, sf001, scratch):
     assert daily.agg(F.sum("events")).first()[0] == distinct
     quarantined = servicing.repayment_validation(spark, sf001)
     assert quarantined.count() == quarantined.join(events, "event_id", "left_semi").count() > 0
+
+
+def test_earlier_missed_installment_that_arrives_late_replaces_the_trigger(spark, scratch):
+    def deliver(name, *events):
+        rows = [(e, loan, 1, None, None, None, 1.0, None, status, "app", at, None) for e, loan, status, at in events]
+        spark.createDataFrame([r[:10] + (None, None) for r in rows], REPAYMENTS_SCHEMA).drop("received_at").join(
+            spark.createDataFrame([(r[0], r[10]) for r in rows], "event_id long, at string"), "event_id").withColumn(
+            "received_at", F.col("at").cast("timestamp")).select(REPAYMENTS_SCHEMA.names).coalesce(1).write.parquet(f"{scratch}/feed/{name}")
+
+    def run(state="state", files=1000):
+        found = jobs.outreach_trigger_stream(spark, f"{scratch}/feed/*", lambda: watched, f"{scratch}/{state}", files)
+        return {(r.source_flag, r.borrower_id): (r.risk_tier, r.loan_id, r.event_id, r.triggered_at.day) for r in found.collect()}
+
+    watched = spark.createDataFrame([(1, "train", 7, "High"), (2, "train", 7, "High"), (3, "test", 7, "Medium")],
+                                    "loan_id long, source_flag string, borrower_id long, risk_tier string")
+    deliver("a", (10, 1, " Missed", "2026-01-05"), (11, 3, "paid", "2026-01-01"), (12, 99, "missed", "2026-01-01"))
+    assert run() == {("train", 7): ("High", 1, 10, 5)}
+    deliver("b", (10, 1, " Missed", "2026-01-05"), (14, 2, "missed", "2026-01-02"), (13, 2, "MISSED", "2026-01-02"))
+    deliver("c", (15, 3, "missed", "2026-01-09"), (16, 1, "paid", "2026-01-09"), (17, 1, None, "2026-01-01"))
+    assert run() == run() == run("afresh", files=1) == {("train", 7): ("High", 2, 13, 2), ("test", 7): ("Medium", 3, 15, 9)}
+
+
+def test_triggers_equal_the_batch_result(spark, sf001):
+    found = streams.outreach_trigger_stream(spark, sf001).collect()
+    con = duck(sf001)
+    con.register("tiers", scoring.assign_risk_tiers(spark, sf001).toPandas())
+    expected = con.execute("""
+        SELECT DISTINCT ON (l.source_flag, l.borrower_id) l.source_flag, l.borrower_id, t.risk_tier, l.loan_id, r.event_id, r.received_at
+        FROM repayments r JOIN loans l USING (loan_id) JOIN tiers t ON t.source_flag = l.source_flag AND t.id = l.borrower_id
+        WHERE lower(trim(r.status)) = 'missed' AND t.risk_tier IN ('High', 'Medium')
+        ORDER BY l.source_flag, l.borrower_id, r.received_at, r.event_id""").fetchall()
+    assert len(found) > 50
+    assert_same_rows([tuple(r)[:5] for r in found], [r[:5] for r in expected])
