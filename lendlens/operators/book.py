@@ -99,3 +99,35 @@ def recovery_by_tier(state: DataFrame, loans: DataFrame, tiers: DataFrame, assum
     out = per_borrower.join(tier, borrower, "left").groupBy("risk_tier").agg(*[F.sum(c).alias(c) for c in sums])
     return out.select("risk_tier", *sums, F.try_divide("recovered_amount", "late_amount").alias("recovery_rate"),
                       F.lit(float(assumed_success_rate)).alias("assumed_success_rate"))
+
+
+def open_loans(states: DataFrame, state: DataFrame, loans: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Every loan with its state at both month ends, whether it was 90 days late between them, and its balance.
+
+    ``states`` is from ``loan_states``.  The balance is the principal less
+    what was paid, at least 0.
+    """
+    day = F.col("month_end")
+    seen = states.groupBy("loan_id").agg(
+        F.max(F.when(day == F.lit(end.date()), F.col("to_state"))).alias("state"),
+        F.max(F.when(day == F.lit(start.date()), F.col("to_state"))).alias("state_before"),
+        F.bool_or((F.col("to_state") == "90+") & day.between(start.date(), end.date())).alias("defaulted"))
+    paid = F.when(F.col("status") == "paid", F.col("amount_due")).when(F.col("status") == "partial", F.col("amount_paid"))
+    settled = state.groupBy("loan_id").agg(F.sum(paid).alias("paid"))
+    return loans.select("loan_id", "n_installments", "principal").join(seen, "loan_id").join(settled, "loan_id", "left").select(
+        "loan_id", "n_installments", "state", "state_before", "defaulted",
+        F.greatest(F.lit(0.0), F.col("principal") - F.coalesce("paid", F.lit(0.0))).alias("balance"))
+
+
+def default_rates(book: DataFrame) -> DataFrame:
+    """Share of the loans in each state a year ago that have been 90 days late since, by plan length."""
+    return book.where("state_before is not null").groupBy("n_installments", F.col("state_before").alias("state")).agg(
+        F.count(F.lit(1)).alias("observed_loans"), F.avg(F.col("defaulted").cast("int")).alias("default_rate"))
+
+
+def provisions(book: DataFrame, loss_given_default: float) -> DataFrame:
+    """Every open loan's balance and expected loss over the next year; null if no loan like it was observed."""
+    rates = F.broadcast(default_rates(book))  # a row per plan length and state
+    return book.where("state <> 'paid_off'").join(rates, ["n_installments", "state"], "left").select(
+        "loan_id", "n_installments", "state", "balance", F.coalesce("observed_loans", F.lit(0)).alias("observed_loans"), "default_rate",
+        (F.col("balance") * F.col("default_rate") * F.lit(float(loss_given_default))).alias("provision"))

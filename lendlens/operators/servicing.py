@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import whole_days
@@ -108,6 +108,28 @@ def merge_installment_state(state: DataFrame | None, valid: DataFrame) -> DataFr
     return _latest(rows)
 
 
+HISTORY_COLUMNS = ("event_id", "status", "due_at", "paid_at", "amount_due", "amount_paid")
+
+
+def merge_installment_history(history: DataFrame | None, valid: DataFrame) -> DataFrame:
+    """Merge new valid events into a stored history of installment states.
+
+    Each event starts a state (``valid_from``) that holds until the
+    installment's next event arrives (``valid_to``, null for the last).  Of
+    events that arrive at the same instant only the one with the largest id
+    counts.  An event that arrives late splits the interval it falls into, and
+    merging the same events again changes nothing.  An installment has few
+    events, so each window is small.
+    """
+    keys = ["loan_id", "installment_no", "valid_from"]
+    rows = valid.withColumnRenamed("received_at", "valid_from").select(*keys, *HISTORY_COLUMNS)
+    if history is not None:
+        rows = rows.unionByName(history.select(*keys, *HISTORY_COLUMNS))
+    counting = rows.groupBy(*keys).agg(F.max(F.struct(*HISTORY_COLUMNS)).alias("e")).select(*keys, "e.*")
+    following = F.lead("valid_from").over(Window.partitionBy("loan_id", "installment_no").orderBy("valid_from"))
+    return counting.withColumn("valid_to", following).select(*keys, "valid_to", *HISTORY_COLUMNS)
+
+
 def with_days_late(state: DataFrame, cutoff: datetime = SERVICING_CUTOFF) -> DataFrame:
     """Add ``settled`` (status paid) and ``days_late`` as of the cut-off."""
     t = instant(cutoff)

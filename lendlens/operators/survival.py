@@ -9,15 +9,17 @@ time; only p-sized sums reach the driver.
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.bands import utilization_band_ordinal
 from ..functions.numeric import clip
-from ..schemas import LABELED
+from ..schemas import LABELED, RISK_TIERS
 from .ranking import join_on_keys
 from .tiers import tier_order
 
@@ -198,3 +200,50 @@ def _progression_sums(x: float, d: int, head: int = 128) -> tuple[float, float,
         inv += growth + (1 / a - 1 / b) / 2 + (a**-2 - b**-2) / 12 - (a**-4 - b**-4) / 120
         inv2 += m / (a * b) + (a**-2 - b**-2) / 2 + (a**-3 - b**-3) / 6 - (a**-5 - b**-5) / 30
     return logs, inv, inv2
+
+
+def survival_with_errors(counts: DataFrame) -> DataFrame:
+    """Kaplan-Meier survival per tier after every month with loans, with Greenwood's standard error.
+
+    ``counts`` has ``risk_tier``, ``duration_months``, ``loans`` and
+    ``defaults``.  The error is null once no loan of the tier survives.
+    """
+    later = Window.partitionBy("risk_tier").orderBy("duration_months").rowsBetween(0, Window.unboundedFollowing)
+    so_far = Window.partitionBy("risk_tier").orderBy("duration_months").rowsBetween(Window.unboundedPreceding, 0)
+    rows = counts.withColumn("at_risk", F.sum("loans").over(later)).withColumn(
+        "survival", F.product(1 - F.col("defaults") / F.col("at_risk")).over(so_far))
+    term = F.try_divide("defaults", F.col("at_risk") * (F.col("at_risk") - F.col("defaults")))
+    error = F.when(F.col("survival") > 0, F.col("survival") * F.sqrt(F.sum(term).over(so_far)))
+    return rows.select("risk_tier", "duration_months", "at_risk", "defaults", "survival", error.alias("standard_error")).orderBy(
+        tier_order(), "duration_months")
+
+
+def log_rank(counts: DataFrame) -> DataFrame:
+    """Log-rank test of every pair of tiers, the riskier first.
+
+    ``counts`` as in ``survival_with_errors``: one row per tier and month, so
+    three tiers make a few hundred rows, however many loans there are.
+    """
+    spark, tier = counts.sparkSession, F.col("risk_tier")
+    pairs = F.array(*[F.struct(F.lit(a).alias("tier_a"), F.lit(b).alias("tier_b"))
+                      for b, a in itertools.combinations(RISK_TIERS, 2)])
+    rows = counts.select("*", F.inline(F.filter(pairs, lambda p: (p["tier_a"] == tier) | (p["tier_b"] == tier))))
+
+    def of_a(name: str) -> Column:
+        return F.sum(F.when(tier == F.col("tier_a"), F.col(name)).otherwise(0))
+
+    months = rows.groupBy("tier_a", "tier_b", "duration_months").agg(
+        of_a("loans").alias("loans_a"), F.sum("loans").alias("loans"), of_a("defaults").alias("defaults_a"), F.sum("defaults").alias("e"))
+    later = Window.partitionBy("tier_a", "tier_b").orderBy("duration_months").rowsBetween(0, Window.unboundedFollowing)
+    at_risk = months.withColumns({"r_a": F.sum("loans_a").over(later), "r": F.sum("loans").over(later)})
+    share = F.col("r_a") / F.col("r")
+    spread = F.coalesce(F.try_divide(F.col("e") * share * (1 - share) * (F.col("r") - F.col("e")), F.col("r") - 1), F.lit(0.0))
+    tests = at_risk.groupBy("tier_a", "tier_b").agg(
+        F.sum("defaults_a").alias("defaults_a"), F.sum(F.col("e") * share).alias("expected_a"), F.sum(spread).alias("v"),
+        F.sum("loans_a").alias("loans_a"), F.sum("loans").alias("loans")).where("loans_a > 0 and loans_a < loans")
+    found = []
+    for t in tests.orderBy("tier_a", "tier_b").collect():  # at most three rows
+        chi = (t["defaults_a"] - t["expected_a"]) ** 2 / t["v"] if t["v"] > 0 else None
+        found.append((t["tier_a"], t["tier_b"], t["defaults_a"], t["expected_a"], chi, None if chi is None else math.erfc(math.sqrt(chi / 2))))
+    return spark.createDataFrame(
+        found, "tier_a string, tier_b string, defaults_a long, expected_a double, chi_square double, p_value double")

@@ -54,6 +54,24 @@ def installment_state_upsert(spark: SparkSession, data_dir: str, folder: str | N
     return spark.read.parquet(path).select(*servicing.STATE_COLUMNS)
 
 
+def installment_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Merge the feed into the stored history of every installment's states, from which any past date can be read."""
+    table = f"{folder or workspace(spark, 'installment-history', data_dir)}/history"
+    events = servicing.valid_events(servicing.normalized_events(repayments(spark, data_dir)), loans(spark, data_dir))
+    merged = servicing.merge_installment_history(stages.read_table(spark, table), events)
+    return spark.read.parquet(stages.write_table(merged, table))
+
+
+def survival_tier_test(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Log-rank test between risk tiers; each tier's survival is stored with its standard error."""
+    durations = servicing.default_durations(state(spark, data_dir), loans(spark, data_dir))
+    folder = folder or workspace(spark, "survival-test", data_dir)
+    counts = spark.read.parquet(stages.write_table(servicing.durations_by_tier(durations, tiered(spark, data_dir)).groupBy(
+        "risk_tier", "duration_months").agg(F.sum("loans").alias("loans"), F.sum(F.col("loans") * F.col("event")).alias("defaults")), f"{folder}/counts"))
+    stages.write_table(survival.survival_with_errors(counts).coalesce(1), f"{folder}/survival")
+    return survival.log_rank(counts)
+
+
 def delinquency_counts_from_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per borrower: 30-59, 60-89 and 90+ days-late installments over two years."""
     return servicing.delinquency_counts(state(spark, data_dir), loans(spark, data_dir))
