@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .common import BROADCAST_IDS, settled
-from .encoding import DEFAULT_SPLIT, byte_symbols
+from .encoding import byte_level_encoding
 
 RANGE_CHARS = 1 << 16  # of a long text that one fragment covers, or more if it has no cut place
 JOINED_AT_ONCE = 16  # fragments that one step of the tree joins
@@ -76,30 +76,20 @@ class Fragment:
         return "" if self.closed is None else group_text(self.prefix) + self.closed
 
 
-def _merges_by_id(spec: dict) -> bool:
-    """True if later merges give higher ids, so that an id is also the rank of its merge."""
-    merged = [spec["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in spec["merges"]]
-    return merged == sorted(merged)
-
-
 class Aligner:
     """Both tokenizers, and the bytes and lengths of their tokens."""
 
     def __init__(self, byte_file: str, piece_file: str):
         from sentencepiece import SentencePieceProcessor
-        from tiktoken import Encoding
 
         with open(byte_file, encoding="utf-8") as f:
-            spec = json.load(f)
-        special = {t["content"] for t in spec["added_tokens"]}
-        of_symbol = {s: b for b, s in byte_symbols().items()}
-        ranks = {bytes(map(of_symbol.__getitem__, t)): i for t, i in spec["model"]["vocab"].items() if t not in special}
-        if not _merges_by_id(spec["model"]) or spec["normalizer"]:
+            self.a = byte_level_encoding(json.load(f))
+        if self.a is None:
             raise ValueError(f"{byte_file} is no plain byte-level vocabulary in the order of its merges")
-        self.a = Encoding("a", pat_str=DEFAULT_SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.b = SentencePieceProcessor(model_file=piece_file)
-        self.a_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
-        self.a_sizes[list(ranks.values())] = list(map(len, ranks))
+        self.a_sizes = np.zeros(self.a.n_vocab, np.int64)
+        for token in self.a.token_byte_values():
+            self.a_sizes[self.a.encode_single_token(token)] = len(token)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(pieces)]

@@ -10,6 +10,7 @@ import unicodedata
 from array import array
 
 import regex
+from tiktoken import Encoding
 
 END_ID = 0  # closes each document in token streams
 REMEMBERED = 400_000  # words per Python worker, about 100 MB
@@ -32,6 +33,21 @@ def _steps(part: dict | None, name: str) -> list[dict]:
     return [] if not part else part[name] if part["type"] == "Sequence" else [part]
 
 
+def byte_level_encoding(spec: dict) -> Encoding | None:
+    """A fast encoder for whole texts without special tokens, from the contents of a tokenizer file.
+
+    None unless the file is a plain byte-level vocabulary (no normalizer and
+    no split of its own) whose ids rise with the order of merges.
+    """
+    steps, model = _steps(spec["pre_tokenizer"], "pretokenizers"), spec["model"]
+    merged = [model["vocab"].get("".join(m if isinstance(m, list) else m.split(" ")), -1) for m in model["merges"]]
+    if spec["normalizer"] or [s["type"] for s in steps] != ["ByteLevel"] or model.get("end_of_word_suffix") or merged != sorted(merged):
+        return None
+    special, of_symbol = {t["content"] for t in spec["added_tokens"]}, {s: b for b, s in byte_symbols().items()}
+    ranks = {bytes(map(of_symbol.__getitem__, t)): i for t, i in model["vocab"].items() if t not in special}
+    return Encoding("text", pat_str=DEFAULT_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
 class WordIds(dict):
     """Ids of the words met so far, as little-endian unsigned 32-bit integers; starts again when full."""
 
@@ -49,9 +65,10 @@ class WordIds(dict):
 class TextEncoder:
     """Gives the ids that the ``tokenizers`` library gives without added special tokens.
 
-    These tokenizers split a text at white space before they merge symbols,
-    so a word has the same ids wherever it stands.  Each different word is
-    merged once, by the library's model; a text is then the ids of its words.
+    Plain byte-level tokenizers encode whole texts at once.  The others split a
+    text at white space before they merge symbols, so a word has the same ids
+    wherever it stands.  Each different word is merged once, by the library's
+    model; a text is then the ids of its words.
     Special tokens in a text get their own ids.
     """
 
@@ -72,6 +89,7 @@ class TextEncoder:
         self.lead = "" if named else " "
         self.symbols = byte_symbols()
         self.words = WordIds(self.piece_ids)
+        self.whole = byte_level_encoding(spec)
         self.load_merges(path, spec)
 
     def load_merges(self, path: str, spec: dict) -> None:
@@ -108,6 +126,8 @@ class TextEncoder:
                 ids += [*self.piece_ids(text[at:special.start()]), self.special[special[0]]]
                 at = special.end()
             return array("I", ids + self.piece_ids(text[at:])).tobytes()
+        if self.whole:
+            return array("I", self.whole.encode_ordinary(text)).tobytes()
         if not text.isascii() and WIDE_SPACES.search(text):
             return array("I", self.piece_ids(text)).tobytes()
         return b"".join(map(self.words.__getitem__, self.split(text.encode())))

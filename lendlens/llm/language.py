@@ -125,21 +125,23 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", label_col: str =
     """Fit on the labelled rows of ``docs``; rows with a null or letterless text or a null label are ignored.
 
     All those rows count for document frequencies.  The weights are trained
-    on about ``training_documents`` of them, the same number per label as far
-    as a label has them, chosen by a hash of the text.  One task trains, so
-    that number bounds its memory.
+    on about ``training_documents`` different texts, the same number per label
+    as far as a label has them, chosen by a hash of the text.  Copies count
+    once, so that number bounds the memory of the one task that trains.
     """
     rows = docs.select(F.col(text_col).alias("text"), F.col(label_col).alias("label")).where(
         F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    copies = rows.groupBy("label", F.xxhash64("text")).agg(F.count(F.lit(1)).alias("rows"))
+    found = copies.groupBy("label").agg(F.count(F.lit(1)).alias("texts"), F.sum("rows").alias("rows")).collect()
+    sizes, documents = {r["label"]: r["texts"] for r in found}, sum(r["rows"] for r in found)
     labels = sorted(sizes)
     if not labels:
         return LanguageModel([], np.ones(FEATURES), np.zeros((FEATURES, 0)), 1.0)
-    idf = np.log((1 + sum(sizes.values())) / (1 + _document_frequencies(rows.select("text")))) + 1
+    idf = np.log((1 + documents) / (1 + _document_frequencies(rows.select("text")))) + 1
 
     share = F.create_map(*[F.lit(v) for k in labels for v in (k, training_documents / len(labels) / sizes[k])])
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    sample = rows.where(draw < share[F.col("label")])
+    sample = rows.where(draw < share[F.col("label")]).distinct()
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = [b.assign(x=[weigh(ngram_counts(t), idf) for t in b["text"]], draw=pd.util.hash_array(

@@ -80,9 +80,9 @@ def reshard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir)
     by_source = F.coalesce(F.crc32(F.col("source").cast("binary")) % OLD_SHARDS, F.lit(0))
     folder = f"{shared_root(spark)}/shards-{secrets.token_hex(6)}"
-    write_shards(docs, by_source, plan_reshard(docs, by_source, NEW_SHARDS), folder)
+    written = write_shards(docs, by_source, plan_reshard(docs, by_source, NEW_SHARDS), folder)
     text = F.coalesce("text", F.lit(""))
-    return spark.read.parquet(folder).select(
+    return written.select(
         "doc_id", row_bytes(F.col("text")).alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 

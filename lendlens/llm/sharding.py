@@ -11,7 +11,6 @@ The driver sees one row per block, at most ``BLOCKS`` per old shard.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -32,34 +31,39 @@ def min_cost_flow(supply: Sequence[int], demand: Sequence[int], cost: np.ndarray
     it can along the cheapest path that is left, which may take back earlier
     amounts.
     """
-    givers, takers = cost.shape
-    have, want, flow = [int(x) for x in supply], [int(x) for x in demand], np.zeros(cost.shape, np.int64)
-    while any(have):
-        # cheapest paths from the suppliers with a rest; receivers are numbered after them
-        dist: list[float] = [0 if x else math.inf for x in have] + [math.inf] * takers
-        came, shorter = [-1] * len(dist), True
-        while shorter:
-            shorter = False
-            for i in range(givers):
-                for j in range(takers):
-                    there, price = givers + j, int(cost[i, j])
-                    if dist[i] + price < dist[there]:
-                        dist[there], came[there], shorter = dist[i] + price, i, True
-                    if flow[i, j] and dist[there] - price < dist[i]:
-                        dist[i], came[i], shorter = dist[there] - price, there, True
-        end = node = givers + min((j for j in range(takers) if want[j]), key=lambda j: dist[givers + j])
-        steps = []
-        while came[node] >= 0:
-            steps.append((came[node], node))
-            node = came[node]
-        amount = min(have[node], want[end - givers], *(flow[b, a - givers] for a, b in steps if a >= givers))
-        for a, b in steps:
-            if a < givers:
-                flow[a, b - givers] += amount
-            else:
-                flow[b, a - givers] -= amount
-        have[node] -= amount
-        want[end - givers] -= amount
+    givers, takers = map(np.arange, cost.shape)
+    have, want, flow = np.array(supply, np.int64), np.array(demand, np.int64), np.zeros(cost.shape, np.int64)
+    while have.any():
+        # cheapest paths from the suppliers with a rest, over receivers and, by taking back, over other suppliers
+        to_giver, to_taker = np.where(have > 0, 0, FAR), np.full(len(takers), FAR)
+        giver_before, taker_before = np.full(len(takers), -1), np.full(len(givers), -1)
+        while True:
+            paths = to_giver[:, None] + cost
+            near = paths.argmin(0)
+            shorter = paths[near, takers] < to_taker
+            giver_before[shorter], to_taker[shorter] = near[shorter], paths[near, takers][shorter]
+            back = np.where(flow > 0, to_taker - cost, FAR)
+            near = back.argmin(1)
+            shorter = back[givers, near] < to_giver
+            if not shorter.any():
+                break
+            taker_before[shorter], to_giver[shorter] = near[shorter], back[givers, near][shorter]
+        end = taker = int(np.where(want > 0, to_taker, 2 * FAR).argmin())
+        more, less = [], []
+        while True:
+            giver = int(giver_before[taker])
+            more.append((giver, taker))
+            taker = int(taker_before[giver])
+            if taker < 0:
+                break
+            less.append((giver, taker))
+        amount = min(have[giver], want[end], *(flow[x] for x in less))
+        for x in more:
+            flow[x] += amount
+        for x in less:
+            flow[x] -= amount
+        have[giver] -= amount
+        want[end] -= amount
     return flow
 
 
@@ -106,30 +110,40 @@ def row_bytes(text: Column) -> Column:
 
 def plan_reshard(docs: DataFrame, old_shard: Column, shards: int, id_col: str = "doc_id",
                  text_col: str = "text") -> Placement:
-    """Placement of all rows in ``shards`` new shards of near equal bytes."""
-    found = _with_blocks(docs, old_shard, id_col).groupBy("_old", "_block").agg(
-        F.sum(row_bytes(F.col(text_col))), F.count(F.lit(1))).collect()
+    """Placement of all rows in ``shards`` new shards of near equal bytes.
+
+    A null text counts as empty and a null id is an id like any other.  An
+    empty table gives a placement without blocks.
+    """
+    found = docs.select(old_shard.cast("int").alias("old"), _block(id_col).alias("block"), row_bytes(F.col(text_col)).alias("size")).groupBy(
+        "old", "block").agg(F.sum("size"), F.count(F.lit(1))).collect()
     total = sum(r[2] for r in found)
     return place_blocks([tuple(r) for r in found], [total // shards + (i < total % shards) for i in range(shards)])
 
 
-def _with_blocks(docs: DataFrame, old_shard: Column, id_col: str) -> DataFrame:
-    return docs.select("*", old_shard.cast("int").alias("_old"),
-                       F.pmod(F.xxhash64(id_col), F.lit(BLOCKS)).cast("int").alias("_block"))
+def _block(id_col: str) -> Column:
+    return F.pmod(F.xxhash64(id_col), F.lit(BLOCKS)).cast("int")
 
 
 def write_shards(docs: DataFrame, old_shard: Column, placement: Placement, folder: str, id_col: str = "doc_id",
-                 only_changed: bool = False) -> None:
+                 only_changed: bool = False) -> DataFrame:
     """Write rows with their new ``shard`` and ``slot`` (gapless per shard) to ``folder``, a subfolder per shard.
 
-    With ``only_changed``, shards that keep exactly their old rows are not
-    written again.  ``old_shard`` numbers the old shards from 0; columns
-    called ``shard`` or ``slot`` are replaced.
+    Returns the written rows.  With ``only_changed``, shards that keep exactly
+    their old rows are not written again.  ``old_shard`` numbers the old shards
+    from 0; columns called ``shard`` or ``slot`` are replaced.  Each file is
+    written by a task of its own, so no task gets much more than ``FILE_BYTES``.
+    An empty table writes no files.
     """
     spark = docs.sparkSession
     wanted = [b for b in placement.blocks if not only_changed or b[2] in placement.changed]
-    places = spark.createDataFrame(wanted, "_old int, _block int, _shard int, _file int, _first long")
-    order = Window.partitionBy("_file", "_old", "_block").orderBy(id_col)
-    rows = _with_blocks(docs, old_shard, id_col).join(F.broadcast(places), ["_old", "_block"]).repartition("_file")
-    numbered = rows.withColumns({"slot": F.col("_first") + F.row_number().over(order) - 1, "shard": F.col("_shard")})
-    numbered.drop("_old", "_block", "_file", "_first").write.partitionBy("_shard").parquet(folder)
+    places = spark.createDataFrame(wanted, "old int, block int, shard int, file int, first long")
+    kept = F.struct(*[c for c in docs.columns if c not in ("shard", "slot")]).alias("row")
+    rows = docs.select(kept, F.col(id_col).alias("id"), old_shard.cast("int").alias("old"), _block(id_col).alias("block"))
+    files = 1 + max((b[3] for b in wanted), default=0)
+    dealt = rows.join(F.broadcast(places), ["old", "block"]).repartitionById(files, "file")
+    order = Window.partitionBy("file", "old", "block").orderBy("id")
+    numbered = dealt.withColumn("slot", F.col("first") + F.row_number().over(order) - 1)
+    out = numbered.select("row.*", "shard", "slot", F.col("shard").alias("_shard"))
+    out.write.partitionBy("_shard").parquet(folder)
+    return spark.read.schema(out.drop("_shard").schema).parquet(folder).select(*out.columns[:-1])

@@ -127,6 +127,20 @@ def test_unchanged_shards_are_not_written_again(spark, make_docs, scratch):
     assert {r.shard for r in spark.read.parquet(f"{scratch}/some").collect()} == {0, 2} == set(plan.changed)
 
 
+def test_an_empty_table_and_odd_columns_are_resharded(make_docs, scratch):
+    for name, docs in (("none", make_docs()), ("odd", make_docs("a", None, (None, "b")).withColumns({"old": F.lit(1), "file": F.lit("x")}))):
+        rows = write_shards(docs, F.lit(0), plan_reshard(docs, F.lit(0), 2), f"{scratch}/{name}")
+        assert rows.count() == docs.count() and rows.columns == [*docs.columns, "shard", "slot"]
+
+
+def test_a_corpus_of_copies_trains_on_its_other_texts_too(spark):
+    rng = random.Random(9)
+    rows = [(i, "ka ro mi ka", "xa") for i in range(3000)] + [(i, sentence(lang, rng), lang) for i, lang in enumerate(list(SYLLABLES) * 60)]
+    model = fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), training_documents=100)
+    held = [(sentence(lang, rng), lang) for lang in list(SYLLABLES) * 30]
+    assert sum(model.predict(text)[0] == lang for text, lang in held) > 80
+
+
 def _blocks(docs):
     block = F.pmod(F.xxhash64("doc_id"), F.lit(256))
     return [tuple(r) for r in docs.groupBy(block).agg(F.sum(F.octet_length("text") + 8), F.count("text")).collect()]
