@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lendlens.operators import metrics, models, profiling, ranking
 from lendlens.operators.survival import _progression_sums
+from lendlens.plans import borrowers as borrower_plans
 
 
 def test_column_quantiles_equal_numpy_with_hot_values_and_nulls(spark):
@@ -65,3 +68,15 @@ def test_metrics_of_no_scored_rows(spark):
 def test_tied_event_sums_equal_the_added_terms(x, d):
     terms = x + np.arange(d)
     assert _progression_sums(x, d) == pytest.approx((np.log(terms).sum(), (1 / terms).sum(), (1 / terms**2).sum()), rel=1e-12)
+
+
+def test_sql_of_analysts_reads_the_borrowers_table(spark, sf001):
+    statement = "SELECT source_flag, revolving_utilization_bucket, count(*) AS n, sum(id) AS ids FROM borrowers GROUP BY 1, 2"
+    counts = Counter()
+    for r in borrower_plans.engineer_features(spark, sf001).select("source_flag", "revolving_utilization_bucket", "id").collect():
+        counts[r[0], r[1], "n"] += 1
+        counts[r[0], r[1], "ids"] += r[2]
+    for r in borrower_plans.run_sql(spark, sf001, statement).collect():
+        assert (r.n, r.ids) == (counts.pop((r[0], r[1], "n")), counts.pop((r[0], r[1], "ids")))
+    assert not counts
+    assert borrower_plans.run_sql(spark, sf001).first()[:2] == borrower_plans.default_rate_overall(spark, sf001).first()[:2]
