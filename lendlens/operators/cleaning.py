@@ -48,6 +48,11 @@ def _statistic_inputs() -> list[tuple[str, Column]]:
     return pairs
 
 
+def statistic_names() -> list[str]:
+    """Names of the medians and caps over whole columns, as ``statistic_values`` gives them without bands."""
+    return [name for name, _ in _statistic_inputs()]
+
+
 def _band_inputs() -> list[tuple[Column, Column]]:
     """(group name, income) pairs for the age-band income medians.
 

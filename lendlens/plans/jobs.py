@@ -34,7 +34,7 @@ from ..schemas import BORROWERS_COLUMNS, BORROWERS_SCHEMA, MODEL_FEATURES, REPAY
 from ..session import ensure_checkpoint_dir, workspace
 from ..sources import stages
 from ..sources.extracts import combine_sources, read_raw_csv
-from .modeling import boosted_model, feature_rows, split_rows
+from .modeling import boosted_model, feature_rows, holdout_scores, split_rows
 from .scoring import balance
 from .scoring import tiered as scorecard_tiers
 from .servicing import observed_default_durations
@@ -159,20 +159,7 @@ def training_job(spark: SparkSession, data_dir: str, folder: str | None = None)
     """Fit both models on the training side; return their metrics on the same holdout."""
     folder = folder or _training_folder(spark, data_dir)
     split = split_rows(spark, data_dir)
-    train = split.where(F.col("split") == "train")
-    holdout = split.where(F.col("split") == "holdout")
-
-    imputer = models.fit_median_imputer(train)
-    scaler = models.fit_standardizer(imputer.transform(train))
-    logistic = models.train_logistic(scaler.transform(imputer.transform(train)))
-    logistic_scores = models.predict_default_proba(logistic, scaler.transform(imputer.transform(holdout)))
-    boosted = boosted_model(spark, data_dir)
-    boosted_scores = boosted.score(holdout)
-
-    scored_rows = (logistic_scores.select("source_flag", "id", "serious_dlq_2yrs", "default_proba",
-                                          F.lit("logistic").alias("model"))
-                   .unionByName(boosted_scores.select("source_flag", "id", "serious_dlq_2yrs", "default_proba",
-                                                      F.lit("boosted").alias("model"))))
+    scored_rows, boosted = holdout_scores(spark, data_dir, split), boosted_model(spark, data_dir)
     result = (metrics.evaluate_classifier(scored_rows.where(F.col("model") == "logistic"), "logistic")
               .unionByName(metrics.evaluate_classifier(scored_rows.where(F.col("model") == "boosted"), "boosted")))
 

@@ -13,8 +13,8 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import models, tiers
-from ..operators.features import labeled, model_features
+from ..operators import explanations, intervals, models, tiers
+from ..operators.features import feature_columns, labeled, model_features
 from ..schemas import MODEL_FEATURES
 from ..session import workspace
 from ..sources import stages
@@ -73,11 +73,12 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class BoostedModel:
-    """A fitted boosted model together with the medians it imputes with."""
+    """A fitted boosted model, the medians it imputes with, and the folder it is stored in."""
 
-    def __init__(self, model: GBTClassificationModel, imputer: models.MedianImputer):
+    def __init__(self, model: GBTClassificationModel, imputer: models.MedianImputer, path: str):
         self.model = model
         self.imputer = imputer
+        self.path = path
 
     def score(self, rows: DataFrame) -> DataFrame:
         return models.predict_default_proba(self.model, self.imputer.transform(rows))
@@ -92,7 +93,7 @@ def boosted_model(spark: SparkSession, data_dir: str,
     if path is not None:
         model = GBTClassificationModel.load(f"{path}/model")
         medians = json.loads(spark.read.text(f"{path}/imputer").first()[0])
-        return BoostedModel(model, models.MedianImputer(medians))
+        return BoostedModel(model, models.MedianImputer(medians), path)
     train = split_rows(spark, data_dir).where(F.col("split") == "train")
     imputer = models.fit_median_imputer(train)
     model = models.train_boosted_trees(imputer.transform(train), params)
@@ -101,8 +102,7 @@ def boosted_model(spark: SparkSession, data_dir: str,
         model.save(f"{p}/model")
         spark.createDataFrame([(json.dumps(dict(imputer.medians)),)], "value string") \
             .coalesce(1).write.text(f"{p}/imputer")
-    stages.write_version(spark, table, _write)
-    return BoostedModel(model, imputer)
+    return BoostedModel(model, imputer, stages.write_version(spark, table, _write))
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,3 +136,33 @@ def score_population(spark: SparkSession, data_dir: str, folder: str | None = No
     table = f"{folder or workspace(spark, 'scored-borrowers', data_dir, MODEL_LAYOUT)}/scored_borrowers"
     path = stages.write_table(scored_population(spark, data_dir), table, partition_by=("source_flag",))
     return spark.read.parquet(path).select("source_flag", "id", "default_proba", "risk_tier")
+
+
+def holdout_scores(spark: SparkSession, data_dir: str, split: DataFrame) -> DataFrame:
+    """Holdout rows of ``split`` scored by both models: ``model`` is 'logistic' or 'boosted'."""
+    train, holdout = split.where(F.col("split") == "train"), split.where(F.col("split") == "holdout")
+    imputer = models.fit_median_imputer(train)
+    scaler = models.fit_standardizer(imputer.transform(train))
+    logistic = models.train_logistic(scaler.transform(imputer.transform(train)))
+    scored = {"logistic": models.predict_default_proba(logistic, scaler.transform(imputer.transform(holdout))),
+              "boosted": boosted_model(spark, data_dir).score(holdout)}
+    logistic_rows, boosted_rows = [rows.select("source_flag", "id", "serious_dlq_2yrs", "default_proba", F.lit(name).alias("model"))
+                                   for name, rows in scored.items()]
+    return logistic_rows.unionByName(boosted_rows)
+
+
+def model_metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout metrics of both models and their difference, with 95% bootstrap intervals."""
+    measured = intervals.resampled_metrics(holdout_scores(spark, data_dir, split_rows(spark, data_dir)))
+    return intervals.compare_models(measured, "logistic", "boosted")
+
+
+def score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature raises or lowers every borrower's boosted score, in log odds, and the main reason."""
+    fitted = boosted_model(spark, data_dir)
+    explainer = explanations.read_explainer(fitted.model, spark.read.parquet(f"{fitted.path}/model/data"))
+    filled = F.array(*[F.coalesce(c, F.lit(fitted.imputer.medians.get(f)).cast("double")) for f, c in feature_columns().items()])
+    scored = models.score_borrowers(fitted.model, fitted.imputer, borrowers(spark, data_dir))
+    return scored.select("source_flag", "id", "default_proba", F.lit(explainer.base_value).alias("base_value"),
+                         explanations.contributions(explainer, filled).alias("contributions")).withColumn(
+        "main_reason", explanations.main_reason(F.col("contributions"), MODEL_FEATURES))

@@ -6,13 +6,23 @@ fully determined by the extracts and the scenario table in ``data_dir``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cleaning, economics, metrics, ranking, survival, tiers
+from ..operators import cleaning, economics, metrics, outreach, ranking, summaries, survival, tiers
 from ..operators.features import labeled
+from ..schemas import LABELED, UNLABELED
+from ..session import workspace
+from ..sources import stages
+from ..sources.extracts import read_extract
 from .tables import borrowers, extract_paths, fitted, raw_population, scenarios
 
+# Ways to contact a borrower that an outreach plan chooses from.
+OUTREACH_SCENARIOS = ("base", "cheap_digital", "three_attempts")
+
 
 def scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Borrowers with the fixed scorecard's ``default_proba``."""
@@ -53,18 +63,50 @@ def approx_tier_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.select(name.alias("cut_name"), F.col("value").alias("cut_value"), F.col("count").alias("n_scored"))
 
 
+def _statistic_name() -> Column:
+    """Reported name of a cleaning statistic: ``median_`` or ``cap_`` and its column."""
+    return F.when(F.col("stat") == "income_median", F.lit("median_income")).otherwise(
+        F.when(F.col("stat").endswith("_cap"), F.concat(F.lit("cap_"), F.regexp_replace("stat", "_cap$", "")))
+        .otherwise(F.concat(F.lit("median_"), F.regexp_replace("stat", "_median$", ""))))
+
+
 def approx_cleaning_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaning medians and caps from one sketch pass, rank error at most 0.1%."""
     values = cleaning.statistic_values(raw_population(spark, data_dir), with_bands=False)
     q = ranking.approx_quantiles(values, "v", [0.5, 0.99], ["stat"])
     wanted = F.when(F.col("stat").endswith("_cap"), F.lit(0.99)).otherwise(F.lit(0.5))
-    name = F.when(F.col("stat") == "income_median", F.lit("median_income")).otherwise(
-        F.when(F.col("stat").endswith("_cap"), F.concat(F.lit("cap_"), F.regexp_replace("stat", "_cap$", "")))
-        .otherwise(F.concat(F.lit("median_"), F.regexp_replace("stat", "_median$", ""))))
-    return q.where(F.col("q") == wanted).select(name.alias("statistic_name"), "value",
+    return q.where(F.col("q") == wanted).select(_statistic_name().alias("statistic_name"), "value",
                                                 F.col("count").alias("n_values"))
 
 
+def deliver_extract(raw: DataFrame, name: str, folder: str) -> None:
+    """Store the summary of a delivered extract; delivering it again replaces its earlier summary."""
+    stages.write_table(summaries.summarize_extract(raw).coalesce(1), f"{folder}/{name}")
+
+
+def delivered_statistics(spark: SparkSession, names: Sequence[str], folder: str) -> DataFrame:
+    """Cleaning medians and caps over the named deliveries, from their stored summaries alone."""
+    stored = reduce(DataFrame.unionByName, [stages.read_table(spark, f"{folder}/{name}") for name in names])
+    return summaries.statistics_from_summaries(stored).select(_statistic_name().alias("statistic_name"), "value", "n_values")
+
+
+def cleaning_statistics_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Deliver the labeled, then the unlabeled extract; the cleaning statistics after each delivery."""
+    folder = folder or workspace(spark, "extract-summaries", data_dir)
+    delivered, reports = [], []
+    for source, path in zip((LABELED, UNLABELED), extract_paths(data_dir)):
+        deliver_extract(read_extract(spark, path), source, folder)
+        delivered.append(source)
+        reports.append(delivered_statistics(spark, delivered, folder).select(F.lit(len(delivered)).alias("deliveries"), "*"))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def outreach_within_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom to contact and how, for the greatest expected benefit that attempts and money allow."""
+    policies = [economics.policy_from_scenarios(scenarios(spark, data_dir), name) for name in OUTREACH_SCENARIOS]
+    return outreach.plan_outreach(tiered(spark, data_dir), balance(spark, data_dir), policies)
+
+
 def tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and percent of scored borrowers per tier."""
     return tiers.tier_distribution(tiered(spark, data_dir))
