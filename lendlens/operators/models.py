@@ -2,23 +2,24 @@
 
 Preprocessing statistics (medians, means, deviations, class counts) are
 computed by distributed aggregations and held as small fitted objects, the
-way MLlib estimators do.  Models are MLlib ``LogisticRegression`` and
-``GBTClassifier``; each optimizer iteration or tree level is a cluster job
-over the cached training rows.
+way MLlib estimators do.  Models are MLlib's logistic regression and boosted
+trees (see ``boosting``); each optimizer iteration or tree level is a cluster
+job over the cached training rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import MODEL_FEATURES, WATCHED_FEATURES
+from . import boosting
 from .features import feature_columns
 from .ranking import column_quantiles, global_row_number, quantiles
 
@@ -189,14 +190,15 @@ def logistic_coefficients(model, features: Sequence[str] = MODEL_FEATURES):
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """Boosting settings; MLlib has no leaf L2 penalty and samples features per node."""
+    """Boosting settings; ``min_child_weight`` bounds the sum of the loss's second derivatives in a node."""
 
     trees: int = 300
     depth: int = 4
     learning_rate: float = 0.05
     subsample: float = 0.9
     feature_fraction: float = 0.9
-    min_rows_per_node: int = 5
+    min_child_weight: float = 5.0
+    leaf_penalty: float = 1.0
     seed: int = SPLIT_SEED
     max_bins: int = 64
 
@@ -204,19 +206,7 @@ class BoostingParams:
 def train_boosted_trees(rows: DataFrame, params: BoostingParams = BoostingParams(),
                         features: Sequence[str] = MODEL_FEATURES, label_col: str = "serious_dlq_2yrs"):
     """Log-loss gradient boosting with positives weighted neg / max(pos, 1)."""
-    weighted = weight_column(rows, "boosted", label_col)
-    data = _assembled(weighted, features).select("features", F.col(label_col).cast("double").alias("label"),
-                                                 "weight").cache()
-    try:
-        gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight",
-                            maxIter=params.trees, maxDepth=params.depth, stepSize=params.learning_rate,
-                            subsamplingRate=params.subsample, featureSubsetStrategy=str(params.feature_fraction),
-                            minInstancesPerNode=params.min_rows_per_node, seed=params.seed,
-                            maxBins=params.max_bins, lossType="logistic", cacheNodeIds=False,
-                            checkpointInterval=10)
-        return gbt.fit(data)
-    finally:
-        data.unpersist()
+    return boosting.fit(weight_column(rows, "boosted", label_col), features, label_col, "weight", **asdict(params))
 
 
 def predict_default_proba(model, rows: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:

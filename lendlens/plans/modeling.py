@@ -22,7 +22,7 @@ from .tables import borrowers, extract_paths, input_signature
 
 # Identifies how the stored model was produced (split, imputation, features);
 # a change here makes stored fits from an older layout invisible.
-MODEL_LAYOUT = "split-xxhash64-seed42/median-imputer/14-features/v3"
+MODEL_LAYOUT = "split-xxhash64-seed42/median-imputer/14-features/v4"
 
 
 def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
