@@ -25,6 +25,7 @@ from ..session import ensure_checkpoint_dir
 NO_CUT = 255  # no bin lies above it, so every row goes left
 MIN_GAIN = 1e-6
 CHECKPOINT_TREES = 25
+ROWS_PER_TASK = 10_000  # a task for fewer rows costs more time than it saves
 
 
 @dataclass(frozen=True)
@@ -65,14 +66,19 @@ class Tree:
         return below + (right.astype(np.uint16) << (depth - 1))
 
 
-def cut_points(rows: DataFrame, features: Sequence[str], label_col: str, max_bins: int) -> list[np.ndarray]:
-    """Per feature the values at which it may be split: quantiles of each class, since both classes weigh the same."""
+def cut_points(rows: DataFrame, features: Sequence[str], label_col: str, max_bins: int) -> tuple[list[np.ndarray], int]:
+    """Per feature the values at which it may be split, and the number of rows.
+
+    The values are quantiles of each class, since both classes weigh the same.
+    """
     shares = [i / (max_bins // 2) for i in range(1, max_bins // 2)]
-    found = rows.groupBy(label_col).agg(*[F.percentile_approx(F.nanvl(f, F.lit(None)), shares).alias(f) for f in features]).collect()
-    return [np.unique([x for r in found for x in r[f] or ()]).astype(float) for f in features]
+    found = rows.groupBy(label_col).agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.percentile_approx(F.nanvl(f, F.lit(None)), shares).alias(f) for f in features]).collect()
+    return [np.unique([x for r in found for x in r[f] or ()]).astype(float) for f in features], sum(r["_rows"] for r in found)
 
 
-def _blocks(rows: DataFrame, features: Sequence[str], label_col: str, weight_col: str, cuts: Sequence[np.ndarray]) -> RDD:
+def _blocks(rows: DataFrame, features: Sequence[str], label_col: str, weight_col: str, cuts: Sequence[np.ndarray],
+            tasks: int) -> RDD:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             *columns, weight = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
@@ -87,7 +93,7 @@ def _blocks(rows: DataFrame, features: Sequence[str], label_col: str, weight_col
     signed = F.when(F.col(label_col) == 1, F.col(weight_col)).otherwise(-F.col(weight_col))
     packed = rows.select(*[F.col(f).cast("double") for f in features], signed.cast("double")).mapInArrow(
         pack, "bins binary, weight binary")
-    return packed.repartition(rows.sparkSession.sparkContext.defaultParallelism).rdd.map(unpack)
+    return packed.repartition(tasks).rdd.map(unpack)
 
 
 def _histograms(block: Block, tree: Tree, level: int, columns: np.ndarray, size: int, subsample: float, seed: Sequence[int]) -> np.ndarray:
@@ -164,9 +170,10 @@ def fit(rows: DataFrame, features: Sequence[str], label_col: str, weight_col: st
     """Log-loss boosting; each tree sees a share of the rows and of the features."""
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
-    cuts = cut_points(rows, features, label_col, max_bins)
+    cuts, n = cut_points(rows, features, label_col, max_bins)
+    tasks = max(1, min(spark.sparkContext.defaultParallelism, n // ROWS_PER_TASK))
     size = max(map(len, cuts)) + 1
-    blocks = _blocks(rows, features, label_col, weight_col, cuts).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = _blocks(rows, features, label_col, weight_col, cuts, tasks).persist(StorageLevel.MEMORY_AND_DISK)
     grown: list[Tree] = []
     before = above = None
     try:
