@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..operators import explanations, intervals, models, tiers
 from ..operators.features import feature_columns, labeled, model_features
 from ..schemas import MODEL_FEATURES
-from ..session import workspace
+from ..session import ensure_checkpoint_dir, workspace
 from ..sources import stages
 from .tables import borrowers, extract_paths, input_signature
 
@@ -124,22 +124,29 @@ def feature_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(models.watchlist(imp), "feature string, rank int, in_top_10 boolean")
 
 
-def scored_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every borrower of both sources scored by the boosted model (no refit) and tiered."""
+def store_scored_population(spark: SparkSession, data_dir: str, folder: str) -> str:
+    """Score every borrower of both sources (no refit) and store them, tiered, as ``scored_borrowers``; returns its path.
+
+    The scores are stored first, since finding the tiers' cut points reads them several times.
+    """
     fitted = boosted_model(spark, data_dir)
     scored = models.score_borrowers(fitted.model, fitted.imputer, borrowers(spark, data_dir))
-    return tiers.assign_risk_tiers(scored)
+    stored = spark.read.parquet(stages.write_table(scored, f"{folder}/untiered_scores"))
+    return stages.write_table(tiers.assign_risk_tiers(stored), f"{folder}/scored_borrowers", partition_by=("source_flag",))
 
 
 def score_population(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write ``scored_borrowers`` (borrowers plus score and tier) and return its key, score and tier."""
-    table = f"{folder or workspace(spark, 'scored-borrowers', data_dir, MODEL_LAYOUT)}/scored_borrowers"
-    path = stages.write_table(scored_population(spark, data_dir), table, partition_by=("source_flag",))
+    path = store_scored_population(spark, data_dir, folder or workspace(spark, "scored-borrowers", data_dir, MODEL_LAYOUT))
     return spark.read.parquet(path).select("source_flag", "id", "default_proba", "risk_tier")
 
 
 def holdout_scores(spark: SparkSession, data_dir: str, split: DataFrame) -> DataFrame:
-    """Holdout rows of ``split`` scored by both models: ``model`` is 'logistic' or 'boosted'."""
+    """Holdout rows of ``split`` scored by both models: ``model`` is 'logistic' or 'boosted'.
+
+    They are checkpointed, since metrics read them several times.
+    """
+    ensure_checkpoint_dir(spark)
     train, holdout = split.where(F.col("split") == "train"), split.where(F.col("split") == "holdout")
     imputer = models.fit_median_imputer(train)
     scaler = models.fit_standardizer(imputer.transform(train))
@@ -148,7 +155,7 @@ def holdout_scores(spark: SparkSession, data_dir: str, split: DataFrame) -> Data
               "boosted": boosted_model(spark, data_dir).score(holdout)}
     logistic_rows, boosted_rows = [rows.select("source_flag", "id", "serious_dlq_2yrs", "default_proba", F.lit(name).alias("model"))
                                    for name, rows in scored.items()]
-    return logistic_rows.unionByName(boosted_rows)
+    return logistic_rows.unionByName(boosted_rows).checkpoint()
 
 
 def model_metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
