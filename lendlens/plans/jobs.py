@@ -34,7 +34,7 @@ from ..schemas import BORROWERS_COLUMNS, BORROWERS_SCHEMA, MODEL_FEATURES, REPAY
 from ..session import ensure_checkpoint_dir, workspace
 from ..sources import stages
 from ..sources.extracts import combine_sources, read_raw_csv
-from .modeling import boosted_model, feature_rows, holdout_scores, split_rows
+from .modeling import boosted_model, feature_rows, holdout_scores, split_rows, store_scored_population
 from .scoring import balance
 from .scoring import tiered as scorecard_tiers
 from .servicing import observed_default_durations
@@ -170,10 +170,7 @@ def training_job(spark: SparkSession, data_dir: str, folder: str | None = None)
                                              "feature string, rank int, in_top_10 boolean").coalesce(1),
                        f"{folder}/feature_watchlist")
     stages.write_table(models.split_summary(split).coalesce(1), f"{folder}/split_summary")
-    scored = tiers.assign_risk_tiers(models.score_borrowers(boosted.model, boosted.imputer,
-                                                            borrowers(spark, data_dir)))
-    scored_path = stages.write_table(scored, f"{folder}/scored_borrowers", partition_by=("source_flag",))
-    stored = spark.read.parquet(scored_path)
+    stored = spark.read.parquet(store_scored_population(spark, data_dir, folder))
     stages.write_table(tiers.tier_distribution(stored).coalesce(1), f"{folder}/tier_distribution")
     out_path = stages.write_table(result.coalesce(1), f"{folder}/metrics")
     return spark.read.schema(result.schema).parquet(out_path)
