@@ -4,8 +4,9 @@ A tree's expected value when only some features are known follows the splits
 on known features and averages both branches of the others by their share of
 the training weight.  For one leaf that is a product over the few features on
 its path, so its Shapley values depend only on which of these features lead
-towards the leaf.  They are tabulated once per leaf; scoring looks them up, in
-Arrow batches on the executors.  What reaches the driver has the size of the
+towards the leaf.  They are summed over neighbouring leaves and tabulated by the
+outcome of the few splits above them; scoring looks them up, in Arrow batches on
+the executors.  What reaches the driver has the size of the
 model, whatever the number of borrowers.
 """
 
@@ -22,44 +23,49 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SPLITS_PER_TABLE = 8  # half a tree of depth 4; a table has two to this power entries for each feature
 LOG_ODDS_PER_MARGIN = 2.0  # the probability is 1 / (1 + exp(-2 * margin))
 
 
 @dataclass(frozen=True)
-class LeafTables:
-    """Leaves that have the same number of features on their path.
+class SplitTable:
+    """Shapley values of a few neighbouring leaves of a tree, summed for every outcome of the splits that lead to them.
 
-    ``low`` and ``high`` bound the values that lead to a leaf (above ``low``,
-    at most ``high``).  ``effects[leaf, pattern]`` holds one Shapley value per
-    feature, where bit i of ``pattern`` tells that feature i leads there.
+    Split i asks whether a row's bin of ``features[i]`` is above ``cuts[i]``;
+    bit i of an outcome is the answer.  ``effects[k, outcome]`` belongs to the
+    feature ``explained[k]``.
     """
 
-    features: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
+    features: tuple[int, ...]
+    cuts: tuple[int, ...]
+    explained: tuple[int, ...]
     effects: np.ndarray
 
 
 @dataclass(frozen=True)
 class Explainer:
+    """``thresholds`` are, per feature, all values that the model splits at, in ascending order."""
+
     base_value: float
-    tables: tuple[LeafTables, ...]
-    n_features: int
+    thresholds: tuple[np.ndarray, ...]
+    tables: tuple[SplitTable, ...]
+
+    @property
+    def n_features(self) -> int:
+        return len(self.thresholds)
 
     def contributions(self, x: np.ndarray) -> np.ndarray:
         """Shapley values in log odds: one row per row of ``x``, one column per feature."""
         found = np.zeros((self.n_features, len(x)))
-        columns = np.ascontiguousarray(x.T)
+        # a missing value sorts last, so it never goes to the lower side
+        bins = [np.searchsorted(t, column).astype(np.min_scalar_type(len(t))) for t, column in zip(self.thresholds, x.T)]
         for table in self.tables:
-            for features, low, high, effects in zip(table.features, table.low, table.high, table.effects):
-                pattern = np.zeros(len(x), np.int64)
-                for i, feature in enumerate(features):
-                    leads = ~(columns[feature] <= low[i])  # a missing value never goes to the lower side
-                    if high[i] < inf:
-                        leads &= columns[feature] <= high[i]
-                    pattern |= leads.astype(np.int64) << i
-                for i, feature in enumerate(features):
-                    found[feature] += effects[pattern, i]
+            outcome = np.zeros(len(x), np.min_scalar_type((1 << len(table.cuts)) - 1))
+            for i, (feature, cut) in enumerate(zip(table.features, table.cuts)):
+                outcome |= (bins[feature] > cut).astype(outcome.dtype) << i
+            at = outcome.astype(np.intp)
+            for feature, effects in zip(table.explained, table.effects):
+                found[feature] += effects[at]
         return found.T
 
 
@@ -98,6 +104,24 @@ def _effects(values: np.ndarray, shares: np.ndarray) -> np.ndarray:
     return effects
 
 
+def _table(leaves: Sequence[tuple[dict, np.ndarray]], splits: Sequence[tuple[int, float]],
+           thresholds: Sequence[np.ndarray]) -> SplitTable:
+    """Sum the effects of leaves, given with their paths, for every outcome of ``splits``."""
+    outcomes = np.arange(1 << len(splits))
+    above = {split: (outcomes >> i & 1).astype(bool) for i, split in enumerate(splits)}
+    explained = sorted({f for path, _ in leaves for f in path})
+    effects = np.zeros((len(explained), len(outcomes)))
+    for path, of_leaf in leaves:
+        pattern = np.zeros(len(outcomes), np.int64)
+        for i, (f, (low, high, _)) in enumerate(path.items()):
+            leads = above.get((f, low), True) & ~above.get((f, high), np.False_)
+            pattern |= np.asarray(leads, np.int64) << i
+        for i, f in enumerate(path):
+            effects[explained.index(f)] += of_leaf[pattern, i]
+    cuts = tuple(int(np.searchsorted(thresholds[f], bound)) for f, bound in splits)
+    return SplitTable(tuple(f for f, _ in splits), cuts, tuple(explained), effects)
+
+
 def read_explainer(model: GBTClassificationModel, nodes: DataFrame) -> Explainer:
     """Tabulate ``model``, whose stored tree nodes (the ``data`` table of a saved model) are ``nodes``.
 
@@ -108,19 +132,32 @@ def read_explainer(model: GBTClassificationModel, nodes: DataFrame) -> Explainer
         if row["split"]["numCategories"] >= 0:
             raise ValueError("categorical splits are not supported")
         trees.setdefault(row["treeID"], {})[row["id"]] = row.asDict(recursive=True)
-    base, by_size = 0.0, {}
+    base, leaves = 0.0, []
     for number in sorted(trees):
         for value, path in _leaves(trees[number], LOG_ODDS_PER_MARGIN * model.treeWeights[number]):
             base += value * float(np.prod([share for _, _, share in path.values()]))
             if path:
-                by_size.setdefault(len(path), []).append((value, path))
-    tables = []
-    for size in sorted(by_size):
-        paths = [list(path.items()) for _, path in by_size[size]]
-        bounds = np.array([[bound for _, bound in path] for path in paths])
-        tables.append(LeafTables(np.array([[feature for feature, _ in path] for path in paths]), bounds[..., 0], bounds[..., 1],
-                                 _effects(np.array([value for value, _ in by_size[size]]), bounds[..., 2])))
-    return Explainer(base, tuple(tables), model.numFeatures)
+                leaves.append((number, value, path))
+    effects: list[np.ndarray] = [np.empty(0)] * len(leaves)
+    for size in {len(path) for _, _, path in leaves}:
+        alike = [i for i, (_, _, path) in enumerate(leaves) if len(path) == size]
+        shares = np.array([[share for _, _, share in leaves[i][2].values()] for i in alike])
+        for i, found in zip(alike, _effects(np.array([leaves[i][1] for i in alike]), shares)):
+            effects[i] = found
+
+    thresholds = tuple(np.unique([bound for _, _, path in leaves if f in path for bound in path[f][:2] if abs(bound) < inf])
+                       for f in range(model.numFeatures))
+    tables, group, splits = [], [], set()
+    for i, (number, _, path) in enumerate(leaves):
+        own = {(f, bound) for f, bounds in path.items() for bound in bounds[:2] if abs(bound) < inf}
+        if group and (leaves[group[0]][0] != number or len(splits | own) > SPLITS_PER_TABLE):
+            tables.append(_table([(leaves[k][2], effects[k]) for k in group], sorted(splits), thresholds))
+            group, splits = [], set()
+        group.append(i)
+        splits |= own
+    if group:
+        tables.append(_table([(leaves[k][2], effects[k]) for k in group], sorted(splits), thresholds))
+    return Explainer(base, thresholds, tuple(tables))
 
 
 def contributions(explainer: Explainer, features: Column) -> Column:
