@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from lendlens.operators import models
+from lendlens.operators import boosting, models
 
 PENALTY, MIN_WEIGHT = 1.0, 5.0
 
@@ -46,3 +46,28 @@ def test_trees_match_a_plain_calculation(spark):
     wanted = {tuple(row): 1 / (1 + np.exp(-m)) for row, m in zip(x, margin)}
     for r in models.predict_default_proba(model, table.select("a", "b", "c").distinct(), ("a", "b", "c")).collect():
         assert r.default_proba == pytest.approx(wanted[r.a, r.b, r.c], abs=1e-5)
+
+
+def test_features_added_up_together_have_their_own_sums():
+    rng = np.random.default_rng(3)
+    sizes = [60, 3, 63, 5, 2, 40]
+    bins = np.stack([rng.integers(0, n, 9_000) for n in sizes]).astype(np.uint8)
+    block = boosting.Block(((1, 4_000), (2, 5_000)), bins, np.where(bins[1] > 1, 7, -1).astype(np.float32), np.zeros(9_000, np.float32))
+    blocks = [boosting._sampled(block, 0.5, (42, number)) for number in range(2)]
+    tree, columns = boosting.Tree.empty(2), [0, 1, 2, 4, 5]
+    tree.feature[0], tree.cut[0], tree.lighter[0] = 1, 0, 0  # the lighter child holds the rows in the lowest bin of feature 1
+    assert len(boosting._together(columns, sizes)) < len(columns)
+    for level, seen in ((0, np.ones(9_000, bool)), (1, bins[1] == 0)):
+        sums, = boosting._histograms(iter(blocks), tree, level, columns, sizes)
+        for i, column in enumerate(columns):
+            for k in range(2):
+                slopes = sum(b.slopes[k].astype(float) for b in blocks)
+                assert sums[k, 0, i] == pytest.approx(np.bincount(bins[column][seen], slopes[seen], max(sizes)))
+
+
+def test_equally_good_splits_go_to_the_earlier_feature():
+    sums = np.zeros((2, 1, 2, 3))
+    sums[0, 0], sums[1, 0] = [[-30, 10, 20], [-30 * (1 + 1e-13), 10, 20]], 50
+    tree = boosting.Tree.empty(1)
+    boosting._grow(tree, 0, [4, 7], sums, MIN_WEIGHT, PENALTY)
+    assert (tree.feature[0], tree.cut[0]) == (4, 0)
