@@ -24,7 +24,7 @@ from .ranking import global_row_number
 RESAMPLES = 1000
 SEED = 42
 BLOCK_ROWS = 8192
-SAMPLES_AT_ONCE = 128
+SAMPLES_AT_ONCE = 16  # an array of a block's draws then takes 1 MB and stays in the processor's cache
 METRICS = ("roc_auc", "pr_auc", "precision_at_top_decile", "recall_at_top_decile")
 
 # How often a row is drawn, for each value of 16 random bits: Poisson with mean 1.
@@ -45,6 +45,18 @@ def _batches(resamples: int):
     return (np.arange(start, min(start + SAMPLES_AT_ONCE, resamples + 1)) for start in range(0, resamples + 1, SAMPLES_AT_ONCE))
 
 
+def _in_blocks(known: DataFrame) -> DataFrame:
+    """Rows with their ``place`` by model and score and their ``block`` of places.
+
+    Blocks are few bytes but much work, so they are spread over a fixed number of
+    tasks; adaptive execution would put them all into one.
+    """
+    order = [F.col("model").asc(), F.col("score").desc(), F.col("source_flag").asc(), F.col("id").asc(), F.col("hit").asc()]
+    tasks = max(int(known.sparkSession.conf.get("spark.sql.shuffle.partitions")), known.sparkSession.sparkContext.defaultParallelism)
+    return global_row_number(known, order, "place").select(
+        "model", "score", "hit", "key", "place", F.expr(f"(place - 1) div {BLOCK_ROWS}").alias("block")).repartition(tasks, "model", "block")
+
+
 def resampled_metrics(rows: DataFrame, resamples: int = RESAMPLES, seed: int = SEED, fraction: float = 0.1,
                       score_col: str = "default_proba", label_col: str = "serious_dlq_2yrs") -> DataFrame:
     """The ``METRICS`` of every ``model`` in every resample; ``sample`` 0 is the rows themselves.
@@ -56,15 +68,14 @@ def resampled_metrics(rows: DataFrame, resamples: int = RESAMPLES, seed: int = S
     known = rows.where(F.col(score_col).isNotNull() & F.col(label_col).isNotNull()).select(
         "model", F.col(score_col).alias("score"), label.alias("hit"), "source_flag", "id",
         F.xxhash64(F.lit(seed), "source_flag", "id").alias("key"))
-    order = [F.col("model").asc(), F.col("score").desc(), F.col("source_flag").asc(), F.col("id").asc(), F.col("hit").asc()]
-    placed = global_row_number(known, order, "place").select(
-        "model", "score", "hit", "key", "place", F.expr(f"(place - 1) div {BLOCK_ROWS}").alias("block"))
+    placed = _in_blocks(known)
 
     def count(block: pd.DataFrame) -> pd.DataFrame:
-        hit, parts = block["hit"].to_numpy(), []
+        hit, parts = block["hit"].to_numpy() == 1, []
         for samples in _batches(resamples):
             n = draws(block["key"].to_numpy(), samples)
-            parts.append(pd.DataFrame({"sample": samples, "pos": hit @ n, "neg": (1 - hit) @ n}))
+            pos = n[hit].sum(axis=0)
+            parts.append(pd.DataFrame({"sample": samples, "pos": pos, "neg": n.sum(axis=0) - pos}))
         return pd.concat(parts).assign(model=block["model"].iloc[0], block=block["block"].iloc[0])
 
     counts = placed.groupBy("model", "block").applyInPandas(count, "model string, block long, sample int, pos long, neg long")

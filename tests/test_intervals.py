@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark import TaskContext
 
 from lendlens.operators import intervals, metrics
 
@@ -68,3 +70,13 @@ def test_a_missing_class_gives_no_interval(spark):
                                  "source_flag string, id long, serious_dlq_2yrs int, default_proba double, model string")
     found = intervals.compare_models(intervals.resampled_metrics(rows, resamples=4), "first", "second").where("metric = 'roc_auc'").collect()
     assert [(r.value, r.lower, r.upper) for r in found] == [(None, None, None)] * 3
+
+
+def test_blocks_are_spread_over_tasks(spark):
+    def task(block: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"task": [TaskContext.get().partitionId()]})
+
+    known = spark.range(20 * intervals.BLOCK_ROWS).selectExpr(
+        "'boosted' as model", "id / 1e6 as score", "int(id % 9 = 0) as hit", "'train' as source_flag", "id", "xxhash64(id) as key")
+    tasks = intervals._in_blocks(known).groupBy("model", "block").applyInPandas(task, "task int").collect()
+    assert len(tasks) == 20 and len({r.task for r in tasks}) >= 4
