@@ -1,11 +1,12 @@
 """Borrower cleaning: statistics passes and their application.
 
-All statistics are computed over both extracts together, in one
-long-format grouped quantile job (age median, income median, the two caps,
-the three late-count medians and the income medians per age band of the
-repaired age) plus one count for the dependents mode.  Like an MLlib estimator, fitting returns a small model of numbers
-that is applied to rows as literals, can be stored as a one-row table, and
-re-applied to new rows (a stream, a later extract) without refitting.
+All statistics are computed over both extracts together, as exact quantiles
+of several columns at once (age median, income median, the two caps, the
+three late-count medians and the income medians per age band of the repaired
+age) plus one count for the dependents mode.  Like an MLlib estimator, fitting
+returns a small model of numbers that is applied to rows as literals, can be
+stored as a one-row table, and re-applied to new rows (a stream, a later
+extract) without refitting.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.bands import age_band, age_band_of
 from ..schemas import AGE_BANDS, LATE_COUNT_COLUMNS, SENTINEL_CODES
-from .ranking import mode_from_counts, quantiles, value_counts
+from .ranking import column_quantiles, mode_from_counts, quantiles, value_counts
 
 CAP_QUANTILE = 0.99
 NULL_BAND_KEY = "__null__"  # map key standing for the NULL age band
@@ -53,8 +54,8 @@ def statistic_names() -> list[str]:
     return [name for name, _ in _statistic_inputs()]
 
 
-def _band_inputs() -> list[tuple[Column, Column]]:
-    """(group name, income) pairs for the age-band income medians.
+def _band_inputs() -> list[tuple[str, Column]]:
+    """(statistic name, income) pairs for the age-band income medians.
 
     Zero ages are repaired to the age median, whose band is not known until
     the statistics are in.  So each band is measured twice in the same
@@ -65,36 +66,32 @@ def _band_inputs() -> list[tuple[Column, Column]]:
     """
     age, income = F.col("age"), F.col("monthly_income")
     band = age_band(age)
-    valid = F.coalesce(age != 0, F.lit(True))
-    pairs = [(F.concat(F.lit("band:"), band_key(band)), F.when(valid, income))]
+    pairs = [(f"band:{NULL_BAND_KEY}", F.when(age.isNull(), income))]
     for b in AGE_BANDS:
-        pairs.append((F.lit(f"bandz:{b}"), F.when((age == 0) | (band == F.lit(b)), income)))
+        pairs.append((f"band:{b}", F.when((age != 0) & (band == F.lit(b)), income)))
+        pairs.append((f"bandz:{b}", F.when((age == 0) | (band == F.lit(b)), income)))
     return pairs
 
 
 def statistic_values(raw: DataFrame, with_bands: bool = True) -> DataFrame:
     """Long table (stat, v) of the values each quantile statistic is taken over."""
-    structs = [F.struct(F.lit(name).alias("stat"), col.cast("double").alias("v"))
-               for name, col in _statistic_inputs()]
-    if with_bands:
-        structs += [F.struct(name.alias("stat"), col.cast("double").alias("v")) for name, col in _band_inputs()]
+    pairs = _statistic_inputs() + (_band_inputs() if with_bands else [])
+    structs = [F.struct(F.lit(name).alias("stat"), col.cast("double").alias("v")) for name, col in pairs]
     return raw.select(F.inline(F.array(*structs))).where(F.col("v").isNotNull())
 
 
-def first_pass_statistics(raw: DataFrame, cap_quantile: float = CAP_QUANTILE) -> DataFrame:
-    """Long table (stat, value) of every cleaning statistic.
+def first_pass_statistics(raw: DataFrame, cap_quantile: float = CAP_QUANTILE) -> dict[str, float]:
+    """Every cleaning statistic by its name; one with no values is absent.
 
-    One exact grouped quantile job serves every median, both caps and the
-    band-income medians (see ``_band_inputs``); the mode is a two-level
-    count.  A statistic with no values is absent.
+    The medians, both caps and the band-income medians (see ``_band_inputs``)
+    are found together, without making a row of each value; the mode is a
+    two-level count.
     """
-    quant = quantiles(statistic_values(raw), "v", sorted({0.5, float(cap_quantile)}), ["stat"])
-    wanted = F.when(F.col("stat").endswith("_cap"), F.lit(float(cap_quantile))).otherwise(F.lit(0.5))
-    quant = quant.where(F.col("q") == wanted).select("stat", "value")
-    dep_counts = value_counts(raw, "num_dependents", (), "n")
-    mode = mode_from_counts(dep_counts, "num_dependents").select(
-        F.lit("dependents_mode").alias("stat"), F.col("mode").cast("double").alias("value"))
-    return quant.unionByName(mode)
+    inputs = dict(_statistic_inputs() + _band_inputs())
+    wanted = {name: [float(cap_quantile) if name.endswith("_cap") else 0.5] for name in inputs}
+    found = {name: value for (name, _), value in column_quantiles(raw, inputs, wanted)[0].items()}
+    mode = mode_from_counts(value_counts(raw, "num_dependents", (), "n"), "num_dependents").first()["mode"]
+    return found if mode is None else found | {"dependents_mode": float(mode)}
 
 
 def repair_age(age: Column, age_median: Column) -> Column:
@@ -146,10 +143,10 @@ class CleaningModel:
 def fit_cleaning(raw: DataFrame, cap_quantile: float = CAP_QUANTILE) -> CleaningModel:
     """Fit the cleaning statistics over ``raw`` (both sources together).
 
-    One distributed quantile job and one mode count; only the resulting
-    statistics (a few dozen numbers) come back to the driver.
+    Exact quantiles and one mode count; only the resulting statistics (a few
+    dozen numbers) come back to the driver.
     """
-    found = {row["stat"]: row["value"] for row in first_pass_statistics(raw, cap_quantile).collect()}
+    found = first_pass_statistics(raw, cap_quantile)
     values: dict[str, Any] = {f: found.get(f) for f in STAT_FIELDS}
     zero_band = age_band_of(values["age_median"] if values["age_median"] is not None else 0.0)
     medians = {}

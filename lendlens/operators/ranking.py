@@ -33,6 +33,7 @@ from ..session import ensure_checkpoint_dir
 LEAST_BUCKETS = 64
 SKETCH_ACCURACY = 10000
 EDGE_ACCURACY = 2000
+KLL_SIZE = 32768  # ranks are wrong by less than 0.0001 of the rows in 99% of all sketches
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -184,35 +185,44 @@ def quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
                          F.col("_a").alias("lower"), F.col("_b").alias("upper"))
 
 
-def column_quantiles(df: DataFrame, columns: Mapping[str, Column], probs: Sequence[float],
+def _bracket_sketch(value: Column, probs: Sequence[float], margin: float) -> Column:
+    """Values a little below and above each quantile; NULL if there are no values but NaN, which the sketch leaves out."""
+    edges = F.array(*[F.lit(min(max(q + d, 0.0), 1.0)) for q in probs for d in (-margin, margin)])
+    return F.when(F.min(value) < F.lit(math.nan), F.kll_sketch_get_quantile_double(
+        F.kll_sketch_agg_double(value, F.lit(KLL_SIZE)), edges))
+
+
+def column_quantiles(df: DataFrame, columns: Mapping[str, Column], probs: Sequence[float] | Mapping[str, Sequence[float]],
                      also: Sequence[Column] = (), accuracy: int = SKETCH_ACCURACY) -> tuple[dict, Row]:
     """Exact quantiles of the non-NULL values of several columns, as ``{(name, q): value}``, and a row of ``also``.
 
+    ``probs`` are the same for all columns, or given for each by its name.
     Values are interpolated as in ``quantiles``; a column without values has no
     entries.  ``also`` are aggregates to compute in the first pass.  That pass
     brackets every quantile with a sketch, the second counts the rows below and
     at the ends of each bracket, and the third ranks the values strictly
     between the ends: about ``6 / accuracy`` of the rows, or all of a column of
     fewer than ``accuracy`` values.  A value held by many rows is an end of its
-    bracket, so it is counted and never taken out.
+    bracket, so it is counted and never taken out.  The sketch is fast but
+    random: should a bracket miss its target, ``quantiles`` finds that column's.
     """
-    probs = [float(q) for q in probs]
+    asked = {name: [float(q) for q in (probs[name] if isinstance(probs, Mapping) else probs)] for name in columns}
     margin = 3.0 / accuracy
-    edges = [min(max(q + d, 0.0), 1.0) for q in probs for d in (-margin, margin)]
-    values = {name: c.cast("double") for name, c in columns.items()}
-    first = [part for i, v in enumerate(values.values()) for part in (
+    df = df.withColumns({f"_value{i}": c.cast("double") for i, c in enumerate(columns.values())})
+    values = {name: F.col(f"_value{i}") for i, name in enumerate(columns)}
+    first = [part for i, (name, v) in enumerate(values.items()) for part in (
         F.count(v).alias(f"_n{i}"), F.min(v).alias(f"_min{i}"), F.max(v).alias(f"_max{i}"),
-        F.percentile_approx(v, edges, accuracy).alias(f"_sk{i}"))]
+        _bracket_sketch(v, asked[name], margin).alias(f"_sk{i}"))]
     stats = df.agg(*first, *also).first()
     found: dict[tuple[str, float], float] = {}
     wanted: dict[tuple[str, float, float], set[float]] = {}  # probabilities by column and bracket
     for i, name in enumerate(columns):
         n, sketch = stats[f"_n{i}"], stats[f"_sk{i}"]
-        for j, q in enumerate(probs):
+        for j, q in enumerate(asked[name]):
             if n:
-                lo = stats[f"_min{i}"] if n < accuracy or q <= margin else sketch[2 * j]
-                hi = stats[f"_max{i}"] if n < accuracy or q >= 1 - margin else sketch[2 * j + 1]
-                if lo == hi:
+                lo = stats[f"_min{i}"] if n < accuracy or q <= margin or not sketch else sketch[2 * j]
+                hi = stats[f"_max{i}"] if n < accuracy or q >= 1 - margin or not sketch else sketch[2 * j + 1]
+                if stats[f"_min{i}"] == stats[f"_max{i}"]:
                     found[name, q] = lo
                 else:
                     wanted.setdefault((name, lo, hi), set()).add(q)
@@ -237,14 +247,16 @@ def column_quantiles(df: DataFrame, columns: Mapping[str, Column], probs: Sequen
     between = {(r["k"], r["rank"]): r["v"] for r in hits.collect()}
 
     def value_at(k: int, rank: int) -> float:
-        if not counts[f"below{k}"] <= rank < counts[f"upto_hi{k}"]:
-            raise ArithmeticError("exact quantile: sketch bracket missed its target")
         return spans[k][1] if rank < counts[f"upto_lo{k}"] else between.get((k, rank), spans[k][2])
 
     for k, at in enumerate(positions):
+        name = spans[k][0]
+        if not counts[f"below{k}"] <= ranks[k][0] <= ranks[k][-1] < counts[f"upto_hi{k}"]:
+            found |= {(name, r["q"]): r["value"] for r in quantiles(df.select(values[name].alias("v")), "v", list(at)).collect()}
+            continue
         for q, p in at.items():
             low, high = value_at(k, math.floor(p)), value_at(k, math.ceil(p))
-            found[spans[k][0], q] = low + (p - math.floor(p)) * (high - low)
+            found[name, q] = low + (p - math.floor(p)) * (high - low)
     return found, stats
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 
 import numpy as np
@@ -27,6 +28,23 @@ def test_column_quantiles_equal_numpy_with_hot_values_and_nulls(spark):
             assert got[c, p] == pytest.approx(float(np.quantile(pdf[c].dropna(), p)), rel=1e-12)
 
 
+def test_column_quantiles_stay_exact_when_the_sketch_is_wrong(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    x = rng.lognormal(size=30_000)
+    df = spark.createDataFrame(pd.DataFrame({"x": x})).select("x", F.when(F.col("x") > 1, math.nan).otherwise(F.col("x")).alias("some_nan"))
+    columns, wanted = {c: F.col(c) for c in df.columns}, {"x": [0.5, 0.99], "some_nan": [0.3, 0.9]}
+
+    def check():
+        got, _ = ranking.column_quantiles(df, columns, wanted)
+        assert {p: got["x", p] for p in wanted["x"]} == pytest.approx({p: np.quantile(x, p) for p in wanted["x"]}, rel=1e-12)
+        assert got["some_nan", 0.3] == pytest.approx(np.quantile(x, 0.3), rel=1e-12)  # NaN counts as the greatest value
+        assert math.isnan(got["some_nan", 0.9]) and len(got) == 4
+
+    check()
+    monkeypatch.setattr(ranking, "_bracket_sketch", lambda value, probs, margin: F.array(*[F.min(value)] * (2 * len(probs))))
+    check()
+
+
 def test_correlations_drop_missing_values_per_pair(spark):
     rows = [(1.0, 2.0, 5.0, None), (2.0, 1.0, 5.0, None), (3.0, None, 5.0, 1.0), (4.0, 7.0, 5.0, None), (None, 9.0, 0.1, 2.0)]
     df = spark.createDataFrame(rows, "a double, b double, c double, d double")
