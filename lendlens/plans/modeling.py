@@ -148,11 +148,12 @@ def holdout_scores(spark: SparkSession, data_dir: str, split: DataFrame) -> Data
     """
     ensure_checkpoint_dir(spark)
     train, holdout = split.where(F.col("split") == "train"), split.where(F.col("split") == "holdout")
-    imputer = models.fit_median_imputer(train)
+    boosted = boosted_model(spark, data_dir)
+    imputer = boosted.imputer  # the medians of the same training rows
     scaler = models.fit_standardizer(imputer.transform(train))
     logistic = models.train_logistic(scaler.transform(imputer.transform(train)))
     scored = {"logistic": models.predict_default_proba(logistic, scaler.transform(imputer.transform(holdout))),
-              "boosted": boosted_model(spark, data_dir).score(holdout)}
+              "boosted": boosted.score(holdout)}
     logistic_rows, boosted_rows = [rows.select("source_flag", "id", "serious_dlq_2yrs", "default_proba", F.lit(name).alias("model"))
                                    for name, rows in scored.items()]
     return logistic_rows.unionByName(boosted_rows).checkpoint()

@@ -40,3 +40,12 @@ def test_holdout_is_scored_once_by_each_model(spark, sf0001, scored_rows):
     for name in ("logistic", "boosted"):
         assert metrics.evaluate_classifier(rows.where(F.col("model") == name), name).first().model == name
     assert scored_rows.value == rows.count()
+
+
+def test_training_medians_are_found_once_for_both_models(spark, sf0001, tmp_path, monkeypatch, scored_rows):
+    for name in ("borrower_train", "borrower_test"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")  # no model is stored for these
+    found, fit = [], models.fit_median_imputer
+    monkeypatch.setattr(models, "fit_median_imputer", lambda *args: found.append(fit(*args)) or found[-1])
+    rows = modeling.holdout_scores(spark, str(tmp_path), modeling.split_rows(spark, str(tmp_path)))
+    assert rows.select("model").distinct().count() == 2 and len(found) == 1
